@@ -19,9 +19,10 @@ from strata.functions.numbers import DECIMAL_TEXT, PLAIN_INTEGER
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-# A quoted cell: from a cell start, a quote, then escaped characters or
-# anything but a quote or backslash, then the closing quote at a cell end.
-_QUOTED_CELL = r'(^|,)"(?:[^"\\]|\\.)*"(?=,|$)'
+# A quoted cell: from a cell start, a quote, then runs of anything but a quote
+# or backslash separated by backslash escapes, then the closing quote at a cell
+# end. The possessive "unrolled" form keeps Java's matcher iterative on long cells.
+_QUOTED_CELL = r'(^|,)"[^"\\]*+(?:\\.[^"\\]*+)*+"(?=,|$)'
 
 
 def is_blank(line: Column) -> Column:
