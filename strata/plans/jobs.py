@@ -172,6 +172,33 @@ def approx_hours_quantiles(spark, root):
     return A.approx_hours_quantiles(silver_rows(spark, root))
 
 
+# --------------------------------------------------------- learned views
+
+
+def high_performer_classifier(spark, root):
+    from strata.plans import models
+
+    return models.high_performer_classifier(silver_rows(spark, root))
+
+
+def grade_regression(spark, root):
+    from strata.plans import models
+
+    return models.grade_regression(silver_rows(spark, root))
+
+
+def student_profile_clusters(spark, root):
+    from strata.plans import models
+
+    return models.student_profile_clusters(silver_rows(spark, root))
+
+
+def hours_imputation(spark, root):
+    from strata.plans import models
+
+    return models.hours_imputation(silver_rows(spark, root))
+
+
 # --------------------------------------------------------- stored rows and deliveries
 
 
