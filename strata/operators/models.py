@@ -52,11 +52,37 @@ def feature_columns(spec: FeatureSpec, means: Mapping[str, float]) -> list:
     return cols
 
 
+def feature_frame(df: DataFrame, spec: FeatureSpec, means: Mapping[str, float], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus one ``f_*`` column per feature."""
+    return df.select(*[F.col(k) for k in keep], *feature_columns(spec, means))
+
+
+def feature_names(frame: DataFrame) -> list[str]:
+    return [c for c in frame.columns if c.startswith("f_")]
+
+
 def with_features(df: DataFrame, spec: FeatureSpec, means: Mapping[str, float], keep: Sequence[str], out: str = "features") -> DataFrame:
-    feats = feature_columns(spec, means)
-    wide = df.select(*[F.col(k) for k in keep], *feats)
-    names = [c for c in wide.columns if c.startswith("f_")]
-    return VectorAssembler(inputCols=names, outputCol=out, handleInvalid="keep").transform(wide).select(*keep, out)
+    """``keep`` columns plus the features assembled into one vector, for fitting."""
+    wide = feature_frame(df, spec, means, keep)
+    return VectorAssembler(inputCols=feature_names(wide), outputCol=out, handleInvalid="keep").transform(wide).select(*keep, out)
+
+
+def linear_score(names: Sequence[str], coefficients, intercept: float):
+    """intercept + sum(w_i * f_i) as a Spark expression over the feature columns.
+
+    Scoring with the fitted coefficients keeps prediction inside generated
+    code: no vectors and no user-defined functions.
+    """
+    total = F.lit(float(intercept))
+    for name, w in zip(names, list(coefficients)):
+        if w != 0.0:
+            total = total + F.col(name) * F.lit(float(w))
+    return total
+
+
+def logistic_probability(names: Sequence[str], coefficients, intercept: float):
+    """1 / (1 + exp(-score)): the fitted chance of the positive class."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_score(names, coefficients, intercept)))
 
 
 def fit_on(train: DataFrame, estimator):

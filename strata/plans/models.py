@@ -9,12 +9,21 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.models import FeatureSpec, fit_on, numeric_means, standardized, with_features
+from strata.operators.models import (
+    FeatureSpec,
+    feature_frame,
+    feature_names,
+    fit_on,
+    linear_score,
+    logistic_probability,
+    numeric_means,
+    standardized,
+    with_features,
+)
 from strata.plans import survey as S
 
 GRADE = "Grade_Numeric"
@@ -50,12 +59,12 @@ def high_performer_classifier(silver: DataFrame) -> DataFrame:
     label = S.is_high_performer(GRADE).cast("double")
     train_f = with_features(train.withColumn("label", label), ANSWER_FEATURES, means, ["label"])
     model = fit_on(train_f, LogisticRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))
-    test_f = with_features(test, ANSWER_FEATURES, means, [*SCORED_KEYS, GRADE])
-    scored = model.transform(test_f)
-    return scored.select(
+    test_f = feature_frame(test, ANSWER_FEATURES, means, [*SCORED_KEYS, GRADE])
+    prob = logistic_probability(feature_names(test_f), model.coefficients.toArray(), model.intercept)
+    return test_f.select(
         *SCORED_KEYS,
         (F.col(GRADE) >= S.HIGH_PERFORMER_MIN).alias("label"),
-        vector_to_array("probability")[1].alias("probability"),
+        prob.alias("probability"),
     )
 
 
@@ -65,10 +74,9 @@ def grade_regression(silver: DataFrame) -> DataFrame:
     means = numeric_means(train, ANSWER_FEATURES.numeric)
     train_f = with_features(train.withColumn("label", F.col(GRADE).cast("double")), ANSWER_FEATURES, means, ["label"])
     model = fit_on(train_f, LinearRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))
-    test_f = with_features(test, ANSWER_FEATURES, means, [*SCORED_KEYS, GRADE])
-    return model.transform(test_f).select(
-        *SCORED_KEYS, F.col(GRADE).alias("actual"), F.col("prediction").alias("predicted")
-    )
+    test_f = feature_frame(test, ANSWER_FEATURES, means, [*SCORED_KEYS, GRADE])
+    pred = linear_score(feature_names(test_f), model.coefficients.toArray(), model.intercept)
+    return test_f.select(*SCORED_KEYS, F.col(GRADE).alias("actual"), pred.alias("predicted"))
 
 
 PROFILE_COLUMNS = [HOURS, GRADE, "Scholarship", "Student_Age"]
@@ -136,8 +144,9 @@ def hours_imputation(silver: DataFrame) -> DataFrame:
     means = numeric_means(known, IMPUTE_FEATURES.numeric)
     train_f = with_features(known.withColumn("label", F.col(HOURS)), IMPUTE_FEATURES, means, ["label"])
     model = fit_on(train_f, LinearRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))
-    scored = model.transform(with_features(silver, IMPUTE_FEATURES, means, silver.columns))
-    fill = F.greatest(F.col("prediction"), F.lit(0.0))
+    scored = feature_frame(silver, IMPUTE_FEATURES, means, silver.columns)
+    pred = linear_score(feature_names(scored), model.coefficients.toArray(), model.intercept)
+    fill = F.greatest(pred, F.lit(0.0))
     return scored.select(
         *[F.coalesce(F.col(HOURS), fill).alias(HOURS) if c == HOURS else F.col(c) for c in silver.columns],
         F.col(HOURS).isNull().alias("hours_imputed"),
