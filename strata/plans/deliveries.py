@@ -31,8 +31,8 @@ def latest_delivery_ids(deliveries: DataFrame) -> DataFrame:
 
 def latest_delivery_rows(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Deduplicated rows of the newest delivered version of each school and term."""
-    rows = dedupe_responses(responses)
-    return rows.join(latest_delivery_ids(deliveries), "delivery_id", "left_semi").select(*rows.columns)
+    current = responses.join(latest_delivery_ids(deliveries), "delivery_id", "left_semi").select(*responses.columns)
+    return dedupe_responses(current)
 
 
 def silver_current(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -214,30 +214,35 @@ def late_deliveries(deliveries: DataFrame, min_days: int = 120) -> DataFrame:
 def redelivery_diff(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows a re-delivery removed ('missing') or added ('extra') against the version before.
 
-    Each delivery's deduplicated rows are tagged +1 for the pair where it is
-    the newer version and -1 for the pair where it is the older one; one
-    grouped sum per (pair, row) then gives both multiset differences, and each
-    surplus is replicated back to its multiplicity.
+    Pairs (version v, version v-1 of a school and term, both with stored
+    rows) come from the small deliveries table. Each stored row is tagged
+    with every pair its delivery belongs to: +1 where it is the newer
+    version, -1 where it is the older. Copies are collapsed to one row per
+    line, then one grouped sum per (pair, row) gives both multiset
+    differences, and each surplus is replicated back to its multiplicity.
+    The big table is read once for its rows and once for its delivery ids.
     """
     present = responses.select("delivery_id").distinct()
     d = deliveries.join(present, "delivery_id", "left_semi").select("delivery_id", "school_id", "term", "version")
-    newer = d.alias("n")
-    older = d.alias("o")
+    newer, older = d.alias("n"), d.alias("o")
     pairs = newer.join(
         older,
         (F.col("n.school_id") == F.col("o.school_id"))
         & (F.col("n.term") == F.col("o.term"))
         & (F.col("n.version") == F.col("o.version") + 1),
     ).select(F.col("n.delivery_id").alias("pair_new"), F.col("o.delivery_id").alias("pair_old"))
+    roles = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("pair_new").alias("delivery_id"), "pair_new", "pair_old", F.lit(1).alias("_w")),
+                F.struct(F.col("pair_old").alias("delivery_id"), "pair_new", "pair_old", F.lit(-1).alias("_w")),
+            )
+        ).alias("_role")
+    ).select("_role.*")
     cols = S.ANSWER_COLUMNS
-    content = dedupe_responses(responses).select("delivery_id", *cols)
-    as_new = content.join(pairs, content["delivery_id"] == pairs["pair_new"]).select(
-        "pair_new", "pair_old", *cols, F.lit(1).alias("_w")
-    )
-    as_old = content.join(pairs, content["delivery_id"] == pairs["pair_old"]).select(
-        "pair_new", "pair_old", *cols, F.lit(-1).alias("_w")
-    )
-    net = as_new.unionByName(as_old).groupBy("pair_new", "pair_old", *cols).agg(F.sum("_w").alias("_net"))
+    tagged = responses.select("delivery_id", "_c0", "loaded_at", *cols).join(roles, "delivery_id")
+    lines = history.earliest_copy(tagged, ["pair_new", "pair_old", "_w", "delivery_id", "_c0"], "loaded_at")
+    net = lines.groupBy("pair_new", "pair_old", *cols).agg(F.sum("_w").alias("_net"))
     surplus = net.where(F.col("_net") != 0).select(
         "*",
         F.when(F.col("_net") > 0, F.lit("extra")).otherwise(F.lit("missing")).alias("side"),

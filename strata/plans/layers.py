@@ -152,9 +152,17 @@ def build_silver(bronze: DataFrame, out: str, reports: str | None = None) -> Lay
 
 
 def gold_checks(silver: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
-    """Checks that block the gold write: shape of the detail and the results."""
+    """Checks that block the gold write: shape of the detail and of the results.
+
+    Only the small result tables are read: the silver row count is the sum
+    of the sports groups' student counts, since every silver row falls in
+    exactly one group.
+    """
     cols = quality.check_columns(silver, [c for c in S.SILVER_COLUMNS if c in silver.columns], "silver", exact=True)
-    rows = quality.check_report(silver, [quality.row_count_check("silver", 1)])
+    rows = quality.check_report(
+        results["sports_high_performance"],
+        [quality.Check("row_count", "silver", F.coalesce(F.sum("student_count"), F.lit(0)), F.col("observed") >= 1)],
+    )
     g1 = quality.check_report(results["hours_by_scholarship"], [quality.row_count_check("hours_by_scholarship", 1, 4)])
     g2 = quality.check_report(
         results["hours_by_grade"],
@@ -166,17 +174,23 @@ def gold_checks(silver: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
 def publish_gold(silver: DataFrame, out: str) -> LayerRun:
     """Store the silver detail rows and the six analyses under ``out``.
 
-    Layout: ``out/detail`` and one folder per result. Every check runs before
-    the first write, so a failure leaves the previous gold layer whole.
+    Layout: ``out/detail`` and one folder per result. The results are
+    grouped tables of a few rows each; they are computed once and cached, so
+    the checks and the writes reuse them. Every check runs before the first
+    write, so a failure leaves the previous gold layer whole.
     """
-    results = {name: fn(silver) for name, fn in GOLD_RESULTS.items()}
-    _block_on(gold_checks(silver, results))
-    parquet_overwrite(silver, f"{out}/detail")
-    run = LayerRun(f"{out}/detail")
-    for name, df in results.items():
-        path = f"{out}/{name}"
-        parquet_overwrite(df.coalesce(1), path)
-        run.reports[name] = path
+    results = {name: fn(silver).cache() for name, fn in GOLD_RESULTS.items()}
+    try:
+        _block_on(gold_checks(silver, results))
+        parquet_overwrite(silver, f"{out}/detail")
+        run = LayerRun(f"{out}/detail")
+        for name, df in results.items():
+            path = f"{out}/{name}"
+            parquet_overwrite(df.coalesce(1), path)
+            run.reports[name] = path
+    finally:
+        for df in results.values():
+            df.unpersist()
     return run
 
 

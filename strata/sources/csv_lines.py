@@ -35,10 +35,17 @@ def data_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line", h
     return lines.where((F.col(line_no) != F.lit(header_line)) & ~is_blank(F.col(line)))
 
 
+def _commas_plus_one(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + F.lit(1)
+
+
 def cell_count(line: Column) -> Column:
-    """Number of cells in a line: commas outside quoted cells, plus one."""
+    """Number of cells in a line: commas outside quoted cells, plus one.
+
+    Lines without a quote (most of them) skip the pattern match.
+    """
     stripped = F.regexp_replace(line, _QUOTED_CELL, "$1")
-    return F.length(stripped) - F.length(F.replace(stripped, F.lit(","), F.lit(""))) + F.lit(1)
+    return F.when(~line.contains('"'), _commas_plus_one(line)).otherwise(_commas_plus_one(stripped))
 
 
 def split_cells(line: Column, names: Sequence[str]) -> Column:
