@@ -431,3 +431,198 @@ UNION ALL SELECT 'not_null', 'hours_by_any_scholarship.avg_study_hours', CAST(co
                  count(*) FILTER (WHERE avg_study_hours IS NULL) = 0 FROM g6
 UNION ALL SELECT 'not_null', 'hours_grade_correlation_unfiltered.correlation', CAST(count(*) FILTER (WHERE correlation IS NULL) AS VARCHAR),
                  count(*) FILTER (WHERE correlation IS NULL) = 0 FROM a10"""
+
+# ------------------------------------------------------------- CSV text
+
+# Cells of a line: after a leading comma is added, each cell is a comma followed
+# by either a quoted run (escaped quotes allowed) or anything up to the next comma.
+_CELLS = r"""regexp_extract_all(',' || line, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1)"""
+
+
+def _cell(i: int) -> str:
+    """SQL text of cell i (0-based) of ``cells``: unquoted, unescaped, '' as NULL."""
+    raw = f"cells[{i + 1}]"
+    unq = (
+        f"CASE WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+        f"THEN replace({raw}[2:length({raw}) - 1], '\\\"', '\"') ELSE {raw} END"
+    )
+    return f"nullif({unq}, '')"
+
+
+_SURVEY = [
+    "_c0", "Id", "Student_Age", "Gender", "High_School_Type", "Scholarship", "Additional_Work", "Sports_activity",
+    "Transportation", "Weekly_Study_Hours", "Attendance", "Reading", "Notes", "Listening_in_Class", "Project_work",
+    "Grade",
+]
+
+_DATA_LINES = f"""SELECT file_name, line_no, line, {_CELLS} AS cells FROM survey_csv_lines
+WHERE line_no <> 1 AND NOT regexp_full_match(line, ' *')"""
+
+_RAW_CELLS = ", ".join(f"{_cell(i)} AS {n}" for i, n in enumerate(_SURVEY))
+
+CSV_SCAN_RAW_SQL = f"""SELECT {_RAW_CELLS}, file_name AS source_file FROM ({_DATA_LINES})"""
+
+_NUMBER = r"' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *'"
+
+
+def _typed(name: str) -> str:
+    if name == "Id":
+        return f"CASE WHEN regexp_full_match(Id, '[+-]?[0-9]+') THEN TRY_CAST(Id AS BIGINT) END AS Id"
+    if name == "Student_Age":
+        return "CASE WHEN regexp_full_match(Student_Age, '[+-]?[0-9]+') THEN TRY_CAST(Student_Age AS INTEGER) END AS Student_Age"
+    if name == "Weekly_Study_Hours":
+        return f"CASE WHEN regexp_full_match(Weekly_Study_Hours, {_NUMBER}) THEN CAST(trim(Weekly_Study_Hours) AS DOUBLE) END AS Weekly_Study_Hours"
+    return name
+
+
+_TYPED = ", ".join(_typed(n) for n in _SURVEY)
+
+CSV_SCAN_TYPED_SQL = f"""SELECT {_TYPED}, source_file, line_no
+FROM (SELECT {_RAW_CELLS}, file_name AS source_file, line_no FROM ({_DATA_LINES}))"""
+
+BRONZE_INGEST_CSV_SQL = f"""SELECT {", ".join(_SURVEY)}, d.delivery_id, d.school_id, d.term, t.source_file
+FROM ({CSV_SCAN_TYPED_SQL}) t LEFT JOIN survey_deliveries d ON d.file_name = t.source_file"""
+
+BRONZE_LINES_SQL = f"""SELECT {", ".join(_SURVEY)}, d.delivery_id, d.school_id, d.term, t.source_file, t.line_no
+FROM ({CSV_SCAN_TYPED_SQL}) t LEFT JOIN survey_deliveries d ON d.file_name = t.source_file"""
+
+CSV_MALFORMED_LINES_SQL = f"""SELECT file_name, line_no, reason, line FROM (
+  SELECT file_name, line_no, line,
+    CASE WHEN len(cells) <> 16 THEN 'cells'
+         WHEN r_id IS NOT NULL AND NOT (regexp_full_match(r_id, '[+-]?[0-9]+') AND TRY_CAST(r_id AS BIGINT) IS NOT NULL) THEN 'Id'
+         WHEN r_age IS NOT NULL AND NOT (regexp_full_match(r_age, '[+-]?[0-9]+') AND TRY_CAST(r_age AS INTEGER) IS NOT NULL) THEN 'Student_Age'
+         WHEN r_h IS NOT NULL AND NOT regexp_full_match(r_h, {_NUMBER}) THEN 'Weekly_Study_Hours' END AS reason
+  FROM (SELECT *, {_cell(1)} AS r_id, {_cell(2)} AS r_age, {_cell(9)} AS r_h FROM ({_DATA_LINES})))
+WHERE reason IS NOT NULL"""
+
+_BRONZE_COLS = ", ".join([*_SURVEY, "delivery_id", "school_id", "term", "source_file"])
+
+MERGE_CSV_INTO_HISTORY_SQL = f"""WITH src AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id, _c0 ORDER BY line_no DESC) AS rn
+    FROM ({BRONZE_LINES_SQL})) WHERE rn = 1),
+hist AS (SELECT {_BRONZE_COLS} FROM ({DEDUPE_RESPONSES_SQL}))
+SELECT {_BRONZE_COLS} FROM hist h
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.delivery_id = h.delivery_id AND s._c0 = h._c0)
+UNION ALL SELECT {_BRONZE_COLS} FROM src"""
+
+_SILVER_NO_LOAD = SILVER_ROWS_SQL.replace(", loaded_at\nFROM survey_responses", f"\nFROM (SELECT {_BRONZE_COLS} FROM survey_responses UNION ALL SELECT {_BRONZE_COLS} FROM ({BRONZE_INGEST_CSV_SQL}))")
+
+LAYERED_REFRESH_SQL = f"WITH silver AS ({_SILVER_NO_LOAD})\nSELECT * FROM silver"
+
+# ------------------------------------------------------------- single operators on the survey tables
+
+_GRADE_CASE = """CAST(CASE Grade WHEN 'AA' THEN 8 WHEN 'BA' THEN 7 WHEN 'BB' THEN 6 WHEN 'CB' THEN 5
+                 WHEN 'CC' THEN 4 WHEN 'DB' THEN 3 WHEN 'DC' THEN 2 WHEN 'DD' THEN 1
+                 WHEN 'Fail' THEN 0 END AS INTEGER)"""
+
+PARQUET_SCAN_SQL = "SELECT * FROM survey_responses"
+
+PARQUET_OVERWRITE_SQL = SILVER_CLEAN_SQL
+
+SQL_OVER_VIEW_SQL = SPORTS_HIGH_PERFORMANCE_SQL
+
+ENCODE_ORDINAL_SQL = f"SELECT delivery_id, _c0, loaded_at, Grade, {_GRADE_CASE} AS Grade_Numeric FROM survey_responses"
+
+ENCODE_FLAG_SQL = _on_silver(
+    "SELECT *, CAST(CASE Sports_activity WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER) AS Sports_activity_numeric FROM silver"
+)
+
+PARSE_PERCENT_SQL = r"""SELECT delivery_id, _c0, loaded_at, Scholarship,
+       CASE WHEN Scholarship = 'None' THEN 0.0
+            WHEN regexp_full_match(replace(Scholarship, '%', ''), ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *')
+            THEN CAST(trim(replace(Scholarship, '%', '')) AS DOUBLE) / 100.0 END AS Scholarship_fraction
+FROM survey_responses"""
+
+BUCKETIZE_SQL = _on_silver(f"SELECT *, {AGE_BAND} AS Student_Age_Group FROM silver")
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (_c0, Transportation, Reading, Notes, High_School_Type, Gender) FROM survey_responses"
+
+SELECT_COLUMNS_SQL = _on_silver("SELECT Project_work, Grade_Numeric FROM silver")
+
+EXCLUDE_KEYS_SQL = f"SELECT * FROM survey_responses WHERE {_CLEAN_FLAG}"
+
+FILTER_IN_SQL = _on_silver("SELECT * FROM silver WHERE Scholarship IN (0.25, 0.5, 0.75, 1.0)")
+
+FILTER_VALID_PAIRS_SQL = _on_silver("SELECT * FROM silver WHERE Weekly_Study_Hours > 0 AND Grade_Numeric IS NOT NULL")
+
+FILTER_NOT_EQUAL_SQL = _on_silver("SELECT * FROM silver WHERE Scholarship <> 0")
+
+FILTER_EQUAL_SQL = _on_silver("SELECT * FROM silver WHERE Scholarship = 0")
+
+FILTER_NULL_SQL = _on_silver("SELECT * FROM silver WHERE Grade_Numeric IS NULL")
+
+
+def _yes_no(c: str) -> str:
+    return f"CAST(CASE {c} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS INTEGER) AS {c}"
+
+
+ENCODE_FLAGS_BULK_SQL = (
+    "SELECT * REPLACE ("
+    + ", ".join(_yes_no(c) for c in ["Additional_Work", "Reading", "Notes", "Listening_in_Class", "Project_work"])
+    + ") FROM survey_responses"
+)
+
+ENCODE_BINARY_CATEGORY_SQL = (
+    "SELECT * REPLACE (CAST(CASE Gender WHEN 'Male' THEN 1 WHEN 'Female' THEN 0 END AS INTEGER) AS Gender) FROM survey_responses"
+)
+
+ENCODE_ATTENDANCE_SQL = (
+    "SELECT * REPLACE (CAST(CASE Attendance WHEN 'Never' THEN 0 WHEN 'Sometimes' THEN 1 WHEN 'Always' THEN 2 END AS INTEGER)"
+    " AS Attendance) FROM survey_responses"
+)
+
+ROW_COUNT_SQL = _on_silver("SELECT CAST(count(*) AS BIGINT) AS rows FROM silver")
+
+GROUP_MEAN_SQL = _on_silver("SELECT Attendance, avg(Grade_Numeric) AS avg_grade FROM silver GROUP BY Attendance")
+
+GROUP_MEAN_ROUNDED_SQL = _on_silver(
+    f"""SELECT term, CASE WHEN count(Grade_Numeric) > 0 THEN {_mean2("sum(Grade_Numeric)", "count(Grade_Numeric)")} END AS avg_grade
+FROM silver GROUP BY term"""
+)
+
+GROUP_COUNT_SQL = _on_silver("SELECT school_id, CAST(count(*) AS BIGINT) AS rows FROM silver GROUP BY school_id")
+
+CONDITIONAL_COUNT_SQL = _on_silver(
+    "SELECT school_id, CAST(count(*) FILTER (WHERE Grade_Numeric >= 5) AS BIGINT) AS high_performers FROM silver GROUP BY school_id"
+)
+
+CONDITIONAL_RATE_SQL = _on_silver(
+    f"""SELECT Listening_in_Class, CAST(count(*) AS BIGINT) AS student_count,
+       CAST(count(*) FILTER (WHERE Grade_Numeric >= 5) AS BIGINT) AS high_performers,
+       {_rate2("count(*) FILTER (WHERE Grade_Numeric >= 5)", "count(*)")} AS high_performance_rate
+FROM silver GROUP BY Listening_in_Class"""
+)
+
+PEARSON_CORR_EXPR_SQL = _on_silver(f"SELECT {_corr('Weekly_Study_Hours', 'Grade_Numeric')} AS correlation FROM silver")
+
+SORT_BY_KEY_SQL = HOURS_BY_ANY_SCHOLARSHIP_SQL + " ORDER BY Scholarship NULLS FIRST"
+
+TRANSFORM_CHAIN_SQL = HOURS_BY_GRADE_SQL
+
+CHECK_COLUMNS_SQL = """SELECT 'columns' AS "check", 'silver' AS subject,
+  'Additional_Work,Attendance,Grade,Grade_Numeric,Id,Listening_in_Class,Project_work,Scholarship,Sports_activity,Student_Age,Weekly_Study_Hours,delivery_id,loaded_at,school_id,source_file,term' AS observed,
+  true AS passed"""
+
+CHECK_ROW_COUNT_SQL = _on_silver(
+    """SELECT 'row_count' AS "check", 'silver' AS subject, CAST(count(*) AS VARCHAR) AS observed, count(*) >= 1 AS passed FROM silver"""
+)
+
+CHECK_NOT_NULL_SQL = _on_silver(
+    """SELECT 'not_null' AS "check", 'Id' AS subject, CAST(count(*) FILTER (WHERE Id IS NULL) AS VARCHAR) AS observed,
+       count(*) FILTER (WHERE Id IS NULL) = 0 AS passed FROM silver
+UNION ALL SELECT 'not_null', 'Grade_Numeric', CAST(count(*) FILTER (WHERE Grade_Numeric IS NULL) AS VARCHAR),
+       count(*) FILTER (WHERE Grade_Numeric IS NULL) = 0 FROM silver"""
+)
+
+CHECK_FORBIDDEN_VALUE_SQL = _on_silver(
+    """SELECT 'forbidden_value' AS "check", 'Id' AS subject, CAST(count(*) FILTER (WHERE Id IN (5113, 5127)) AS VARCHAR) AS observed,
+       count(*) FILTER (WHERE Id IN (5113, 5127)) = 0 AS passed FROM silver"""
+)
+
+TABLE_DIFF_SQL = f"""SELECT 'extra' AS side, * FROM (SELECT * FROM survey_responses EXCEPT ALL SELECT * FROM ({DEDUPE_RESPONSES_SQL}))
+UNION ALL
+SELECT 'missing' AS side, * FROM (SELECT * FROM ({DEDUPE_RESPONSES_SQL}) EXCEPT ALL SELECT * FROM survey_responses)"""
+
+FIND_DUPLICATES_SQL = """SELECT delivery_id, _c0, CAST(count(*) AS BIGINT) AS copies FROM survey_responses
+GROUP BY delivery_id, _c0 HAVING count(*) > 1"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import jobs
+from strata.plans import jobs, operator_jobs
 from strata.plans import reference_sql as R
 from tests.conftest import assert_same_rows, duck, folder
 
@@ -71,10 +71,49 @@ CASES = {
     "bronze_partition_replace": (jobs.bronze_partition_replace, R.BRONZE_PARTITION_REPLACE_SQL),
     "silver_quality_report": (jobs.silver_quality_report, R.SILVER_QUALITY_REPORT_SQL),
     "gold_quality_report": (jobs.gold_quality_report, R.GOLD_QUALITY_REPORT_SQL),
+    "csv_scan_raw": (jobs.csv_scan_raw, R.CSV_SCAN_RAW_SQL),
+    "csv_scan_typed": (operator_jobs.csv_scan_typed, R.CSV_SCAN_TYPED_SQL),
+    "bronze_ingest_csv": (jobs.bronze_ingest_csv, R.BRONZE_INGEST_CSV_SQL),
+    "csv_malformed_lines": (jobs.csv_malformed_lines, R.CSV_MALFORMED_LINES_SQL),
+    "merge_csv_into_history": (jobs.merge_csv_into_history, R.MERGE_CSV_INTO_HISTORY_SQL),
+    "layered_refresh": (jobs.layered_refresh, R.LAYERED_REFRESH_SQL),
+    "parquet_scan": (operator_jobs.parquet_scan, R.PARQUET_SCAN_SQL),
+    "sql_over_view": (operator_jobs.sql_over_view, R.SQL_OVER_VIEW_SQL),
+    "encode_ordinal": (operator_jobs.encode_ordinal, R.ENCODE_ORDINAL_SQL),
+    "encode_flag": (operator_jobs.encode_flag, R.ENCODE_FLAG_SQL),
+    "parse_percent": (operator_jobs.parse_percent, R.PARSE_PERCENT_SQL),
+    "bucketize": (operator_jobs.bucketize, R.BUCKETIZE_SQL),
+    "drop_columns": (operator_jobs.drop_columns, R.DROP_COLUMNS_SQL),
+    "select_columns": (operator_jobs.select_columns, R.SELECT_COLUMNS_SQL),
+    "exclude_keys": (operator_jobs.exclude_keys, R.EXCLUDE_KEYS_SQL),
+    "filter_in": (operator_jobs.filter_in, R.FILTER_IN_SQL),
+    "filter_valid_pairs": (operator_jobs.filter_valid_pairs, R.FILTER_VALID_PAIRS_SQL),
+    "filter_not_equal": (operator_jobs.filter_not_equal, R.FILTER_NOT_EQUAL_SQL),
+    "filter_equal": (operator_jobs.filter_equal, R.FILTER_EQUAL_SQL),
+    "filter_null": (operator_jobs.filter_null, R.FILTER_NULL_SQL),
+    "encode_flags_bulk": (operator_jobs.encode_flags_bulk, R.ENCODE_FLAGS_BULK_SQL),
+    "encode_binary_category": (operator_jobs.encode_binary_category, R.ENCODE_BINARY_CATEGORY_SQL),
+    "encode_attendance": (operator_jobs.encode_attendance, R.ENCODE_ATTENDANCE_SQL),
+    "row_count": (operator_jobs.row_count, R.ROW_COUNT_SQL),
+    "group_mean": (operator_jobs.group_mean, R.GROUP_MEAN_SQL),
+    "group_mean_rounded": (operator_jobs.group_mean_rounded, R.GROUP_MEAN_ROUNDED_SQL),
+    "group_count": (operator_jobs.group_count, R.GROUP_COUNT_SQL),
+    "conditional_count": (operator_jobs.conditional_count, R.CONDITIONAL_COUNT_SQL),
+    "conditional_rate": (operator_jobs.conditional_rate, R.CONDITIONAL_RATE_SQL),
+    "pearson_corr_expr": (operator_jobs.pearson_corr_expr, R.PEARSON_CORR_EXPR_SQL),
+    "sort_by_key": (operator_jobs.sort_by_key, R.SORT_BY_KEY_SQL),
+    "transform_chain": (operator_jobs.transform_chain, R.TRANSFORM_CHAIN_SQL),
+    "check_columns": (operator_jobs.check_columns, R.CHECK_COLUMNS_SQL),
+    "check_row_count": (operator_jobs.check_row_count, R.CHECK_ROW_COUNT_SQL),
+    "check_not_null": (operator_jobs.check_not_null, R.CHECK_NOT_NULL_SQL),
+    "check_forbidden_value": (operator_jobs.check_forbidden_value, R.CHECK_FORBIDDEN_VALUE_SQL),
+    "table_diff": (operator_jobs.table_diff, R.TABLE_DIFF_SQL),
+    "find_duplicates": (operator_jobs.find_duplicates, R.FIND_DUPLICATES_SQL),
+    "parquet_overwrite": (operator_jobs.parquet_overwrite_twice, R.PARQUET_OVERWRITE_SQL),
 }
 
 # Results whose row order is part of the contract.
-ORDERED = {"hours_by_scholarship", "hours_by_grade", "grade_by_project_work", "grade_by_age_band"}
+ORDERED = {"hours_by_scholarship", "hours_by_grade", "grade_by_project_work", "grade_by_age_band", "sort_by_key"}
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
