@@ -67,18 +67,20 @@ def silver_filter_audit(responses: DataFrame) -> DataFrame:
 def category_value_counts(responses: DataFrame) -> DataFrame:
     """Every stored value of each text column with its row count and share.
 
-    Columns are unpivoted and counted in one pass; each column's counts add up
-    to the table's row count, so the share divides by a window sum over the
-    grouped counts instead of rescanning the table.
+    Columns are unpivoted and counted in one pass. Each column's counts add
+    up to the table's row count, so the denominators come from a second
+    aggregate of those counts (one row per column) joined back on the column
+    name: free-text columns with millions of distinct values never meet in
+    one task.
     """
     cols = S.TEXT_COLUMNS
     pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
     long = responses.select(F.expr(f"stack({len(cols)}, {pairs}) AS (column_name, value)"))
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    from pyspark.sql import Window
-
-    total = F.sum("rows").over(Window.partitionBy("column_name"))
-    return counts.withColumn("share", F.col("rows") / total)
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("_total"))
+    return counts.join(totals, "column_name").select(
+        "column_name", "value", "rows", (F.col("rows") / F.col("_total")).alias("share")
+    )
 
 
 def _accepted(col: str):

@@ -38,21 +38,25 @@ def refuse_self_overwrite(df: DataFrame, path: str) -> None:
 def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace the layer at ``path`` with ``df``, refusing a path that is also an input."""
     refuse_self_overwrite(df, path)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for; others stay.
 
     Dynamic partition overwrite: writing the same rows again leaves the table
-    unchanged.
+    unchanged. The rebalance hint lets adaptive execution split the rows of a
+    hot partition (a school sending a tenth of all rows) over several tasks
+    and files, and merge small ones, instead of sending each partition to
+    one task.
     """
     refuse_self_overwrite(df, path)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

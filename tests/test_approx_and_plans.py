@@ -76,5 +76,7 @@ def test_no_python_evaluation(spark, name):
 
 
 def test_unpivot_reads_the_table_once(spark):
-    plan = _plan(jobs.category_value_counts(spark, folder("sf0.001")))
-    assert plan.count("FileScan parquet") == 1
+    """The totals branch reuses the counting shuffle instead of rescanning the table."""
+    df = jobs.category_value_counts(spark, folder("sf0.001"))
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
