@@ -102,8 +102,13 @@ def fixed_histogram(df: DataFrame, col: str, width: float, bins: int, bin_col: s
     ``bins`` rows joined to the counts, which are aggregated first.
     """
     spark = df.sparkSession
-    idx = F.floor(F.col(col) / F.lit(width)).cast("long") + F.lit(1)
-    clamped = F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).cast("int")
+    value = F.col(col)
+    # Clamp before the arithmetic so that no value, however large, can overflow.
+    clamped = (
+        F.when(value < F.lit(0.0), F.lit(1))
+        .when(value >= F.lit(width * bins), F.lit(bins))
+        .otherwise(F.floor(value / F.lit(width)).cast("int") + F.lit(1))
+    )
     counts = df.where(F.col(col).isNotNull()).groupBy(clamped.alias(bin_col)).agg(F.count(F.lit(1)).alias("rows"))
     frame = spark.range(1, bins + 1).select(
         F.col("id").cast("int").alias(bin_col),

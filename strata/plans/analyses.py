@@ -155,12 +155,14 @@ def sports_high_performance_per_school(silver: DataFrame) -> DataFrame:
 def grade_distribution_per_school(silver: DataFrame) -> DataFrame:
     """Share of each grade value as sent, per school and term.
 
-    The per-school-term total is a window sum over the already grouped counts
-    (a few grade values per school and term), not a second scan.
+    The per-school-term totals are summed from the grouped counts and joined
+    back on the keys, so however many distinct grade texts a school sends,
+    they never have to meet in one task.
     """
-    counts = silver.groupBy("school_id", "term", "Grade").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy("school_id", "term"))
-    return counts.withColumn("share", F.col("rows") / total)
+    keys = ["school_id", "term"]
+    counts = silver.groupBy(*keys, "Grade").agg(F.count(F.lit(1)).alias("rows"))
+    totals = counts.groupBy(*keys).agg(F.sum("rows").alias("_total"))
+    return counts.join(totals, keys).select(*keys, "Grade", "rows", (F.col("rows") / F.col("_total")).alias("share"))
 
 
 def _studying_only(col: str):

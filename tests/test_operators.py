@@ -160,3 +160,13 @@ def test_results_do_not_depend_on_ansi_mode(spark, ansi):
         spark.conf.unset("spark.sql.ansi.enabled")
     assert got == [(None, 8), (0.5, 6), (0.0, 6)]
     assert corr is None
+
+
+def test_histogram_survives_absurd_values_under_ansi(spark):
+    df = spark.createDataFrame([(1e300,), (-1e300,), (5.0,)], "Weekly_Study_Hours double")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        got = {r["bin"]: r["rows"] for r in A.study_hours_histogram(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got[1] == 1 and got[12] == 1 and got[3] == 1
