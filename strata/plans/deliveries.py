@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.numbers import percent_is_readable
+from strata.functions.codes import code_map
+from strata.functions.numbers import DECIMAL_TEXT, percent_is_readable
 from strata.functions.terms import term_close_date
 from strata.operators import history, quality, reporting
 from strata.plans import survey as S
@@ -41,8 +42,6 @@ def silver_current(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def encode_survey_answers(responses: DataFrame) -> DataFrame:
     """Integer codes of the categorical answers of every row silver keeps."""
-    from strata.functions.codes import code_map
-
     codes = [
         code_map("Gender", S.GENDER_CODES).cast("int").alias("Gender_code"),
         code_map("Attendance", S.ATTENDANCE_CODES).cast("int").alias("Attendance_code"),
@@ -121,8 +120,6 @@ def _flag_sql(col: str) -> str:
     elif col == "Attendance":
         vals = S.ATTENDANCE_CODES
     elif col == "Scholarship":
-        from strata.functions.numbers import DECIMAL_TEXT
-
         pattern = DECIMAL_TEXT.replace("\\", "\\\\")
         return f"(`{col}` = '{S.NO_SCHOLARSHIP}' OR regexp_replace(`{col}`, '%', '') RLIKE '{pattern}')"
     else:
