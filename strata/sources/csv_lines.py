@@ -59,10 +59,24 @@ def split_cells(line: Column, names: Sequence[str]) -> Column:
     return F.struct(*[F.nullif(parsed[n], F.lit("")).alias(n) for n in names])
 
 
+def parsed_once(lines: DataFrame, names: Sequence[str], keep: Sequence[str], with_count: bool = False) -> DataFrame:
+    """``keep`` columns plus ``_r``, the line's cells, parsed exactly once per line.
+
+    The parse sits in a generator (one-element ``inline``), a boundary that
+    Catalyst does not push filters or inline expressions through. Without it,
+    a later filter on a cell would be rewritten into one fresh ``from_csv``
+    call per cell it mentions.
+    """
+    fields = [split_cells(F.col("line"), names).alias("_r")]
+    if with_count:
+        fields.append(cell_count(F.col("line")).alias("_cells"))
+    return data_lines(lines).select(*[F.col(k) for k in keep], F.inline(F.array(F.struct(*fields))))
+
+
 def raw_rows(lines: DataFrame, names: Sequence[str], file_col: str = "file_name", out_file: str = "source_file") -> DataFrame:
     """Every data line as one row of string cells, plus the file it came from."""
-    rows = data_lines(lines).select(F.col(file_col).alias(out_file), split_cells(F.col("line"), names).alias("_r"))
-    return rows.select(*[F.col(f"_r.`{n}`").alias(n) for n in names], out_file)
+    rows = parsed_once(lines, names, [file_col])
+    return rows.select(*[F.col(f"_r.`{n}`").alias(n) for n in names], F.col(file_col).alias(out_file))
 
 
 def typed_cell(cell: Column, type_name: str) -> Column:
@@ -86,7 +100,7 @@ def typed_rows(
 ) -> DataFrame:
     """Data lines parsed under a fixed positional schema ``[(name, type), ...]``."""
     names = [n for n, _ in fields]
-    rows = data_lines(lines).select(F.col(file_col), *[F.col(k) for k in keep], split_cells(F.col("line"), names).alias("_r"))
+    rows = parsed_once(lines, names, [file_col, *keep])
     return rows.select(
         F.col(file_col),
         *[F.col(k) for k in keep],
@@ -103,9 +117,7 @@ def malformed_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], checked
     """
     names = [n for n, _ in fields]
     types = dict(fields)
-    base = data_lines(lines).select(
-        "file_name", "line_no", "line", cell_count(F.col("line")).alias("_cells"), split_cells(F.col("line"), names).alias("_r")
-    )
+    base = parsed_once(lines, names, ["file_name", "line_no", "line"], with_count=True)
     reason = F.when(F.col("_cells") != F.lit(len(names)), F.lit("cells"))
     for name in checked:
         raw = F.col(f"_r.`{name}`")
