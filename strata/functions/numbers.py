@@ -46,14 +46,14 @@ def parse_percent(c: str | Column, zero_token: str = "None") -> Column:
     range check: ``150%`` gives 1.5.
     """
     src = _col(c)
-    stripped = F.regexp_replace(src, "%", "")
+    stripped = F.replace(src, F.lit("%"), F.lit(""))
     return F.when(src == F.lit(zero_token), F.lit(0.0)).otherwise(decimal_or_null(stripped) / F.lit(100.0))
 
 
 def percent_is_readable(c: str | Column, zero_token: str = "None") -> Column:
     """True when ``parse_percent`` can convert the text."""
     src = _col(c)
-    return (src == F.lit(zero_token)) | is_decimal_text(F.regexp_replace(src, "%", ""))
+    return (src == F.lit(zero_token)) | is_decimal_text(F.replace(src, F.lit("%"), F.lit("")))
 
 
 def round_half_up(c: str | Column, scale: int = 2) -> Column:

@@ -121,7 +121,7 @@ def _flag_sql(col: str) -> str:
         vals = S.ATTENDANCE_CODES
     elif col == "Scholarship":
         pattern = DECIMAL_TEXT.replace("\\", "\\\\")
-        return f"(`{col}` = '{S.NO_SCHOLARSHIP}' OR regexp_replace(`{col}`, '%', '') RLIKE '{pattern}')"
+        return f"(`{col}` = '{S.NO_SCHOLARSHIP}' OR replace(`{col}`, '%', '') RLIKE '{pattern}')"
     else:
         vals = S.YES_NO
     listed = ", ".join(f"'{v}'" for v in vals)
