@@ -14,6 +14,7 @@ from strata.functions.codes import code_map
 from strata.functions.numbers import DECIMAL_TEXT, percent_is_readable
 from strata.functions.terms import term_close_date
 from strata.operators import history, quality, reporting
+from strata.operators.joins import bounded_broadcast
 from strata.plans import survey as S
 from strata.sources import csv_lines
 
@@ -32,7 +33,8 @@ def latest_delivery_ids(deliveries: DataFrame) -> DataFrame:
 
 def latest_delivery_rows(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Deduplicated rows of the newest delivered version of each school and term."""
-    current = responses.join(latest_delivery_ids(deliveries), "delivery_id", "left_semi").select(*responses.columns)
+    latest = bounded_broadcast(latest_delivery_ids(deliveries))
+    current = responses.join(latest, "delivery_id", "left_semi").select(*responses.columns)
     return dedupe_responses(current)
 
 
@@ -239,7 +241,7 @@ def redelivery_diff(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
         ).alias("_role")
     ).select("_role.*")
     cols = S.ANSWER_COLUMNS
-    tagged = responses.select("delivery_id", "_c0", "loaded_at", *cols).join(roles, "delivery_id")
+    tagged = responses.select("delivery_id", "_c0", "loaded_at", *cols).join(bounded_broadcast(roles), "delivery_id")
     lines = history.earliest_copy(tagged, ["pair_new", "pair_old", "_w", "delivery_id", "_c0"], "loaded_at")
     net = lines.groupBy("pair_new", "pair_old", *cols).agg(F.sum("_w").alias("_net"))
     surplus = net.where(F.col("_net") != 0).select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.history import last_per_key, upsert
+from strata.operators.joins import bounded_broadcast
 from strata.plans import analyses as A
 from strata.plans import deliveries as D
 from strata.plans import survey as S
@@ -73,12 +74,11 @@ def csv_malformed_lines(lines: DataFrame) -> DataFrame:
 def bronze_from_csv(lines: DataFrame, deliveries: DataFrame, keep_line_no: bool = False) -> DataFrame:
     """Typed survey rows from CSV lines, with each file's delivery details.
 
-    The join to the deliveries (one row per file) is left to Spark's planner:
-    it broadcasts the deliveries while their size is under the broadcast
-    threshold and shuffles both sides otherwise.
+    The deliveries (one row per file) are broadcast when a count proves them
+    small; otherwise both sides shuffle on the file name.
     """
     typed = csv_lines.typed_rows(lines, S.SURVEY_FIELDS, keep=("line_no",))
-    details = deliveries.select("file_name", "delivery_id", "school_id", "term")
+    details = bounded_broadcast(deliveries.select("file_name", "delivery_id", "school_id", "term"))
     out = typed.join(details, "file_name", "left").withColumnRenamed("file_name", "source_file")
     cols = [*BRONZE_COLUMNS, "line_no"] if keep_line_no else BRONZE_COLUMNS
     return out.select(*cols)
@@ -242,7 +242,7 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
         .agg(F.max_by("delivery_id", order).alias("delivery_id"))
         .select("delivery_id")
     )
-    rows = D.dedupe_responses(responses.join(last, "delivery_id", "left_semi")).select(*BRONZE_COLUMNS)
+    rows = D.dedupe_responses(responses.join(bounded_broadcast(last), "delivery_id", "left_semi")).select(*BRONZE_COLUMNS)
     replace_partitions(rows, path, ["school_id", "term"])
 
 
@@ -263,7 +263,7 @@ def merge_into_history(history_path: str, source: DataFrame) -> None:
     src = last_per_key(source, ["delivery_id", "_c0"], "line_no").select(*BRONZE_COLUMNS)
     touched = src.select("school_id", "term").distinct()
     target = spark.read.parquet(history_path).select(*BRONZE_COLUMNS)
-    affected = target.join(touched, ["school_id", "term"], "left_semi")
+    affected = target.join(bounded_broadcast(touched), ["school_id", "term"], "left_semi")
     merged = upsert(affected, src, ["delivery_id", "_c0"])
     # The merged partitions are staged first: the write replaces folders that
     # the merge itself reads.

@@ -170,3 +170,21 @@ def test_histogram_survives_absurd_values_under_ansi(spark):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert got[1] == 1 and got[12] == 1 and got[3] == 1
+
+
+def test_bounded_broadcast_only_under_the_bound(spark):
+    from strata.operators.joins import bounded_broadcast
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    facts = spark.range(5000).withColumnRenamed("id", "k")
+    hinted = facts.join(bounded_broadcast(small, max_rows=100), facts.k == F.col("id"))
+    plain = facts.join(bounded_broadcast(big, max_rows=100), facts.k == F.col("id"))
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain_plan = facts.join(bounded_broadcast(big, max_rows=100), facts.k == F.col("id"))
+        assert "BroadcastHashJoin" not in plain_plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plain.count() == 1000 and hinted.count() == 10
