@@ -254,13 +254,15 @@ def merge_into_history(history_path: str, source: DataFrame) -> None:
     """Upsert ``source`` rows into the history table at ``history_path``.
 
     Key (delivery_id, _c0); where a file holds a key on several lines the
-    largest line_no wins. Only the (school_id, term) partitions that source
+    largest line_no wins. Lines of different files never collapse into one,
+    even when a file has no delivery row (a NULL key, which never matches and
+    is always inserted). Only the (school_id, term) partitions that source
     rows touch are rewritten, each as its untouched rows plus the new ones;
     merging the same source again rewrites those partitions with the same
     rows.
     """
     spark = source.sparkSession
-    src = last_per_key(source, ["delivery_id", "_c0"], "line_no").select(*BRONZE_COLUMNS)
+    src = last_per_key(source, ["source_file", "delivery_id", "_c0"], "line_no").select(*BRONZE_COLUMNS)
     touched = src.select("school_id", "term").distinct()
     target = spark.read.parquet(history_path).select(*BRONZE_COLUMNS)
     affected = target.join(bounded_broadcast(touched), ["school_id", "term"], "left_semi")

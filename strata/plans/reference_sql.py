@@ -499,7 +499,7 @@ _BRONZE_COLS = ", ".join([*_SURVEY, "delivery_id", "school_id", "term", "source_
 
 MERGE_CSV_INTO_HISTORY_SQL = f"""WITH src AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY delivery_id, _c0 ORDER BY line_no DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY source_file, delivery_id, _c0 ORDER BY line_no DESC) AS rn
     FROM ({BRONZE_LINES_SQL})) WHERE rn = 1),
 hist AS (SELECT {_BRONZE_COLS} FROM ({DEDUPE_RESPONSES_SQL}))
 SELECT {_BRONZE_COLS} FROM hist h

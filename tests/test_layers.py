@@ -142,3 +142,22 @@ def test_layer_manifest_laws(spark):
     assert sum(r["rows"] for r in rows) == jobs.silver_rows(spark, ROOT).count()
     assert all(r["rows"] > 0 and r["bytes"] > 0 for r in rows)
     assert len({r["file"] for r in rows}) == len(rows)
+
+
+def test_merge_keeps_lines_of_files_without_a_delivery(spark):
+    history = os.path.join(fresh(), "history")
+    cols = L.BRONZE_COLUMNS
+    schema = jobs.bronze_ingest_csv(spark, ROOT).schema
+    base = {c: None for c in cols}
+    known = {**base, "_c0": "0", "Id": 1, "delivery_id": 7, "school_id": 1, "term": "2024-fall", "source_file": "a"}
+    spark.createDataFrame([tuple(known[c] for c in cols)], schema).write.partitionBy("school_id", "term").parquet(history)
+    from pyspark.sql.types import LongType, StructType
+
+    src_schema = StructType(list(schema.fields)).add("line_no", LongType())
+    # Two made-up files that no delivery lists, holding the same line index.
+    x = {**base, "_c0": "0", "Id": 2, "source_file": "x"}
+    y = {**base, "_c0": "0", "Id": 3, "source_file": "y"}
+    source = spark.createDataFrame([(*[x[c] for c in cols], 2), (*[y[c] for c in cols], 2)], src_schema)
+    L.merge_into_history(history, source)
+    got = sorted(r["Id"] for r in L.read_partitioned(spark, history).collect())
+    assert got == [1, 2, 3]
