@@ -285,3 +285,44 @@ def approx_grade_median_per_school(silver: DataFrame) -> DataFrame:
 
 def approx_hours_quantiles(silver: DataFrame) -> DataFrame:
     return measures.approx_percentiles(silver, HOURS, [0.1, 0.25, 0.5, 0.75, 0.9], ["p10", "p25", "p50", "p75", "p90"])
+
+
+def scholarship_hours_test(silver: DataFrame) -> DataFrame:
+    """Do scholarship holders study a different number of hours? Welch's t-test.
+
+    Two groups of silver rows with hours: scholarship above 0 ('scholarship')
+    and exactly 0 ('none'); rows with an unreadable scholarship are left out.
+    One row: each group's size, mean and sample variance, the difference of
+    means (scholarship minus none), Welch's t statistic and its degrees of
+    freedom. Each group is one partial aggregate, so the test is one pass.
+    """
+    rows = silver.where(F.col(HOURS).isNotNull() & F.col("Scholarship").isNotNull())
+    side = F.when(F.col("Scholarship") > 0, F.lit(1)).when(F.col("Scholarship") == 0, F.lit(0))
+    g = rows.where(side.isNotNull()).agg(
+        *[
+            agg
+            for k, name in ((1, "scholarship"), (0, "none"))
+            for agg in (
+                F.count_if(side == k).alias(f"n_{name}"),
+                F.avg(F.when(side == k, F.col(HOURS))).alias(f"mean_{name}"),
+                F.var_samp(F.when(side == k, F.col(HOURS))).alias(f"var_{name}"),
+            )
+        ]
+    )
+    se2_s = F.col("var_scholarship") / F.col("n_scholarship")
+    se2_n = F.col("var_none") / F.col("n_none")
+    se2 = se2_s + se2_n
+    df = F.pow(se2, 2) / (F.pow(se2_s, 2) / (F.col("n_scholarship") - 1) + F.pow(se2_n, 2) / (F.col("n_none") - 1))
+    diff = F.col("mean_scholarship") - F.col("mean_none")
+    ok = (F.col("n_scholarship") >= 2) & (F.col("n_none") >= 2) & (se2 > 0)
+    return g.select(
+        "n_scholarship",
+        "mean_scholarship",
+        "var_scholarship",
+        "n_none",
+        "mean_none",
+        "var_none",
+        diff.alias("mean_difference"),
+        F.when(ok, diff / F.sqrt(se2)).alias("t_statistic"),
+        F.when(ok, df).alias("degrees_of_freedom"),
+    )

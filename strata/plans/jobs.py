@@ -164,6 +164,15 @@ def student_grade_change(spark, root):
     return A.student_grade_change(silver_rows(spark, root))
 
 
+def scholarship_hours_test(spark, root):
+    return A.scholarship_hours_test(silver_rows(spark, root))
+
+
+def school_term_scorecard_current(spark, root):
+    """The school-term scorecard over current versions only (no repeated loads or superseded files)."""
+    return A.school_term_scorecard(D.silver_current(responses(spark, root), deliveries(spark, root)))
+
+
 def approx_grade_median_per_school(spark, root):
     return A.approx_grade_median_per_school(silver_rows(spark, root))
 

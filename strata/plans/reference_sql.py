@@ -626,3 +626,29 @@ SELECT 'missing' AS side, * FROM (SELECT * FROM ({DEDUPE_RESPONSES_SQL}) EXCEPT
 
 FIND_DUPLICATES_SQL = """SELECT delivery_id, _c0, CAST(count(*) AS BIGINT) AS copies FROM survey_responses
 GROUP BY delivery_id, _c0 HAVING count(*) > 1"""
+
+
+# ------------------------------------------------------------- further analyses
+
+SCHOLARSHIP_HOURS_TEST_SQL = _on_silver(
+    """WITH g AS (
+  SELECT count(*) FILTER (WHERE Scholarship > 0) AS n_s, avg(h) FILTER (WHERE Scholarship > 0) AS m_s,
+         var_samp(h) FILTER (WHERE Scholarship > 0) AS v_s,
+         count(*) FILTER (WHERE Scholarship = 0) AS n_n, avg(h) FILTER (WHERE Scholarship = 0) AS m_n,
+         var_samp(h) FILTER (WHERE Scholarship = 0) AS v_n
+  FROM (SELECT Scholarship, Weekly_Study_Hours AS h FROM silver
+        WHERE Weekly_Study_Hours IS NOT NULL AND Scholarship IS NOT NULL))
+SELECT CAST(n_s AS BIGINT) AS n_scholarship, m_s AS mean_scholarship, v_s AS var_scholarship,
+       CAST(n_n AS BIGINT) AS n_none, m_n AS mean_none, v_n AS var_none,
+       m_s - m_n AS mean_difference,
+       CASE WHEN n_s >= 2 AND n_n >= 2 AND v_s / n_s + v_n / n_n > 0
+            THEN (m_s - m_n) / sqrt(v_s / n_s + v_n / n_n) END AS t_statistic,
+       CASE WHEN n_s >= 2 AND n_n >= 2 AND v_s / n_s + v_n / n_n > 0
+            THEN pow(v_s / n_s + v_n / n_n, 2) / (pow(v_s / n_s, 2) / (n_s - 1) + pow(v_n / n_n, 2) / (n_n - 1)) END
+            AS degrees_of_freedom
+FROM g"""
+)
+
+SCHOOL_TERM_SCORECARD_CURRENT_SQL = SCHOOL_TERM_SCORECARD_SQL.replace(
+    SILVER_ROWS_SQL, SILVER_ROWS_SQL.replace("FROM survey_responses", f"FROM ({LATEST_DELIVERY_ROWS_SQL})")
+)

@@ -110,6 +110,8 @@ CASES = {
     "table_diff": (operator_jobs.table_diff, R.TABLE_DIFF_SQL),
     "find_duplicates": (operator_jobs.find_duplicates, R.FIND_DUPLICATES_SQL),
     "parquet_overwrite": (operator_jobs.parquet_overwrite_twice, R.PARQUET_OVERWRITE_SQL),
+    "scholarship_hours_test": (jobs.scholarship_hours_test, R.SCHOLARSHIP_HOURS_TEST_SQL),
+    "school_term_scorecard_current": (jobs.school_term_scorecard_current, R.SCHOOL_TERM_SCORECARD_CURRENT_SQL),
 }
 
 # Results whose row order is part of the contract.
