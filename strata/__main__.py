@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     registry = available()
     if args.list:
@@ -43,7 +44,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables:
         parser.error("give a job name from --list and a tables folder")
-    spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"strata-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = registry[args.job](spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
