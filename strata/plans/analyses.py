@@ -326,3 +326,88 @@ def scholarship_hours_test(silver: DataFrame) -> DataFrame:
         F.when(ok, diff / F.sqrt(se2)).alias("t_statistic"),
         F.when(ok, df).alias("degrees_of_freedom"),
     )
+
+
+# Grouping keys of the one-pass summary, in grouping_id bit order (first key = highest bit).
+SUMMARY_KEYS = ["Scholarship", GRADE, "Project_work", "Sports_activity", "Student_Age_Group"]
+
+
+def _set_id(key: str | None) -> int:
+    """grouping_id of the grouping set holding only ``key`` (None: the grand total)."""
+    n = len(SUMMARY_KEYS)
+    full = (1 << n) - 1
+    if key is None:
+        return full
+    return full - (1 << (n - 1 - SUMMARY_KEYS.index(key)))
+
+
+def summary_pass(silver: DataFrame) -> DataFrame:
+    """Every measure behind the published results, in one scan.
+
+    One aggregate over grouping sets: per scholarship value, per grade, per
+    project-work answer, per sports answer, per age band, and the grand
+    total. Spark expands each row once per set and aggregates map-side, so
+    the shuffle carries a few hundred partial rows whatever the input size.
+    The result is small (one row per group) and worth caching when several
+    results are taken from it.
+    """
+    studying = (F.col(HOURS) > 0) & F.col(GRADE).isNotNull()
+    sets = [[k] for k in SUMMARY_KEYS] + [[]]
+    return (
+        silver.withColumn("Student_Age_Group", S.age_band("Student_Age"))
+        .groupingSets(sets, *SUMMARY_KEYS)
+        .agg(
+            F.grouping_id().alias("_set"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.coalesce(S.is_high_performer(GRADE), F.lit(False))).alias("high"),
+            F.avg(HOURS).alias("avg_hours"),
+            F.avg(F.when(studying, F.col(HOURS))).alias("avg_hours_studying"),
+            F.avg(GRADE).alias("avg_grade"),
+            F.count_if(studying).alias("pairs_studying"),
+            pearson(F.when(studying, F.col(HOURS)), F.when(studying, F.col(GRADE))).alias("corr_studying"),
+            F.count_if(F.col(HOURS).isNotNull() & F.col(GRADE).isNotNull()).alias("pairs_all"),
+            pearson(HOURS, GRADE).alias("corr_all"),
+        )
+    )
+
+
+def results_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
+    """The published analyses, each a filter and projection of ``summary_pass``."""
+
+    def of(key: str | None) -> DataFrame:
+        return summary.where(F.col("_set") == F.lit(_set_id(key)))
+
+    return {
+        "hours_by_scholarship": reporting.sort_by_key(
+            of("Scholarship")
+            .where(F.col("Scholarship").isin(S.STANDARD_TIERS))
+            .select("Scholarship", F.col("avg_hours").alias("average_study_hours")),
+            "Scholarship",
+        ),
+        "hours_by_grade": reporting.sort_by_key(
+            of(GRADE)
+            .where(F.col(GRADE).isNotNull() & (F.col("pairs_studying") > 0))
+            .select(GRADE, F.col("avg_hours_studying").alias("avg_study_hours")),
+            GRADE,
+        ),
+        "grade_by_project_work": reporting.sort_by_key(of("Project_work").select("Project_work", "avg_grade"), "Project_work"),
+        "sports_high_performance": of("Sports_activity").select(
+            "Sports_activity",
+            F.col("rows").alias("student_count"),
+            F.col("high").alias("high_performers"),
+            rate_percent("high", "rows").alias("high_performance_rate"),
+        ),
+        "grade_by_age_band": reporting.sort_by_key(
+            of("Student_Age_Group").select("Student_Age_Group", F.round("avg_grade", 2).alias("avg_grade")),
+            "Student_Age_Group",
+        ),
+        "hours_grade_correlation": of(None).select(
+            F.col("pairs_studying").alias("pairs"), F.col("corr_studying").alias("correlation")
+        ),
+        "hours_by_any_scholarship": of("Scholarship")
+        .where(F.col("Scholarship") != 0)
+        .select("Scholarship", F.col("avg_hours").alias("avg_study_hours")),
+        "hours_grade_correlation_unfiltered": of(None).select(
+            F.col("pairs_all").alias("pairs"), F.col("corr_all").alias("correlation")
+        ),
+    }

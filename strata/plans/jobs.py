@@ -366,24 +366,25 @@ def silver_quality_report(spark, root):
 
 
 def gold_quality_report(spark, root):
-    silver = silver_rows(spark, root)
-    g1 = quality.check_report(A.hours_by_scholarship(silver), [quality.row_count_check("hours_by_scholarship", 1, 4)])
+    """Checks on the published results, all taken from one pass over the silver rows."""
+    results = A.results_from_summary(A.summary_pass(silver_rows(spark, root)))
+    g1 = quality.check_report(results["hours_by_scholarship"], [quality.row_count_check("hours_by_scholarship", 1, 4)])
     g2 = quality.check_report(
-        A.hours_by_grade(silver),
+        results["hours_by_grade"],
         [
             quality.row_count_check("hours_by_grade", 1),
             quality.not_null_check("Grade_Numeric", "hours_by_grade.Grade_Numeric"),
         ],
     )
     g6 = quality.check_report(
-        A.hours_by_any_scholarship(silver),
+        results["hours_by_any_scholarship"],
         [
             quality.forbidden_value_check("Scholarship", [0.0], "hours_by_any_scholarship.Scholarship"),
             quality.not_null_check("avg_study_hours", "hours_by_any_scholarship.avg_study_hours"),
         ],
     )
     a10 = quality.check_report(
-        A.hours_grade_correlation_unfiltered(silver),
+        results["hours_grade_correlation_unfiltered"],
         [quality.not_null_check("correlation", "hours_grade_correlation_unfiltered.correlation")],
     )
     return g1.unionByName(g2).unionByName(g6).unionByName(a10)

@@ -175,12 +175,15 @@ def gold_checks(silver: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
 def publish_gold(silver: DataFrame, out: str) -> LayerRun:
     """Store the silver detail rows and the six analyses under ``out``.
 
-    Layout: ``out/detail`` and one folder per result. The results are
-    grouped tables of a few rows each; they are computed once and cached, so
-    the checks and the writes reuse them. Every check runs before the first
+    Layout: ``out/detail`` and one folder per result. All six results come
+    from one grouping-sets pass over the silver rows (see
+    ``analyses.summary_pass``), cached because it is a few rows per group;
+    the checks and the writes reuse it. Every check runs before the first
     write, so a failure leaves the previous gold layer whole.
     """
-    results = {name: fn(silver).cache() for name, fn in GOLD_RESULTS.items()}
+    summary = A.summary_pass(silver).cache()
+    every = A.results_from_summary(summary)
+    results = {name: every[name] for name in GOLD_RESULTS}
     try:
         _block_on(gold_checks(silver, results))
         parquet_overwrite(silver, f"{out}/detail")
@@ -190,8 +193,7 @@ def publish_gold(silver: DataFrame, out: str) -> LayerRun:
             parquet_overwrite(df.coalesce(1), path)
             run.reports[name] = path
     finally:
-        for df in results.values():
-            df.unpersist()
+        summary.unpersist()
     return run
 
 

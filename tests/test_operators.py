@@ -188,3 +188,28 @@ def test_bounded_broadcast_only_under_the_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plain.count() == 1000 and hinted.count() == 10
+
+
+def test_one_pass_summary_equals_each_analysis(spark):
+    import os
+
+    from strata.plans import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    silver = jobs.silver_rows(spark, root)
+    results = A.results_from_summary(A.summary_pass(silver))
+    singles = {
+        "hours_by_scholarship": A.hours_by_scholarship,
+        "hours_by_grade": A.hours_by_grade,
+        "grade_by_project_work": A.grade_by_project_work,
+        "sports_high_performance": A.sports_high_performance,
+        "grade_by_age_band": A.grade_by_age_band,
+        "hours_grade_correlation": A.hours_grade_correlation,
+        "hours_by_any_scholarship": A.hours_by_any_scholarship,
+        "hours_grade_correlation_unfiltered": A.hours_grade_correlation_unfiltered,
+    }
+    for name, fn in singles.items():
+        one = fn(silver)
+        assert results[name].columns == one.columns, name
+        ordered = name in ("hours_by_scholarship", "hours_by_grade", "grade_by_project_work", "grade_by_age_band")
+        assert_same_rows(results[name].collect(), one.collect(), ordered=ordered)
