@@ -177,8 +177,12 @@ def school_term_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_students_per_school(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per school; a fixed-size sketch per group."""
+def approx_distinct_students_per_school(responses: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ids per school; a fixed-size sketch per group.
+
+    At 2% relative standard error (4,096 registers, about 3 KB per sketch), a
+    10% miss is six standard errors away: about two in a billion per school.
+    """
     return responses.groupBy("school_id").agg(
         F.approx_count_distinct("Id", rsd).cast("double").alias("students_estimate")
     )
