@@ -68,3 +68,24 @@ def test_imputation_fills_only_missing_hours(spark, root):
     assert out.where("hours_imputed").count() == silver.where(F.col("Weekly_Study_Hours").isNull()).count()
     kept = out.where(~F.col("hours_imputed")).select(*silver.columns)
     assert kept.exceptAll(silver.where(F.col("Weekly_Study_Hours").isNotNull())).count() == 0
+
+
+def test_imputation_beats_the_mean_on_hidden_hours(spark, root):
+    from strata.plans import models
+
+    silver = jobs.silver_rows(spark, root)
+    known = F.col("Weekly_Study_Hours").between(0, 60)
+    # Hide the hours of every third row whose hours are known, then fill them back.
+    hide = known & (F.xxhash64("delivery_id", "Id", "loaded_at") % 3 == 0)
+    masked = (
+        silver.withColumn("_truth", F.col("Weekly_Study_Hours"))
+        .withColumn("_hidden", hide)
+        .withColumn("Weekly_Study_Hours", F.when(F.col("_hidden"), F.lit(None).cast("double")).otherwise(F.col("_truth")))
+    )
+    # Extra input columns pass through the imputation untouched, so the truth rides along.
+    filled = models.hours_imputation(masked)
+    pdf = filled.where("_hidden").select("Weekly_Study_Hours", "_truth").toPandas()
+    mean = masked.where(~F.col("_hidden") & known).agg(F.avg("Weekly_Study_Hours")).first()[0]
+    rmse = np.sqrt(((pdf.Weekly_Study_Hours - pdf._truth) ** 2).mean())
+    base = np.sqrt(((mean - pdf._truth) ** 2).mean())
+    assert len(pdf) > 0 and rmse < 0.9 * base
