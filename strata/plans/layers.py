@@ -121,7 +121,8 @@ def build_silver(bronze: DataFrame, out: str, reports: str | None = None) -> Lay
 
     The NULL profile of the input and the row counts before and after the id
     exclusion are observed during the write itself. Blocking before the
-    write: the result must have exactly the silver columns.
+    write: the result must have exactly the silver columns, at least one row,
+    and no missing or excluded id (one aggregation that reads only Id).
     """
     spark = bronze.sparkSession
     obs = Observation("silver_input")
@@ -130,7 +131,18 @@ def build_silver(bronze: DataFrame, out: str, reports: str | None = None) -> Lay
     observed = bronze.observe(obs, *metrics)
     silver = S.clean(observed)
     expected = [c for c in S.SILVER_COLUMNS if c in silver.columns]
-    _block_on(quality.check_columns(silver, expected, "silver", exact=True))
+    _block_on(
+        quality.check_columns(silver, expected, "silver", exact=True).unionByName(
+            quality.check_report(
+                S.clean(bronze),
+                [
+                    quality.row_count_check("silver", 1),
+                    quality.not_null_check("Id"),
+                    quality.forbidden_value_check("Id", S.EXCLUDED_IDS),
+                ],
+            )
+        )
+    )
     parquet_overwrite(silver, out)
     values = obs.get
     run = LayerRun(out, metrics={k: int(v) for k, v in values.items()})

@@ -161,3 +161,14 @@ def test_merge_keeps_lines_of_files_without_a_delivery(spark):
     L.merge_into_history(history, source)
     got = sorted(r["Id"] for r in L.read_partitioned(spark, history).collect())
     assert got == [1, 2, 3]
+
+
+def test_empty_silver_is_refused_and_previous_layer_kept(spark):
+    root = fresh()
+    rows = jobs.responses(spark, ROOT)
+    L.build_silver(rows, f"{root}/silver")
+    before = spark.read.parquet(f"{root}/silver").count()
+    only_excluded = rows.where(F.col("Id").isin(5113, 5127) | F.col("Id").isNull())
+    with pytest.raises(L.CheckFailed):
+        L.build_silver(only_excluded, f"{root}/silver")
+    assert spark.read.parquet(f"{root}/silver").count() == before
