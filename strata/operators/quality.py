@@ -8,7 +8,7 @@ reaches the Spark driver, and only when a caller wants to block on them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,48 +55,53 @@ def filter_audit(df: DataFrame, predicate: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """One check: ``observed`` is an aggregate Column; ``passed`` tests it."""
+    """One check: ``observed`` is an aggregate Column; ``passed`` tests its value."""
 
     check: str
     subject: str
     observed: Column
-    passed: Column  # expression over the column named "observed"
+    passed: Callable[[Column], Column]
 
 
 def row_count_check(subject: str, min_rows: int = 1, max_rows: int | None = None) -> Check:
-    ok = F.col("observed") >= F.lit(min_rows)
-    if max_rows is not None:
-        ok = ok & (F.col("observed") <= F.lit(max_rows))
+    def ok(n: Column) -> Column:
+        test = n >= F.lit(min_rows)
+        return test if max_rows is None else test & (n <= F.lit(max_rows))
+
     return Check("row_count", subject, F.count(F.lit(1)), ok)
 
 
 def not_null_check(col: str, subject: str | None = None) -> Check:
-    return Check("not_null", subject or col, F.count_if(F.col(col).isNull()), F.col("observed") == 0)
+    return Check("not_null", subject or col, F.count_if(F.col(col).isNull()), lambda n: n == 0)
 
 
 def forbidden_value_check(col: str, values: Iterable, subject: str | None = None) -> Check:
     hit = F.coalesce(F.col(col).isin(list(values)), F.lit(False))
-    return Check("forbidden_value", subject or col, F.count_if(hit), F.col("observed") == 0)
+    return Check("forbidden_value", subject or col, F.count_if(hit), lambda n: n == 0)
 
 
 def check_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate value checks on ``df`` in one aggregation and report them as rows."""
+    """Evaluate value checks on ``df`` in one aggregation and report them as rows.
+
+    The one-row aggregate is unpivoted with ``stack`` in the same plan, so
+    the table is scanned once however many checks there are.
+    """
     if not checks:
         raise ValueError("no checks given")
     one = df.agg(*[c.observed.cast("long").alias(f"_c{i}") for i, c in enumerate(checks)])
-    parts = []
-    for i, c in enumerate(checks):
-        parts.append(
-            one.select(
-                F.lit(c.check).alias("check"),
-                F.lit(c.subject).alias("subject"),
-                F.col(f"_c{i}").alias("observed"),
-            ).select("check", "subject", "observed", c.passed.alias("passed"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check", "subject", F.col("observed").cast("string").alias("observed"), "passed")
+    flagged = one.select(
+        *[F.col(f"_c{i}") for i in range(len(checks))],
+        *[c.passed(F.col(f"_c{i}")).alias(f"_p{i}") for i, c in enumerate(checks)],
+    )
+    parts = ", ".join(
+        f"{_sql_text(c.check)}, {_sql_text(c.subject)}, CAST(_c{i} AS STRING), _p{i}" for i, c in enumerate(checks)
+    )
+    return flagged.select(F.expr(f"stack({len(checks)}, {parts}) AS (check, subject, observed, passed)"))
+
+
+def _sql_text(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def check_columns(df: DataFrame, names: Sequence[str], subject: str, exact: bool = True) -> DataFrame:

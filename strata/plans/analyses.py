@@ -371,43 +371,59 @@ def summary_pass(silver: DataFrame) -> DataFrame:
     )
 
 
+def summary_members(name: str):
+    """The rows of ``summary_pass`` that make up the result ``name``."""
+
+    def of(key: str | None):
+        return F.col("_set") == F.lit(_set_id(key))
+
+    return {
+        "hours_by_scholarship": of("Scholarship") & F.col("Scholarship").isin(S.STANDARD_TIERS),
+        "hours_by_grade": of(GRADE) & F.col(GRADE).isNotNull() & (F.col("pairs_studying") > 0),
+        "grade_by_project_work": of("Project_work"),
+        "sports_high_performance": of("Sports_activity"),
+        "grade_by_age_band": of("Student_Age_Group"),
+        "hours_grade_correlation": of(None),
+        "hours_by_any_scholarship": of("Scholarship") & (F.col("Scholarship") != 0),
+        "hours_grade_correlation_unfiltered": of(None),
+    }[name]
+
+
 def results_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
     """The published analyses, each a filter and projection of ``summary_pass``."""
 
-    def of(key: str | None) -> DataFrame:
-        return summary.where(F.col("_set") == F.lit(_set_id(key)))
+    def of(name: str) -> DataFrame:
+        return summary.where(summary_members(name))
 
     return {
         "hours_by_scholarship": reporting.sort_by_key(
-            of("Scholarship")
-            .where(F.col("Scholarship").isin(S.STANDARD_TIERS))
-            .select("Scholarship", F.col("avg_hours").alias("average_study_hours")),
+            of("hours_by_scholarship").select("Scholarship", F.col("avg_hours").alias("average_study_hours")),
             "Scholarship",
         ),
         "hours_by_grade": reporting.sort_by_key(
-            of(GRADE)
-            .where(F.col(GRADE).isNotNull() & (F.col("pairs_studying") > 0))
-            .select(GRADE, F.col("avg_hours_studying").alias("avg_study_hours")),
+            of("hours_by_grade").select(GRADE, F.col("avg_hours_studying").alias("avg_study_hours")),
             GRADE,
         ),
-        "grade_by_project_work": reporting.sort_by_key(of("Project_work").select("Project_work", "avg_grade"), "Project_work"),
-        "sports_high_performance": of("Sports_activity").select(
+        "grade_by_project_work": reporting.sort_by_key(
+            of("grade_by_project_work").select("Project_work", "avg_grade"), "Project_work"
+        ),
+        "sports_high_performance": of("sports_high_performance").select(
             "Sports_activity",
             F.col("rows").alias("student_count"),
             F.col("high").alias("high_performers"),
             rate_percent("high", "rows").alias("high_performance_rate"),
         ),
         "grade_by_age_band": reporting.sort_by_key(
-            of("Student_Age_Group").select("Student_Age_Group", F.round("avg_grade", 2).alias("avg_grade")),
+            of("grade_by_age_band").select("Student_Age_Group", F.round("avg_grade", 2).alias("avg_grade")),
             "Student_Age_Group",
         ),
-        "hours_grade_correlation": of(None).select(
+        "hours_grade_correlation": of("hours_grade_correlation").select(
             F.col("pairs_studying").alias("pairs"), F.col("corr_studying").alias("correlation")
         ),
-        "hours_by_any_scholarship": of("Scholarship")
-        .where(F.col("Scholarship") != 0)
-        .select("Scholarship", F.col("avg_hours").alias("avg_study_hours")),
-        "hours_grade_correlation_unfiltered": of(None).select(
+        "hours_by_any_scholarship": of("hours_by_any_scholarship").select(
+            "Scholarship", F.col("avg_hours").alias("avg_study_hours")
+        ),
+        "hours_grade_correlation_unfiltered": of("hours_grade_correlation_unfiltered").select(
             F.col("pairs_all").alias("pairs"), F.col("corr_all").alias("correlation")
         ),
     }

@@ -11,6 +11,7 @@ read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.plans import analyses as A
@@ -366,25 +367,37 @@ def silver_quality_report(spark, root):
 
 
 def gold_quality_report(spark, root):
-    """Checks on the published results, all taken from one pass over the silver rows."""
-    results = A.results_from_summary(A.summary_pass(silver_rows(spark, root)))
-    g1 = quality.check_report(results["hours_by_scholarship"], [quality.row_count_check("hours_by_scholarship", 1, 4)])
-    g2 = quality.check_report(
-        results["hours_by_grade"],
-        [
-            quality.row_count_check("hours_by_grade", 1),
-            quality.not_null_check("Grade_Numeric", "hours_by_grade.Grade_Numeric"),
-        ],
-    )
-    g6 = quality.check_report(
-        results["hours_by_any_scholarship"],
-        [
-            quality.forbidden_value_check("Scholarship", [0.0], "hours_by_any_scholarship.Scholarship"),
-            quality.not_null_check("avg_study_hours", "hours_by_any_scholarship.avg_study_hours"),
-        ],
-    )
-    a10 = quality.check_report(
-        results["hours_grade_correlation_unfiltered"],
-        [quality.not_null_check("correlation", "hours_grade_correlation_unfiltered.correlation")],
-    )
-    return g1.unionByName(g2).unionByName(g6).unionByName(a10)
+    """Checks on the published results, as conditional counts over one pass of the silver rows."""
+    summary = A.summary_pass(silver_rows(spark, root))
+    member = A.summary_members
+
+    def count(name: str, extra=None):
+        cond = member(name) if extra is None else member(name) & extra
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    checks = [
+        quality.Check("row_count", "hours_by_scholarship", count("hours_by_scholarship"), lambda n: (n >= 1) & (n <= 4)),
+        quality.Check("row_count", "hours_by_grade", count("hours_by_grade"), lambda n: n > 0),
+        quality.Check(
+            "not_null", "hours_by_grade.Grade_Numeric", count("hours_by_grade", F.col("Grade_Numeric").isNull()), lambda n: n == 0
+        ),
+        quality.Check(
+            "forbidden_value",
+            "hours_by_any_scholarship.Scholarship",
+            count("hours_by_any_scholarship", F.col("Scholarship") == 0),
+            lambda n: n == 0,
+        ),
+        quality.Check(
+            "not_null",
+            "hours_by_any_scholarship.avg_study_hours",
+            count("hours_by_any_scholarship", F.col("avg_hours").isNull()),
+            lambda n: n == 0,
+        ),
+        quality.Check(
+            "not_null",
+            "hours_grade_correlation_unfiltered.correlation",
+            count("hours_grade_correlation_unfiltered", F.col("corr_all").isNull()),
+            lambda n: n == 0,
+        ),
+    ]
+    return quality.check_report(summary, checks)

@@ -174,7 +174,7 @@ def gold_checks(silver: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
     cols = quality.check_columns(silver, [c for c in S.SILVER_COLUMNS if c in silver.columns], "silver", exact=True)
     rows = quality.check_report(
         results["sports_high_performance"],
-        [quality.Check("row_count", "silver", F.coalesce(F.sum("student_count"), F.lit(0)), F.col("observed") >= 1)],
+        [quality.Check("row_count", "silver", F.coalesce(F.sum("student_count"), F.lit(0)), lambda n: n >= 1)],
     )
     g1 = quality.check_report(results["hours_by_scholarship"], [quality.row_count_check("hours_by_scholarship", 1, 4)])
     g2 = quality.check_report(
