@@ -164,24 +164,40 @@ def build_silver(bronze: DataFrame, out: str, reports: str | None = None) -> Lay
 # ---------------------------------------------------------------- gold
 
 
-def gold_checks(silver: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
+def gold_checks(silver: DataFrame, summary: DataFrame) -> DataFrame:
     """Checks that block the gold write: shape of the detail and of the results.
 
-    Only the small result tables are read: the silver row count is the sum
-    of the sports groups' student counts, since every silver row falls in
-    exactly one group.
+    The value checks are conditional counts over the one-pass summary, in a
+    single aggregation: the silver row count is the sum of the sports groups'
+    rows, since every silver row falls in exactly one sports group.
     """
     cols = quality.check_columns(silver, [c for c in S.SILVER_COLUMNS if c in silver.columns], "silver", exact=True)
-    rows = quality.check_report(
-        results["sports_high_performance"],
-        [quality.Check("row_count", "silver", F.coalesce(F.sum("student_count"), F.lit(0)), lambda n: n >= 1)],
+    member = A.summary_members
+
+    def count(name: str, extra=None):
+        cond = member(name) if extra is None else member(name) & extra
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    values = quality.check_report(
+        summary,
+        [
+            quality.Check(
+                "row_count",
+                "silver",
+                F.coalesce(F.sum(F.when(member("sports_high_performance"), F.col("rows"))), F.lit(0)),
+                lambda n: n >= 1,
+            ),
+            quality.Check("row_count", "hours_by_scholarship", count("hours_by_scholarship"), lambda n: (n >= 1) & (n <= 4)),
+            quality.Check("row_count", "hours_by_grade", count("hours_by_grade"), lambda n: n >= 1),
+            quality.Check(
+                "not_null",
+                "hours_by_grade.Grade_Numeric",
+                count("hours_by_grade", F.col("Grade_Numeric").isNull()),
+                lambda n: n == 0,
+            ),
+        ],
     )
-    g1 = quality.check_report(results["hours_by_scholarship"], [quality.row_count_check("hours_by_scholarship", 1, 4)])
-    g2 = quality.check_report(
-        results["hours_by_grade"],
-        [quality.row_count_check("hours_by_grade", 1), quality.not_null_check("Grade_Numeric", "hours_by_grade.Grade_Numeric")],
-    )
-    return cols.unionByName(rows).unionByName(g1).unionByName(g2)
+    return cols.unionByName(values)
 
 
 def publish_gold(silver: DataFrame, out: str) -> LayerRun:
@@ -194,10 +210,11 @@ def publish_gold(silver: DataFrame, out: str) -> LayerRun:
     write, so a failure leaves the previous gold layer whole.
     """
     summary = A.summary_pass(silver).cache()
+    summary.count()
     every = A.results_from_summary(summary)
     results = {name: every[name] for name in GOLD_RESULTS}
     try:
-        _block_on(gold_checks(silver, results))
+        _block_on(gold_checks(silver, summary))
         parquet_overwrite(silver, f"{out}/detail")
         run = LayerRun(f"{out}/detail")
         for name, df in results.items():
