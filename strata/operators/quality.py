@@ -127,11 +127,19 @@ def failed_checks(report: DataFrame) -> list[tuple[str, str, str]]:
 def table_diff(actual: DataFrame, expected: DataFrame, side_col: str = "side") -> DataFrame:
     """Rows of ``actual`` missing from ``expected`` ('extra') and the reverse ('missing').
 
-    Multiplicity counts and NULL equals NULL; row order is ignored.
+    Multiplicity counts and NULL equals NULL; row order is ignored. Both
+    tables are read once: rows are tagged +1 (actual) and -1 (expected),
+    summed per distinct row with a map-side partial, and each non-zero
+    surplus is replicated back to its multiplicity.
     """
-    extra = actual.exceptAll(expected).select(F.lit("extra").alias(side_col), "*")
-    missing = expected.exceptAll(actual.select(*expected.columns)).select(F.lit("missing").alias(side_col), "*")
-    return extra.unionByName(missing)
+    cols = expected.columns
+    tagged = actual.select(*cols, F.lit(1).alias("_w")).unionByName(expected.select(*cols, F.lit(-1).alias("_w")))
+    net = tagged.groupBy(*cols).agg(F.sum("_w").alias("_net")).where(F.col("_net") != 0)
+    return net.select(
+        F.when(F.col("_net") > 0, F.lit("extra")).otherwise(F.lit("missing")).alias(side_col),
+        *cols,
+        F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")).cast("int"))).alias("_k"),
+    ).drop("_k")
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None, out: str = "copies") -> DataFrame:
