@@ -219,16 +219,16 @@ def late_deliveries(deliveries: DataFrame, min_days: int = 120) -> DataFrame:
 def redelivery_diff(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows a re-delivery removed ('missing') or added ('extra') against the version before.
 
-    Pairs (version v, version v-1 of a school and term, both with stored
-    rows) come from the small deliveries table. Each stored row is tagged
-    with every pair its delivery belongs to: +1 where it is the newer
-    version, -1 where it is the older. Copies are collapsed to one row per
-    line, then one grouped sum per (pair, row) gives both multiset
-    differences, and each surplus is replicated back to its multiplicity.
-    The big table is read once for its rows and once for its delivery ids.
+    Pairs (version v and version v-1 of a school and term) come from the
+    small deliveries table. Each stored row is tagged with every pair its
+    delivery belongs to: +1 where it is the newer version, -1 where it is
+    the older. Copies are collapsed to one row per line, one grouped sum per
+    (pair, row) gives both multiset differences, and each surplus is
+    replicated back to its multiplicity. A pair counts only when both of its
+    deliveries have stored rows; that is read off the same tagged rows, so
+    the big table is scanned once.
     """
-    present = responses.select("delivery_id").distinct()
-    d = deliveries.join(present, "delivery_id", "left_semi").select("delivery_id", "school_id", "term", "version")
+    d = deliveries.select("delivery_id", "school_id", "term", "version")
     newer, older = d.alias("n"), d.alias("o")
     pairs = newer.join(
         older,
@@ -247,8 +247,16 @@ def redelivery_diff(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
     cols = S.ANSWER_COLUMNS
     tagged = responses.select("delivery_id", "_c0", "loaded_at", *cols).join(bounded_broadcast(roles), "delivery_id")
     lines = history.earliest_copy(tagged, ["pair_new", "pair_old", "_w", "delivery_id", "_c0"], "loaded_at")
-    net = lines.groupBy("pair_new", "pair_old", *cols).agg(F.sum("_w").alias("_net"))
-    surplus = net.where(F.col("_net") != 0).select(
+    net = lines.groupBy("pair_new", "pair_old", *cols).agg(
+        F.sum("_w").alias("_net"),
+        F.max(F.col("_w") > 0).alias("_has_new"),
+        F.max(F.col("_w") < 0).alias("_has_old"),
+    )
+    # Both sides of a pair have rows exactly when some group of the pair saw each sign.
+    both = net.groupBy("pair_new", "pair_old").agg(
+        (F.max("_has_new") & F.max("_has_old")).alias("_both")
+    ).where("_both")
+    surplus = net.where(F.col("_net") != 0).join(both, ["pair_new", "pair_old"], "left_semi").select(
         "*",
         F.when(F.col("_net") > 0, F.lit("extra")).otherwise(F.lit("missing")).alias("side"),
         F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")).cast("int"))).alias("_k"),
