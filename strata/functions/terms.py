@@ -16,10 +16,12 @@ def _col(c: str | Column) -> Column:
 
 
 def term_year(c: str | Column) -> Column:
+    """The year of a term, NULL for text of another shape."""
     return F.regexp_extract(_col(c), r"^([0-9]{4})-(spring|fall)$", 1).try_cast("int")
 
 
 def term_season(c: str | Column) -> Column:
+    """'spring' or 'fall', empty for text of another shape."""
     return F.regexp_extract(_col(c), r"^([0-9]{4})-(spring|fall)$", 2)
 
 
@@ -31,6 +33,7 @@ def term_index(c: str | Column) -> Column:
 
 
 def term_from_index(c: str | Column) -> Column:
+    """The term text of a term index."""
     idx = _col(c)
     year = F.floor(idx / F.lit(2)).cast("int")
     season = F.when(idx % F.lit(2) == 0, F.lit("spring")).otherwise(F.lit("fall"))

@@ -18,6 +18,7 @@ def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep the named columns, in that order."""
     return df.select(*cols)
 
 
@@ -31,6 +32,7 @@ def exclude_keys(df: DataFrame, key: str, values: Iterable) -> DataFrame:
 
 
 def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
+    """Keep rows whose value is one of ``values``."""
     return df.where(F.col(col).isin(list(values)))
 
 
@@ -45,10 +47,12 @@ def filter_not_equal(df: DataFrame, col: str, value) -> DataFrame:
 
 
 def filter_equal(df: DataFrame, col: str, value) -> DataFrame:
+    """Keep rows whose value equals ``value``."""
     return df.where(F.col(col) == F.lit(value))
 
 
 def filter_null(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows where the column is NULL."""
     return df.where(F.col(col).isNull())
 
 
@@ -73,6 +77,7 @@ def parse_percent(df: DataFrame, col: str, zero_token: str = "None") -> DataFram
 
 
 def bucketize(df: DataFrame, col: str, bands, default: str, out: str, null_label: str | None = None) -> DataFrame:
+    """Add ``out`` labelling ``col`` with the first band holding it (see functions.band)."""
     return df.withColumn(out, band(col, bands, default, null_label))
 
 

@@ -30,14 +30,17 @@ def group_mean(df: DataFrame, key: str | Sequence[str], measure: str, out: str)
 
 
 def group_mean_rounded(df: DataFrame, key: str | Sequence[str], measure: str, out: str, scale: int = 2) -> DataFrame:
+    """Mean of ``measure`` per key, rounded half up to ``scale`` decimals."""
     return df.groupBy(*_keys(key)).agg(F.round(F.avg(measure), scale).alias(out))
 
 
 def group_count(df: DataFrame, key: str | Sequence[str], out: str = "rows") -> DataFrame:
+    """Rows per key."""
     return df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias(out))
 
 
 def conditional_count(df: DataFrame, key: str | Sequence[str], predicate: Column, out: str) -> DataFrame:
+    """Rows per key for which ``predicate`` holds (NULL counts as false)."""
     return df.groupBy(*_keys(key)).agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(out))
 
 

@@ -64,6 +64,7 @@ class Check:
 
 
 def row_count_check(subject: str, min_rows: int = 1, max_rows: int | None = None) -> Check:
+    """Row count between ``min_rows`` and ``max_rows`` (open above when None)."""
     def ok(n: Column) -> Column:
         test = n >= F.lit(min_rows)
         return test if max_rows is None else test & (n <= F.lit(max_rows))
@@ -72,10 +73,12 @@ def row_count_check(subject: str, min_rows: int = 1, max_rows: int | None = None
 
 
 def not_null_check(col: str, subject: str | None = None) -> Check:
+    """No NULL in ``col``."""
     return Check("not_null", subject or col, F.count_if(F.col(col).isNull()), lambda n: n == 0)
 
 
 def forbidden_value_check(col: str, values: Iterable, subject: str | None = None) -> Check:
+    """No row holds one of ``values`` in ``col``."""
     hit = F.coalesce(F.col(col).isin(list(values)), F.lit(False))
     return Check("forbidden_value", subject or col, F.count_if(hit), lambda n: n == 0)
 

@@ -78,6 +78,7 @@ def grade_by_age_band(silver: DataFrame) -> DataFrame:
 
 
 def grade_by_age_band_per_term(silver: DataFrame) -> DataFrame:
+    """Rows and mean grade (two decimals, half up) per term and age band."""
     banded = silver.withColumn("Student_Age_Group", S.age_band("Student_Age"))
     return banded.groupBy("term", "Student_Age_Group").agg(
         F.count(F.lit(1)).alias("rows"), F.round(F.avg(GRADE), 2).alias("avg_grade")
@@ -85,22 +86,26 @@ def grade_by_age_band_per_term(silver: DataFrame) -> DataFrame:
 
 
 def series_scholarship(silver: DataFrame) -> DataFrame:
+    """Bar series of mean hours per scholarship tier, labelled to one decimal."""
     return reporting.series(
         hours_by_scholarship(silver), [F.col("Scholarship").asc()], "Scholarship", "average_study_hours", with_label=True
     )
 
 
 def series_study_time(silver: DataFrame) -> DataFrame:
+    """Line series of mean hours per numeric grade, labelled to one decimal."""
     return reporting.series(hours_by_grade(silver), [F.col(GRADE).asc()], GRADE, "avg_study_hours", with_label=True)
 
 
 def series_project_work(silver: DataFrame) -> DataFrame:
+    """Bar series of mean grade per project-work answer (NULL first), unlabelled."""
     return reporting.series(
         grade_by_project_work(silver), [F.col("Project_work").asc_nulls_first()], "Project_work", "avg_grade"
     )
 
 
 def series_sports(silver: DataFrame) -> DataFrame:
+    """Bar series of the high-performance rate per sports answer (NULL first), unlabelled."""
     return reporting.series(
         sports_high_performance(silver),
         [F.col("Sports_activity").asc_nulls_first()],
@@ -115,12 +120,14 @@ def complete_rows(silver: DataFrame) -> DataFrame:
 
 
 def scholarship_tier_counts(silver: DataFrame) -> DataFrame:
+    """Rows and distinct students per parsed scholarship value, off-tier and unreadable (NULL) ones included."""
     return silver.groupBy("Scholarship").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("Id").alias("students")
     )
 
 
 def grade_by_scholarship(silver: DataFrame) -> DataFrame:
+    """Rows and mean numeric grade per parsed scholarship value."""
     return silver.groupBy("Scholarship").agg(F.count(F.lit(1)).alias("rows"), F.avg(GRADE).alias("avg_grade"))
 
 
@@ -137,11 +144,13 @@ def study_hours_histogram(silver: DataFrame) -> DataFrame:
 
 
 def hours_percentiles_by_grade(silver: DataFrame) -> DataFrame:
+    """Exact quartiles of study hours (linear interpolation) per numeric grade."""
     rows = silver.where(F.col(GRADE).isNotNull())
     return measures.exact_percentiles(rows, GRADE, HOURS, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
 def hours_by_scholarship_per_school(silver: DataFrame) -> DataFrame:
+    """Rows and mean study hours per school, term and standard scholarship tier."""
     tiers = cleaning.filter_in(silver, "Scholarship", S.STANDARD_TIERS)
     return tiers.groupBy("school_id", "term", "Scholarship").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(HOURS).alias("average_study_hours")
@@ -149,6 +158,7 @@ def hours_by_scholarship_per_school(silver: DataFrame) -> DataFrame:
 
 
 def sports_high_performance_per_school(silver: DataFrame) -> DataFrame:
+    """Students, high performers and their rounded rate per school and sports answer."""
     return sports_high_performance(silver, key=("school_id", "Sports_activity"))
 
 
@@ -172,6 +182,8 @@ def _studying_only(col: str):
 
 
 def school_term_scorecard(silver: DataFrame) -> DataFrame:
+    """One row per school and term: rows, students, mean grade, high-performance
+    rate, mean hours and the hours-grade correlation among students who study."""
     return silver.groupBy("school_id", "term").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("Id").alias("students"),
@@ -185,6 +197,7 @@ def school_term_scorecard(silver: DataFrame) -> DataFrame:
 
 
 def correlation_per_school(silver: DataFrame) -> DataFrame:
+    """Pairs and hours-grade correlation per school among students who study."""
     return measures.pearson_corr(studying_pairs(silver), HOURS, GRADE, key="school_id")
 
 
@@ -276,6 +289,7 @@ def student_grade_change(silver: DataFrame) -> DataFrame:
 
 
 def approx_grade_median_per_school(silver: DataFrame) -> DataFrame:
+    """Graded rows and an approximate median grade per school (quantile sketch, rank error at most n / 10000)."""
     graded = silver.where(F.col(GRADE).isNotNull())
     return graded.groupBy("school_id").agg(
         F.count(F.lit(1)).alias("graded_rows"),
@@ -284,6 +298,7 @@ def approx_grade_median_per_school(silver: DataFrame) -> DataFrame:
 
 
 def approx_hours_quantiles(silver: DataFrame) -> DataFrame:
+    """Approximate deciles and quartiles of study hours (quantile sketch, rank error at most n / 10000)."""
     return measures.approx_percentiles(silver, HOURS, [0.1, 0.25, 0.5, 0.75, 0.9], ["p10", "p25", "p50", "p75", "p90"])
 
 

@@ -39,6 +39,7 @@ def latest_delivery_rows(responses: DataFrame, deliveries: DataFrame) -> DataFra
 
 
 def silver_current(responses: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Silver rules applied to the current rows only: newest version per school and term, one copy per line."""
     return S.clean(latest_delivery_rows(responses, deliveries))
 
 
@@ -54,14 +55,17 @@ def encode_survey_answers(responses: DataFrame) -> DataFrame:
 
 
 def bronze_null_profile(responses: DataFrame) -> DataFrame:
+    """NULLs per column of the typed rows before cleaning, in one row."""
     return quality.null_profile(responses)
 
 
 def delivery_null_profile(responses: DataFrame) -> DataFrame:
+    """Rows, NULLs and NULL share per delivery and survey column, to spot senders with missing answers."""
     return quality.null_profile_long(responses, "delivery_id", S.ANSWER_COLUMNS)
 
 
 def silver_filter_audit(responses: DataFrame) -> DataFrame:
+    """Rows before and after the silver id exclusion, and how many it removed."""
     return quality.filter_audit(responses, S.keep_student())
 
 
@@ -169,6 +173,7 @@ def duplicate_student_ids(responses: DataFrame) -> DataFrame:
 
 
 def school_term_counts(responses: DataFrame) -> DataFrame:
+    """Stored rows, distinct lines, deliveries and students per school and term."""
     return responses.groupBy("school_id", "term").agg(
         F.count(F.lit(1)).alias("stored_rows"),
         F.count_distinct("delivery_id", "_c0").alias("lines"),

@@ -27,14 +27,17 @@ DELIVERIES = "survey_deliveries"
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
+    """The typed survey rows as loaded."""
     return read_table(spark, root, RESPONSES)
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV exports as text lines."""
     return read_table(spark, root, LINES)
 
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivered file."""
     return read_table(spark, root, DELIVERIES)
 
 
@@ -47,50 +50,62 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hours_by_scholarship(spark, root):
+    """Does a scholarship affect study time: mean hours per standard tier, by tier."""
     return A.hours_by_scholarship(silver_rows(spark, root))
 
 
 def hours_by_grade(spark, root):
+    """Study time against grade: mean hours per numeric grade among students who study."""
     return A.hours_by_grade(silver_rows(spark, root))
 
 
 def grade_by_project_work(spark, root):
+    """Effect of project work: mean grade per project-work answer, NULL first."""
     return A.grade_by_project_work(silver_rows(spark, root))
 
 
 def sports_high_performance(spark, root):
+    """Influence of sports: students, high performers and their rounded rate per answer."""
     return A.sports_high_performance(silver_rows(spark, root))
 
 
 def grade_by_age_band(spark, root):
+    """Impact of age: mean grade per age band to two decimals, by label."""
     return A.grade_by_age_band(silver_rows(spark, root))
 
 
 def hours_by_any_scholarship(spark, root):
+    """Mean hours for every non-zero scholarship, off-tier values included."""
     return A.hours_by_any_scholarship(silver_rows(spark, root))
 
 
 def hours_grade_correlation(spark, root):
+    """Pairs and Pearson correlation of hours and grade among students who study."""
     return A.hours_grade_correlation(silver_rows(spark, root))
 
 
 def hours_grade_correlation_unfiltered(spark, root):
+    """Pairs and Pearson correlation of hours and grade over every complete pair."""
     return A.hours_grade_correlation_unfiltered(silver_rows(spark, root))
 
 
 def series_scholarship(spark, root):
+    """Chart series of mean hours by scholarship tier, with one-decimal labels."""
     return A.series_scholarship(silver_rows(spark, root))
 
 
 def series_study_time(spark, root):
+    """Chart series of mean hours by grade, with one-decimal labels."""
     return A.series_study_time(silver_rows(spark, root))
 
 
 def series_project_work(spark, root):
+    """Chart series of mean grade by project-work answer."""
     return A.series_project_work(silver_rows(spark, root))
 
 
 def series_sports(spark, root):
+    """Chart series of the high-performance rate by sports answer."""
     return A.series_sports(silver_rows(spark, root))
 
 
@@ -98,74 +113,92 @@ def series_sports(spark, root):
 
 
 def complete_rows(spark, root):
+    """Silver rows complete in age, scholarship, hours and grade."""
     return A.complete_rows(silver_rows(spark, root))
 
 
 def scholarship_tier_counts(spark, root):
+    """Rows and distinct students per parsed scholarship value."""
     return A.scholarship_tier_counts(silver_rows(spark, root))
 
 
 def grade_by_scholarship(spark, root):
+    """Rows and mean grade per parsed scholarship value."""
     return A.grade_by_scholarship(silver_rows(spark, root))
 
 
 def study_hours_distribution(spark, root):
+    """Count, mean, exact median and range of study hours."""
     return A.study_hours_distribution(silver_rows(spark, root))
 
 
 def study_hours_histogram(spark, root):
+    """Twelve 2.5-hour bins of study hours, outliers clamped into the end bins."""
     return A.study_hours_histogram(silver_rows(spark, root))
 
 
 def hours_percentiles_by_grade(spark, root):
+    """Exact quartiles of study hours per grade."""
     return A.hours_percentiles_by_grade(silver_rows(spark, root))
 
 
 def hours_by_scholarship_per_school(spark, root):
+    """Mean hours per school, term and scholarship tier."""
     return A.hours_by_scholarship_per_school(silver_rows(spark, root))
 
 
 def grade_by_age_band_per_term(spark, root):
+    """Mean grade per term and age band."""
     return A.grade_by_age_band_per_term(silver_rows(spark, root))
 
 
 def sports_high_performance_per_school(spark, root):
+    """Sports against high performance for every school."""
     return A.sports_high_performance_per_school(silver_rows(spark, root))
 
 
 def grade_distribution_per_school(spark, root):
+    """Share of each grade as sent, per school and term."""
     return A.grade_distribution_per_school(silver_rows(spark, root))
 
 
 def school_term_scorecard(spark, root):
+    """One scorecard row per school and term."""
     return A.school_term_scorecard(silver_rows(spark, root))
 
 
 def correlation_per_school(spark, root):
+    """Hours-grade correlation per school among students who study."""
     return A.correlation_per_school(silver_rows(spark, root))
 
 
 def grade_by_factor(spark, root):
+    """Grades across the answers of every factor kept in silver, in one long table."""
     return A.grade_by_factor(silver_rows(spark, root))
 
 
 def attendance_grade_crosstab(spark, root):
+    """Attendance answers against grades 0 to 8 and NULL."""
     return A.attendance_grade_crosstab(silver_rows(spark, root))
 
 
 def top_schools_by_high_performance(spark, root):
+    """The ten schools with the highest high-performer share among schools with 100 or more rows."""
     return A.top_schools_by_high_performance(silver_rows(spark, root))
 
 
 def term_over_term_grade_change(spark, root):
+    """Each school's mean grade per term against the calendar term before."""
     return A.term_over_term_grade_change(silver_rows(spark, root))
 
 
 def student_grade_change(spark, root):
+    """Each student's term grade against their previous graded term."""
     return A.student_grade_change(silver_rows(spark, root))
 
 
 def scholarship_hours_test(spark, root):
+    """Welch's t-test of study hours, scholarship holders against students without one."""
     return A.scholarship_hours_test(silver_rows(spark, root))
 
 
@@ -175,10 +208,12 @@ def school_term_scorecard_current(spark, root):
 
 
 def approx_grade_median_per_school(spark, root):
+    """Approximate median grade per school."""
     return A.approx_grade_median_per_school(silver_rows(spark, root))
 
 
 def approx_hours_quantiles(spark, root):
+    """Approximate deciles and quartiles of study hours."""
     return A.approx_hours_quantiles(silver_rows(spark, root))
 
 
@@ -186,18 +221,22 @@ def approx_hours_quantiles(spark, root):
 
 
 def high_performer_classifier(spark, root):
+    """Chance that a held-out (odd-id) student is a high performer, from a model trained on even ids."""
     return models.high_performer_classifier(silver_rows(spark, root))
 
 
 def grade_regression(spark, root):
+    """Predicted grade of held-out (odd-id) students, from a model trained on even ids."""
     return models.grade_regression(silver_rows(spark, root))
 
 
 def student_profile_clusters(spark, root):
+    """Four student profiles (k-means on standardised hours, grade, scholarship, age): sizes and centres."""
     return models.student_profile_clusters(silver_rows(spark, root))
 
 
 def hours_imputation(spark, root):
+    """Silver rows with missing study hours filled from the other answers, flagged."""
     return models.hours_imputation(silver_rows(spark, root))
 
 
@@ -205,74 +244,92 @@ def hours_imputation(spark, root):
 
 
 def encode_survey_answers(spark, root):
+    """Integer codes of the categorical answers of every row silver keeps, for modelling."""
     return D.encode_survey_answers(responses(spark, root))
 
 
 def bronze_null_profile(spark, root):
+    """NULLs per column of the typed rows before cleaning."""
     return D.bronze_null_profile(responses(spark, root))
 
 
 def delivery_null_profile(spark, root):
+    """NULL counts per survey column for every delivery."""
     return D.delivery_null_profile(responses(spark, root))
 
 
 def silver_filter_audit(spark, root):
+    """Rows before and after the silver id exclusion."""
     return D.silver_filter_audit(responses(spark, root))
 
 
 def category_value_counts(spark, root):
+    """Every stored value of each text column, with rows and share."""
     return D.category_value_counts(responses(spark, root))
 
 
 def unmapped_value_counts(spark, root):
+    """Stored values that cleaning cannot map, per coded column, so senders know what to fix."""
     return D.unmapped_value_counts(responses(spark, root))
 
 
 def unparsed_values_quarantine(spark, root):
+    """Kept rows whose grade or scholarship cannot be converted, one row per failing column."""
     return D.unparsed_values_quarantine(responses(spark, root))
 
 
 def duplicate_responses(spark, root):
+    """Rows stored more than once with every column equal, with their copy counts."""
     return D.duplicate_responses(responses(spark, root))
 
 
 def duplicate_student_ids(spark, root):
+    """Student ids on two or more lines of one delivered file."""
     return D.duplicate_student_ids(responses(spark, root))
 
 
 def school_term_counts(spark, root):
+    """Stored rows, lines, deliveries and students per school and term."""
     return D.school_term_counts(responses(spark, root))
 
 
 def approx_distinct_students_per_school(spark, root):
+    """Estimated distinct students per school (HyperLogLog), cheap to refresh."""
     return D.approx_distinct_students_per_school(responses(spark, root))
 
 
 def preview_first_rows(spark, root):
+    """The first twenty stored rows in load order, numbered."""
     return D.preview_first_rows(responses(spark, root))
 
 
 def dedupe_responses(spark, root):
+    """One row per line of each delivered file: the earliest-loaded copy."""
     return D.dedupe_responses(responses(spark, root))
 
 
 def latest_delivery_rows(spark, root):
+    """Current typed rows: newest version per school and term, one copy per line."""
     return D.latest_delivery_rows(responses(spark, root), deliveries(spark, root))
 
 
 def silver_current(spark, root):
+    """Silver rows built from the current typed rows only."""
     return D.silver_current(responses(spark, root), deliveries(spark, root))
 
 
 def late_deliveries(spark, root):
+    """Files delivered 120 days or more after their term closed."""
     return D.late_deliveries(deliveries(spark, root))
 
 
 def redelivery_diff(spark, root):
+    """Rows each re-delivery removed from or added to the version it replaces."""
     return D.redelivery_diff(responses(spark, root), deliveries(spark, root))
 
 
 def delivery_row_count_check(spark, root):
+    """Each delivered file's stated row count against the rows found for it."""
     return D.delivery_row_count_check(responses(spark, root), deliveries(spark, root), lines(spark, root))
 
 
@@ -280,14 +337,17 @@ def delivery_row_count_check(spark, root):
 
 
 def csv_scan_raw(spark, root):
+    """The CSV exports as text cells, before any typing."""
     return L.csv_scan_raw(lines(spark, root))
 
 
 def csv_header_check(spark, root):
+    """Each CSV file's header line against the expected survey header."""
     return L.csv_header_check(lines(spark, root))
 
 
 def csv_malformed_lines(spark, root):
+    """CSV lines that do not fit the 16-cell layout or hold unreadable numbers, with the reason."""
     return L.csv_malformed_lines(lines(spark, root))
 
 
@@ -352,6 +412,7 @@ def layer_manifest(spark, root):
 
 
 def silver_quality_report(spark, root):
+    """The silver layer's structural and value checks as rows."""
     silver = silver_rows(spark, root)
     structure = quality.check_columns(silver, S.SILVER_COLUMNS, "silver", exact=True)
     values = quality.check_report(

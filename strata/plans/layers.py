@@ -64,10 +64,12 @@ def csv_scan_raw(lines: DataFrame) -> DataFrame:
 
 
 def csv_header_check(lines: DataFrame) -> DataFrame:
+    """Per file: the header line and whether it is the expected survey header."""
     return csv_lines.header_check(lines, S.EXPECTED_HEADER)
 
 
 def csv_malformed_lines(lines: DataFrame) -> DataFrame:
+    """CSV lines that do not fit the survey layout, with the first reason that applies."""
     return csv_lines.malformed_lines(lines, S.SURVEY_FIELDS, ["Id", "Student_Age", "Weekly_Study_Hours"])
 
 
@@ -278,6 +280,7 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A school-and-term partitioned table read back with the bronze columns in order."""
     return spark.read.parquet(path).select(*BRONZE_COLUMNS)
 
 
@@ -306,4 +309,5 @@ def merge_into_history(history_path: str, source: DataFrame) -> None:
 
 
 def manifest_of(spark: SparkSession, path: str) -> DataFrame:
+    """Files of the layer at ``path`` with their bytes and rows."""
     return layer_manifest(spark, path)

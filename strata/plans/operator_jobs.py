@@ -63,15 +63,18 @@ def sql_over_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_ordinal(spark: SparkSession, root: str) -> DataFrame:
+    """Grade points added beside the stored grade of every typed row."""
     rows = jobs.responses(spark, root).select("delivery_id", "_c0", "loaded_at", "Grade")
     return cleaning.encode_ordinal(rows, "Grade", S.GRADE_POINTS, "Grade_Numeric")
 
 
 def encode_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with the sports answer coded 1/0 (else NULL)."""
     return cleaning.encode_ordinal(jobs.silver_rows(spark, root), "Sports_activity", S.YES_NO, "Sports_activity_numeric")
 
 
 def parse_percent(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored scholarship text beside its parsed fraction."""
     rows = jobs.responses(spark, root).select(
         "delivery_id", "_c0", "loaded_at", "Scholarship", F.col("Scholarship").alias("Scholarship_fraction")
     )
@@ -79,38 +82,47 @@ def parse_percent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bucketize(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with their age band."""
     return cleaning.bucketize(jobs.silver_rows(spark, root), "Student_Age", S.AGE_BANDS, S.AGE_DEFAULT, "Student_Age_Group")
 
 
 def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows without the six columns silver drops."""
     return cleaning.drop_columns(jobs.responses(spark, root), S.DROPPED_COLUMNS)
 
 
 def select_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Project-work answer and grade points of the silver rows."""
     return cleaning.select_columns(jobs.silver_rows(spark, root), ["Project_work", "Grade_Numeric"])
 
 
 def exclude_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows without the listed or missing student ids."""
     return cleaning.exclude_keys(jobs.responses(spark, root), "Id", S.EXCLUDED_IDS)
 
 
 def filter_in(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows in the four standard scholarship tiers."""
     return cleaning.filter_in(jobs.silver_rows(spark, root), "Scholarship", S.STANDARD_TIERS)
 
 
 def filter_valid_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with hours above 0 and a grade."""
     return cleaning.filter_valid_pairs(jobs.silver_rows(spark, root), "Weekly_Study_Hours", "Grade_Numeric")
 
 
 def filter_not_equal(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with a non-zero scholarship."""
     return cleaning.filter_not_equal(jobs.silver_rows(spark, root), "Scholarship", 0.0)
 
 
 def filter_equal(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows with no scholarship."""
     return cleaning.filter_equal(jobs.silver_rows(spark, root), "Scholarship", 0.0)
 
 
 def filter_null(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows without a numeric grade."""
     return cleaning.filter_null(jobs.silver_rows(spark, root), "Grade_Numeric")
 
 
@@ -121,14 +133,17 @@ def encode_flags_bulk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_binary_category(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows with gender coded in place (Male 1, Female 0, else NULL)."""
     return cleaning.encode_in_place(jobs.responses(spark, root), {"Gender": S.GENDER_CODES})
 
 
 def encode_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows with attendance coded in place (Never 0, Sometimes 1, Always 2)."""
     return cleaning.encode_in_place(jobs.responses(spark, root), {"Attendance": S.ATTENDANCE_CODES})
 
 
 def drop_null_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows complete in age, scholarship, hours and grade."""
     return cleaning.drop_null_rows(jobs.silver_rows(spark, root), ["Student_Age", "Scholarship", "Weekly_Study_Hours", "Grade_Numeric"])
 
 
@@ -136,6 +151,7 @@ def drop_null_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of silver rows."""
     return measures.row_count(jobs.silver_rows(spark, root))
 
 
@@ -150,6 +166,7 @@ def group_mean_rounded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_count(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows per school."""
     return measures.group_count(jobs.silver_rows(spark, root), "school_id")
 
 
@@ -182,6 +199,7 @@ def pearson_corr_expr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distribution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, median and range of study hours."""
     return A.study_hours_distribution(jobs.silver_rows(spark, root))
 
 
@@ -202,19 +220,23 @@ def transform_chain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The silver column-name check as a report row."""
     return quality.check_columns(jobs.silver_rows(spark, root), S.SILVER_COLUMNS, "silver", exact=True)
 
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """The silver row-count check as a report row."""
     return quality.check_report(jobs.silver_rows(spark, root), [quality.row_count_check("silver", 1)])
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL checks on the silver id and grade points as report rows."""
     silver = jobs.silver_rows(spark, root)
     return quality.check_report(silver, [quality.not_null_check("Id"), quality.not_null_check("Grade_Numeric")])
 
 
 def check_forbidden_value(spark: SparkSession, root: str) -> DataFrame:
+    """The excluded-id check on the silver rows as a report row."""
     return quality.check_report(jobs.silver_rows(spark, root), [quality.forbidden_value_check("Id", S.EXCLUDED_IDS)])
 
 
