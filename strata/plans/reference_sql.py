@@ -652,3 +652,30 @@ FROM g"""
 SCHOOL_TERM_SCORECARD_CURRENT_SQL = SCHOOL_TERM_SCORECARD_SQL.replace(
     SILVER_ROWS_SQL, SILVER_ROWS_SQL.replace("FROM survey_responses", f"FROM ({LATEST_DELIVERY_ROWS_SQL})")
 )
+
+
+# ------------------------------------------------------------- timestamps as UTC wall time
+
+_UTC_SOURCES = {
+    "survey_responses": "(SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM survey_responses)",
+    "survey_deliveries": "(SELECT * REPLACE (timezone('UTC', delivered_at) AS delivered_at) FROM survey_deliveries)",
+}
+
+
+def with_utc_timestamps(sql: str) -> str:
+    """``sql`` reading the stored instants as plain UTC timestamps.
+
+    Spark returns timestamps as UTC wall-clock values without a zone; reading
+    the tables through these projections makes DuckDB return the same.
+    """
+    import re
+
+    def swap(m: re.Match) -> str:
+        return f"{m.group(1)} {_UTC_SOURCES[m.group(2)]}"
+
+    return re.sub(r"\b(FROM|JOIN)\s+(survey_responses|survey_deliveries)\b", swap, sql)
+
+
+for _name, _value in list(globals().items()):
+    if _name.endswith("_SQL") and isinstance(_value, str):
+        globals()[_name] = with_utc_timestamps(_value)
