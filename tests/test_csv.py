@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import jobs
-from tests import csv_reference as ref
+from tests import csv_plain as ref
 from tests.conftest import assert_same_rows, folder
 
 
