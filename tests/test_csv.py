@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from strata.plans import jobs
 from tests import csv_plain as ref
@@ -76,3 +78,39 @@ def test_cells_of_awkward_lines(spark):
         assert row["n"] == len(want), s[:40]
         padded = (want + ["", "", "", ""])[:4]
         assert [row["r"][k] for k in "abcd"] == [v if v != "" else None for v in padded], s[:40]
+
+
+# Made-up cell texts for the test: plain words, spaces, Unicode, commas and quotes.
+_PLAIN = st.text(alphabet=st.sampled_from(list("abcXYZ019 .-%?é√ß")), max_size=8)
+_QUOTED = st.text(alphabet=st.sampled_from(list('ab ,"1é')), max_size=10)
+
+
+def _render(kind: str, text: str) -> str:
+    if kind == "plain":
+        return text
+    return '"' + text.replace('"', '\\"') + '"'
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    cells=st.lists(
+        st.one_of(st.tuples(st.just("plain"), _PLAIN), st.tuples(st.just("quoted"), _QUOTED)), min_size=1, max_size=20
+    )
+)
+def test_generated_lines_split_into_their_cells(spark, cells):
+    from pyspark.sql import functions as F
+
+    from strata.sources.csv_lines import cell_count, split_cells
+
+    line = ",".join(_render(k, t) for k, t in cells)
+    names = [f"c{i}" for i in range(16)]
+    row = (
+        spark.createDataFrame([(line,)], "line string")
+        .select(cell_count(F.col("line")).alias("n"), split_cells(F.col("line"), names).alias("r"))
+        .first()
+    )
+    assert row["n"] == len(cells)
+    want = [t for _, t in cells][:16]
+    want += [""] * (16 - len(want))
+    assert [row["r"][n] for n in names] == [v if v != "" else None for v in want]
+    assert ref.cells(line) == [t for _, t in cells]
