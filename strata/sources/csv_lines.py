@@ -10,7 +10,7 @@ bind by position. Parsing is Spark's own CSV parser applied per line
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +48,25 @@ def cell_count(line: Column) -> Column:
     return F.when(~line.contains('"'), _commas_plus_one(line)).otherwise(_commas_plus_one(stripped))
 
 
-def split_cells(line: Column, names: Sequence[str]) -> Column:
+def split_cells(line: Column, names: Sequence[str], options: Mapping[str, str] | None = None) -> Column:
     """A struct of string cells bound by position to ``names``.
 
     Missing cells are NULL and extra cells are ignored; escaped quotes are
-    unescaped. Empty cells, quoted or not, are NULL.
+    unescaped. Empty cells, quoted or not, are NULL. ``options`` are Spark
+    CSV options (delimiter, quote, escape, ...) over the defaults above.
     """
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
+    parsed = F.from_csv(line, schema, {**CSV_OPTIONS, **(options or {})})
     return F.struct(*[F.nullif(parsed[n], F.lit("")).alias(n) for n in names])
 
 
-def parsed_once(lines: DataFrame, names: Sequence[str], keep: Sequence[str], with_count: bool = False) -> DataFrame:
+def parsed_once(
+    lines: DataFrame,
+    names: Sequence[str],
+    keep: Sequence[str],
+    with_count: bool = False,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """``keep`` columns plus ``_r``, the line's cells, parsed exactly once per line.
 
     The parse sits in a generator (one-element ``inline``), a boundary that
@@ -67,15 +74,21 @@ def parsed_once(lines: DataFrame, names: Sequence[str], keep: Sequence[str], wit
     a later filter on a cell would be rewritten into one fresh ``from_csv``
     call per cell it mentions.
     """
-    fields = [split_cells(F.col("line"), names).alias("_r")]
+    fields = [split_cells(F.col("line"), names, options).alias("_r")]
     if with_count:
         fields.append(cell_count(F.col("line")).alias("_cells"))
     return data_lines(lines).select(*[F.col(k) for k in keep], F.inline(F.array(F.struct(*fields))))
 
 
-def raw_rows(lines: DataFrame, names: Sequence[str], file_col: str = "file_name", out_file: str = "source_file") -> DataFrame:
+def raw_rows(
+    lines: DataFrame,
+    names: Sequence[str],
+    file_col: str = "file_name",
+    out_file: str = "source_file",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Every data line as one row of string cells, plus the file it came from."""
-    rows = parsed_once(lines, names, [file_col])
+    rows = parsed_once(lines, names, [file_col], options=options)
     return rows.select(*[F.col(f"_r.`{n}`").alias(n) for n in names], F.col(file_col).alias(out_file))
 
 
@@ -97,10 +110,11 @@ def typed_rows(
     fields: Sequence[tuple[str, str]],
     file_col: str = "file_name",
     keep: Sequence[str] = ("line_no",),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Data lines parsed under a fixed positional schema ``[(name, type), ...]``."""
     names = [n for n, _ in fields]
-    rows = parsed_once(lines, names, [file_col, *keep])
+    rows = parsed_once(lines, names, [file_col, *keep], options=options)
     return rows.select(
         F.col(file_col),
         *[F.col(k) for k in keep],

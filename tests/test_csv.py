@@ -114,3 +114,13 @@ def test_generated_lines_split_into_their_cells(spark, cells):
     want += [""] * (16 - len(want))
     assert [row["r"][n] for n in names] == [v if v != "" else None for v in want]
     assert ref.cells(line) == [t for _, t in cells]
+
+
+def test_other_delimiters_through_options(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources.csv_lines import split_cells
+
+    df = spark.createDataFrame([('a;"b;c";d',)], "line string")
+    row = df.select(split_cells(F.col("line"), ["x", "y", "z"], {"sep": ";"}).alias("r")).first()["r"]
+    assert (row["x"], row["y"], row["z"]) == ("a", "b;c", "d")

@@ -213,3 +213,34 @@ def test_one_pass_summary_equals_each_analysis(spark):
         assert results[name].columns == one.columns, name
         ordered = name in ("hours_by_scholarship", "hours_by_grade", "grade_by_project_work", "grade_by_age_band")
         assert_same_rows(results[name].collect(), one.collect(), ordered=ordered)
+
+
+def test_correlation_of_the_small_study_table(spark):
+    rows = [(5, 7), (10, 6), (0, 5), (15, 7), (8, 6), (12, None)]
+    df = spark.createDataFrame(rows, "Weekly_Study_Hours bigint, Grade_Numeric bigint")
+    (pairs, corr), = A.hours_grade_correlation(df).collect()
+    assert pairs == 4 and math.isclose(corr, 0.137361, abs_tol=1e-6)
+    assert [tuple(r) for r in A.hours_by_grade(df).collect()] == [(6, 9.0), (7, 10.0)]
+
+
+def test_flag_encoding_is_exact(spark):
+    df = spark.createDataFrame([("Yes",), ("No",), ("yes",), (None,), (" Yes",)], "Sports_activity string")
+    got = [r[0] for r in cleaning.encode_ordinal(df, "Sports_activity", S.YES_NO, "n").select("n").collect()]
+    assert got == [1, 0, None, None, None]
+
+
+def test_group_counts_add_up_to_the_rows(spark):
+    import os
+
+    from strata.plans import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    silver = jobs.silver_rows(spark, root)
+    n = silver.count()
+    assert A.sports_high_performance(silver).agg(F.sum("student_count")).first()[0] == n
+    assert A.grade_by_factor(silver).groupBy("factor").agg(F.sum("student_count").alias("s")).where(f"s != {n}").count() == 0
+    assert A.attendance_grade_crosstab(silver).agg(F.sum("rows")).first()[0] == n
+    assert A.grade_by_age_band_per_term(silver).agg(F.sum("rows")).first()[0] == n
+    hours = silver.where(F.col("Weekly_Study_Hours").isNotNull()).count()
+    assert A.study_hours_histogram(silver).agg(F.sum("rows")).first()[0] == hours
+    assert A.scholarship_tier_counts(silver).agg(F.sum("rows")).first()[0] == n
