@@ -32,15 +32,18 @@ def work_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's layers")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="strata-")
-        spark.sparkContext.setCheckpointDir(base)
+        try:
+            context = spark.sparkContext
+        except Exception as err:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's layers") from err
+        base = context.getCheckpointDir()
+        if not base:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's layers")
+            import tempfile
+
+            base = tempfile.mkdtemp(prefix="strata-")
+            context.setCheckpointDir(base)
     path = f"{base.rstrip('/')}/strata-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
