@@ -86,9 +86,17 @@ def bronze_from_csv(lines: DataFrame, deliveries: DataFrame, keep_line_no: bool
     return out.select(*cols)
 
 
-def rows_per_file(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Data rows found in each CSV file against the rows its sender declared."""
-    found = csv_lines.data_line_counts(lines)
+def rows_per_file(lines: DataFrame, deliveries: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+    """Data rows found in each CSV file against the rows its sender declared.
+
+    With ``bronze`` (the stored rows of these lines, one per data line) the
+    counts come from its ``source_file`` column, so the wide line text is not
+    read a second time; otherwise the data lines are counted directly.
+    """
+    if bronze is None:
+        found = csv_lines.data_line_counts(lines)
+    else:
+        found = bronze.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
     files = lines.select("file_name").distinct()
     per_file = files.join(found, "file_name", "left").select(
         "file_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("data_rows")
@@ -108,7 +116,12 @@ def ingest_csv(lines: DataFrame, deliveries: DataFrame, out: str, reports: str)
     _block_on(quality.check_columns(bronze, S.SURVEY_COLUMNS, "bronze", exact=False))
     parquet_overwrite(bronze, out)
     run = LayerRun(out)
-    for name, df in (("rows_per_file", rows_per_file(lines, deliveries)), ("malformed_lines", csv_malformed_lines(lines))):
+    stored = bronze.sparkSession.read.parquet(out)
+    outputs = (
+        ("rows_per_file", rows_per_file(lines, deliveries, stored)),
+        ("malformed_lines", csv_malformed_lines(lines)),
+    )
+    for name, df in outputs:
         path = f"{reports}/{name}"
         parquet_overwrite(df, path)
         run.reports[name] = path

@@ -172,3 +172,13 @@ def test_empty_silver_is_refused_and_previous_layer_kept(spark):
     with pytest.raises(L.CheckFailed):
         L.build_silver(only_excluded, f"{root}/silver")
     assert spark.read.parquet(f"{root}/silver").count() == before
+
+
+def test_ingest_reports_rows_per_file_from_the_stored_layer(spark):
+    root = fresh()
+    lines, deliveries = jobs.lines(spark, ROOT), jobs.deliveries(spark, ROOT)
+    run = L.ingest_csv(lines, deliveries, f"{root}/bronze", f"{root}/reports")
+    from_layer = spark.read.parquet(run.reports["rows_per_file"]).collect()
+    direct = L.rows_per_file(lines, deliveries).collect()
+    assert_same_rows(from_layer, direct)
+    assert spark.read.parquet(run.reports["malformed_lines"]).count() == jobs.csv_malformed_lines(spark, ROOT).count()
