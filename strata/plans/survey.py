@@ -84,6 +84,7 @@ AGE_DEFAULT = "Above 22"
 # Factors kept in silver whose answers are compared.
 SILVER_FACTORS = ["Additional_Work", "Sports_activity", "Attendance", "Listening_in_Class", "Project_work"]
 
+# Silver columns, in order: Grade_Numeric follows Grade.
 SILVER_COLUMNS = [
     "Id",
     "Student_Age",
