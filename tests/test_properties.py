@@ -74,6 +74,14 @@ CASES = [
     (jobs.student_grade_change, R.STUDENT_GRADE_CHANGE_SQL),
     (jobs.hours_percentiles_by_grade, R.HOURS_PERCENTILES_BY_GRADE_SQL),
     (jobs.study_hours_histogram, R.STUDY_HOURS_HISTOGRAM_SQL),
+    (jobs.complete_rows, R.COMPLETE_ROWS_SQL),
+    (jobs.encode_survey_answers, R.ENCODE_SURVEY_ANSWERS_SQL),
+    (jobs.unparsed_values_quarantine, R.UNPARSED_VALUES_QUARANTINE_SQL),
+    (jobs.scholarship_tier_counts, R.SCHOLARSHIP_TIER_COUNTS_SQL),
+    (jobs.bronze_null_profile, R.BRONZE_NULL_PROFILE_SQL),
+    (jobs.grade_distribution_per_school, R.GRADE_DISTRIBUTION_PER_SCHOOL_SQL),
+    (jobs.term_over_term_grade_change, R.TERM_OVER_TERM_GRADE_CHANGE_SQL),
+    (jobs.scholarship_hours_test, R.SCHOLARSHIP_HOURS_TEST_SQL),
 ]
 
 
