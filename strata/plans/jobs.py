@@ -366,14 +366,15 @@ def merge_csv_into_history(spark, root):
     initial.write.mode("errorifexists").partitionBy("school_id", "term").parquet(history)
     source = L.bronze_from_csv(lines(spark, root), deliveries(spark, root), keep_line_no=True)
     L.merge_into_history(history, source)
-    return L.read_partitioned(spark, history)
+    return L.read_partitioned(spark, history, initial.schema)
 
 
 def bronze_partition_replace(spark, root):
     """Typed rows stored by school and term, each partition holding its last applied delivery."""
     out = f"{work_dir(spark)}/bronze_by_school_term"
-    L.apply_deliveries(responses(spark, root), deliveries(spark, root), out)
-    return L.read_partitioned(spark, out)
+    rows = responses(spark, root)
+    L.apply_deliveries(rows, deliveries(spark, root), out)
+    return L.read_partitioned(spark, out, rows.select(*L.BRONZE_COLUMNS).schema)
 
 
 # --------------------------------------------------------- layers

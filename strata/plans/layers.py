@@ -292,9 +292,14 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
     replace_partitions(rows, path, ["school_id", "term"])
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A school-and-term partitioned table read back with the bronze columns in order."""
-    return spark.read.parquet(path).select(*BRONZE_COLUMNS)
+def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A school-and-term partitioned table read back with the bronze columns in order.
+
+    With ``schema`` (the written rows' schema) a table that received no rows,
+    and so holds no data files, reads as an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).select(*BRONZE_COLUMNS)
 
 
 def merge_into_history(history_path: str, source: DataFrame) -> None:
@@ -311,7 +316,7 @@ def merge_into_history(history_path: str, source: DataFrame) -> None:
     spark = source.sparkSession
     src = last_per_key(source, ["source_file", "delivery_id", "_c0"], "line_no").select(*BRONZE_COLUMNS)
     touched = src.select("school_id", "term").distinct()
-    target = spark.read.parquet(history_path).select(*BRONZE_COLUMNS)
+    target = spark.read.schema(src.schema).parquet(history_path).select(*BRONZE_COLUMNS)
     affected = target.join(bounded_broadcast(touched), ["school_id", "term"], "left_semi")
     merged = upsert(affected, src, ["delivery_id", "_c0"])
     # The merged partitions are staged first: the write replaces folders that
