@@ -35,7 +35,7 @@ LEVELS = 3
 #: Members compared exhaustively in one task call.
 NODE_SIZE = 512
 #: Times that too large nodes are split further before they are compared in pairs of blocks.
-SPLITS = 4
+SPLITS = 2
 
 
 def minwise_tokens(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
