@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.codes import code_map
-from strata.functions.numbers import DECIMAL_TEXT, percent_is_readable
+from strata.functions.numbers import percent_is_readable
 from strata.functions.terms import term_close_date
 from strata.operators import history, quality, reporting
 from strata.operators.joins import bounded_broadcast
@@ -106,10 +106,8 @@ CODED_COLUMNS = ["Grade", "Gender", "Attendance", *S.YES_NO_COLUMNS, "Scholarshi
 
 def unmapped_value_counts(responses: DataFrame) -> DataFrame:
     """Stored values of coded columns that cleaning cannot map, with row counts."""
-    parts = ", ".join(f"'{c}', `{c}`, {_flag_sql(c)}" for c in CODED_COLUMNS)
-    long = responses.select(
-        F.expr(f"stack({len(CODED_COLUMNS)}, {parts}) AS (column_name, raw_value, ok)")
-    )
+    parts = [x for c in CODED_COLUMNS for x in (F.lit(c), F.col(c), _accepted(c))]
+    long = responses.select(F.stack(F.lit(len(CODED_COLUMNS)), *parts).alias("column_name", "raw_value", "ok"))
     return (
         long.where(F.col("raw_value").isNotNull() & ~F.col("ok"))
         .groupBy("column_name", "raw_value")
@@ -117,23 +115,6 @@ def unmapped_value_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def _flag_sql(col: str) -> str:
-    """SQL text of the acceptance test, for use inside ``stack``."""
-    if col == "Grade":
-        vals = S.GRADE_POINTS
-    elif col == "Gender":
-        vals = S.GENDER_CODES
-    elif col == "Attendance":
-        vals = S.ATTENDANCE_CODES
-    elif col == "Scholarship":
-        pattern = DECIMAL_TEXT.replace("\\", "\\\\")
-        return f"(`{col}` = '{S.NO_SCHOLARSHIP}' OR replace(`{col}`, '%', '') RLIKE '{pattern}')"
-    else:
-        vals = S.YES_NO
-    listed = ", ".join(f"'{v}'" for v in vals)
-    return f"(`{col}` IN ({listed}))"
-
-
 def unparsed_values_quarantine(responses: DataFrame) -> DataFrame:
     """Kept rows whose Grade or Scholarship cleaning cannot convert, one row per failing column."""
     grade_bad = F.col("Grade").isNotNull() & ~_accepted("Grade")
@@ -155,9 +136,12 @@ def unparsed_values_quarantine(responses: DataFrame) -> DataFrame:
 
 
 def duplicate_responses(responses: DataFrame) -> DataFrame:
-    """Rows stored more than once with every column equal (NULL equal to NULL)."""
-    dups = quality.find_duplicates(responses, None, out="copies")
-    return dups.select("delivery_id", "_c0", "loaded_at", "copies")
+    """Rows stored more than once, with their copies.
+
+    Rows of one delivery, line and load time are copies of each other in every
+    column, so only these three are read (NULL equal to NULL).
+    """
+    return quality.find_duplicates(responses, ["delivery_id", "_c0", "loaded_at"], out="copies")
 
 
 def duplicate_student_ids(responses: DataFrame) -> DataFrame:

@@ -363,7 +363,7 @@ def merge_csv_into_history(spark, root):
     out = work_dir(spark)
     history = f"{out}/history"
     initial = D.dedupe_responses(responses(spark, root)).select(*L.BRONZE_COLUMNS)
-    initial.write.mode("errorifexists").partitionBy("school_id", "term").parquet(history)
+    initial.hint("rebalance", "school_id", "term").write.mode("errorifexists").partitionBy("school_id", "term").parquet(history)
     source = L.bronze_from_csv(lines(spark, root), deliveries(spark, root), keep_line_no=True)
     L.merge_into_history(history, source)
     return L.read_partitioned(spark, history, initial.schema)

@@ -23,7 +23,7 @@ from strata.plans import analyses as A
 from strata.plans import deliveries as D
 from strata.plans import survey as S
 from strata.sources import csv_lines
-from strata.sources.layers import layer_manifest, parquet_overwrite, replace_partitions
+from strata.sources.layers import layer_manifest, parquet_overwrite, remove_own, replace_partitions
 
 BRONZE_COLUMNS = [*S.SURVEY_COLUMNS, *S.DELIVERY_COLUMNS]
 
@@ -79,13 +79,27 @@ def bronze_from_csv(lines: DataFrame, deliveries: DataFrame, keep_line_no: bool
     The deliveries (one row per file) are broadcast when a count proves them
     small; otherwise both sides shuffle on the file name.
     """
-    typed = csv_lines.typed_rows(lines, S.SURVEY_FIELDS, keep=("line_no",))
-    details = bounded_broadcast(deliveries.select("file_name", "delivery_id", "school_id", "term"))
-    out = typed.join(details, "file_name", "left").withColumnRenamed("file_name", "source_file")
+    out = _with_delivery(csv_lines.typed_rows(lines, S.SURVEY_FIELDS, keep=("line_no",)), deliveries)
     cols = [*BRONZE_COLUMNS, "line_no"] if keep_line_no else BRONZE_COLUMNS
     return out.select(*cols)
 
 
+def _with_delivery(typed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    details = bounded_broadcast(deliveries.select("file_name", "delivery_id", "school_id", "term"))
+    return typed.join(details, "file_name", "left").withColumnRenamed("file_name", "source_file")
+
+
+def bronze_from_files(spark: SparkSession, path: str, deliveries: DataFrame | None = None) -> DataFrame:
+    """Typed survey rows from the CSV file or folder at ``path``.
+
+    Delivery details are found by the file's path below ``path``; without
+    ``deliveries`` they are NULL.
+    """
+    if deliveries is None:
+        deliveries = spark.createDataFrame([], "file_name string, delivery_id bigint, school_id bigint, term string")
+    return _with_delivery(csv_lines.typed_files(spark, path, S.SURVEY_FIELDS), deliveries).select(*BRONZE_COLUMNS)
+
+
 def rows_per_file(lines: DataFrame, deliveries: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
     """Data rows found in each CSV file against the rows its sender declared.
 
@@ -256,9 +270,18 @@ def refresh_layers(responses: DataFrame, lines: DataFrame, deliveries: DataFrame
     A failed check stops the run and leaves that layer and the ones after it
     as they were. Running again on the same input gives the same layers.
     """
-    spark = responses.sparkSession
+    return build_layers(bronze_union(responses, lines, deliveries), root)
+
+
+def refresh_from_files(spark: SparkSession, path: str, root: str, deliveries: DataFrame | None = None) -> dict[str, LayerRun]:
+    """Bronze, silver and gold under ``root`` from the CSV file or folder at ``path``."""
+    return build_layers(bronze_from_files(spark, path, deliveries), root)
+
+
+def build_layers(bronze: DataFrame, root: str) -> dict[str, LayerRun]:
+    """Store ``bronze`` under ``root``, then build silver and gold from it."""
+    spark = bronze.sparkSession
     runs: dict[str, LayerRun] = {}
-    bronze = bronze_union(responses, lines, deliveries)
     _block_on(quality.check_columns(bronze, S.SURVEY_COLUMNS, "bronze", exact=False))
     parquet_overwrite(bronze, f"{root}/bronze")
     runs["bronze"] = LayerRun(f"{root}/bronze")
@@ -308,22 +331,40 @@ def merge_into_history(history_path: str, source: DataFrame) -> None:
     Key (delivery_id, _c0); where a file holds a key on several lines the
     largest line_no wins. Lines of different files never collapse into one,
     even when a file has no delivery row (a NULL key, which never matches and
-    is always inserted). Only the (school_id, term) partitions that source
-    rows touch are rewritten, each as its untouched rows plus the new ones;
-    merging the same source again rewrites those partitions with the same
-    rows.
+    is inserted with its partition). Only the (school_id, term) partitions for
+    which the source holds a row that the history lacks are rewritten, each as
+    its untouched rows plus the new ones; merging the same source again
+    writes nothing. The source is parsed once, into a staging folder that is
+    removed at the end.
     """
     spark = source.sparkSession
-    src = last_per_key(source, ["source_file", "delivery_id", "_c0"], "line_no").select(*BRONZE_COLUMNS)
-    touched = src.select("school_id", "term").distinct()
-    target = spark.read.schema(src.schema).parquet(history_path).select(*BRONZE_COLUMNS)
-    affected = target.join(bounded_broadcast(touched), ["school_id", "term"], "left_semi")
-    merged = upsert(affected, src, ["delivery_id", "_c0"])
-    # The merged partitions are staged first: the write replaces folders that
-    # the merge itself reads.
-    staged = f"{history_path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(staged)
-    replace_partitions(spark.read.parquet(staged).select(*BRONZE_COLUMNS), history_path, ["school_id", "term"])
+    staging = f"{history_path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
+    partition = ["school_id", "term"]
+    try:
+        parsed = last_per_key(source, ["source_file", "delivery_id", "_c0"], "line_no").select(*BRONZE_COLUMNS)
+        parsed.write.parquet(f"{staging}/source")
+        src = spark.read.schema(parsed.schema).parquet(f"{staging}/source")
+        target = spark.read.schema(src.schema).parquet(history_path).select(*BRONZE_COLUMNS)
+        near = _of_partitions(target, src.select(*partition).distinct())
+        src.subtract(near).select(*partition).distinct().write.parquet(f"{staging}/changed")
+        changed = spark.read.schema(src.select(*partition).schema).parquet(f"{staging}/changed")
+        if changed.isEmpty():
+            return
+        merged = upsert(_of_partitions(target, changed), _of_partitions(src, changed), ["delivery_id", "_c0"])
+        # The merged partitions are staged first: the write replaces folders that
+        # the merge itself reads.
+        merged.write.parquet(f"{staging}/merged")
+        staged = spark.read.schema(merged.schema).parquet(f"{staging}/merged")
+        replace_partitions(staged.select(*BRONZE_COLUMNS), history_path, partition)
+    finally:
+        remove_own(spark, staging)
+
+
+def _of_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Rows whose school and term are among ``partitions``, NULL equal to NULL."""
+    p = bounded_broadcast(partitions.select(F.col("school_id").alias("_school"), F.col("term").alias("_term")))
+    same = rows["school_id"].eqNullSafe(p["_school"]) & rows["term"].eqNullSafe(p["_term"])
+    return rows.join(p, same, "left_semi")
 
 
 def manifest_of(spark: SparkSession, path: str) -> DataFrame:

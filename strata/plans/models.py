@@ -131,15 +131,15 @@ IMPUTE_FEATURES = FeatureSpec(
 )
 
 
-def hours_imputation(silver: DataFrame) -> DataFrame:
+def hours_imputation(silver: DataFrame, valid_hours: tuple[float, float] = (0, 60)) -> DataFrame:
     """Silver rows with missing study hours filled from a model of the other answers.
 
     A linear model of hours on grade, attendance, the yes/no answers, age and
-    scholarship is fitted on the rows that report hours (0 to 60, leaving out
-    sentinels and impossible values); its prediction, kept at 0 or above,
+    scholarship is fitted on the rows that report hours within ``valid_hours``
+    (both ends included; sentinels and impossible values would bend the fit); its prediction, kept at 0 or above,
     fills the missing hours. ``hours_imputed`` marks the filled rows.
     """
-    known = silver.where(F.col(HOURS).between(0, 60))
+    known = silver.where(F.col(HOURS).between(*valid_hours))
     means = numeric_means(known, IMPUTE_FEATURES.numeric)
     train_f = with_features(known.withColumn("label", F.col(HOURS)), IMPUTE_FEATURES, means, ["label"])
     model = fit_on(train_f, LinearRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))

@@ -12,22 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import DECIMAL_TEXT, PLAIN_INTEGER
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-# A quoted cell: from a cell start, a quote, then runs of anything but a quote
-# or backslash separated by backslash escapes, then the closing quote at a cell
-# end. The possessive "unrolled" form keeps Java's matcher iterative on long cells.
-_QUOTED_CELL = r'(^|,)"[^"\\]*+(?:\\.[^"\\]*+)*+"(?=,|$)'
+# Extra field in which the parser keeps a line that doesn't have the expected cells.
+_UNFIT = "_unfit"
 
 
 def is_blank(line: Column) -> Column:
     """True for a line that is empty or holds only spaces."""
-    return line.rlike("^ *$")
+    return line.rlike(r"^ *\z")
 
 
 def data_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line", header_line: int = 1) -> DataFrame:
@@ -35,19 +33,6 @@ def data_lines(lines: DataFrame, line_no: str = "line_no", line: str = "line", h
     return lines.where((F.col(line_no) != F.lit(header_line)) & ~is_blank(F.col(line)))
 
 
-def _commas_plus_one(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + F.lit(1)
-
-
-def cell_count(line: Column) -> Column:
-    """Number of cells in a line: commas outside quoted cells, plus one.
-
-    Lines without a quote (most of them) skip the pattern match.
-    """
-    stripped = F.regexp_replace(line, _QUOTED_CELL, "$1")
-    return F.when(~line.contains('"'), _commas_plus_one(line)).otherwise(_commas_plus_one(stripped))
-
-
 def split_cells(line: Column, names: Sequence[str], options: Mapping[str, str] | None = None) -> Column:
     """A struct of string cells bound by position to ``names``.
 
@@ -55,16 +40,29 @@ def split_cells(line: Column, names: Sequence[str], options: Mapping[str, str] |
     unescaped. Empty cells, quoted or not, are NULL. ``options`` are Spark
     CSV options (delimiter, quote, escape, ...) over the defaults above.
     """
-    schema = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(line, schema, {**CSV_OPTIONS, **(options or {})})
+    parsed = _parsed(line, names, options)
+    return _cells(parsed, names)
+
+
+def _parsed(line: Column, names: Sequence[str], options: Mapping[str, str] | None) -> Column:
+    schema = ", ".join(f"`{n}` STRING" for n in [*names, _UNFIT])
+    return F.from_csv(line, schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": _UNFIT, **(options or {})})
+
+
+def _cells(parsed: Column, names: Sequence[str]) -> Column:
     return F.struct(*[F.nullif(parsed[n], F.lit("")).alias(n) for n in names])
 
 
+def fits_layout(line: Column, names: Sequence[str], options: Mapping[str, str] | None = None) -> Column:
+    """Whether the parser finds exactly one cell per name in the line."""
+    return _parsed(line, names, options)[_UNFIT].isNull()
+
+
 def parsed_once(
     lines: DataFrame,
     names: Sequence[str],
     keep: Sequence[str],
-    with_count: bool = False,
+    with_fit: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """``keep`` columns plus ``_r``, the line's cells, parsed exactly once per line.
@@ -75,8 +73,8 @@ def parsed_once(
     call per cell it mentions.
     """
     fields = [split_cells(F.col("line"), names, options).alias("_r")]
-    if with_count:
-        fields.append(cell_count(F.col("line")).alias("_cells"))
+    if with_fit:
+        fields.append(fits_layout(F.col("line"), names, options).alias("_fits"))
     return data_lines(lines).select(*[F.col(k) for k in keep], F.inline(F.array(F.struct(*fields))))
 
 
@@ -122,17 +120,34 @@ def typed_rows(
     )
 
 
+def typed_files(spark: SparkSession, path: str, fields: Sequence[tuple[str, str]], options: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows of the CSV file, or of all CSV files in the folder, at ``path`` under a fixed positional schema.
+
+    Every file begins with a header line, which yields no row. Cells follow
+    the same rules as those of ``typed_rows``. ``file_name`` is the file's
+    path below ``path``, or its own name if ``path`` is the file.
+    """
+    schema = ", ".join(f"`{n}` STRING" for n, _ in fields)
+    reader = spark.read.schema(schema).options(**{**CSV_OPTIONS, "header": "true", "recursiveFileLookup": "true", **(options or {})})
+    rows = reader.csv(path)
+    root = spark._jvm.org.apache.hadoop.fs.Path(path).getName()
+    below = F.regexp_extract(F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), rf"/\Q{root}\E/(.*)\z", 1)
+    name = F.when(below != "", below).otherwise(F.lit(root))
+    cells = [typed_cell(F.nullif(F.col(f"`{n}`"), F.lit("")), t).alias(n) for n, t in fields]
+    return rows.select(name.alias("file_name"), *cells)
+
+
 def malformed_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], checked: Sequence[str]) -> DataFrame:
     """Data lines that do not fit the layout, with the first reason that applies.
 
-    'cells' when the line does not hold exactly len(fields) cells; then, in
+    'cells' when the parser does not find exactly len(fields) cells; then, in
     the order of ``checked``, the name of a typed cell that is non-empty but
     would become NULL.
     """
     names = [n for n, _ in fields]
     types = dict(fields)
-    base = parsed_once(lines, names, ["file_name", "line_no", "line"], with_count=True)
-    reason = F.when(F.col("_cells") != F.lit(len(names)), F.lit("cells"))
+    base = parsed_once(lines, names, ["file_name", "line_no", "line"], with_fit=True)
+    reason = F.when(~F.col("_fits"), F.lit("cells"))
     for name in checked:
         raw = F.col(f"_r.`{name}`")
         reason = reason.when(raw.isNotNull() & typed_cell(raw, types[name]).isNull(), F.lit(name))

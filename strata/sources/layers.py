@@ -2,46 +2,90 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _norm(path: str) -> str:
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    while "//" in p:
-        p = p.replace("//", "/")
-    return p.rstrip("/")
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as Hadoop sees it: absolute, decoded, without ``..``."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store, store.makeQualified(found)
 
 
-def reads_from(df: DataFrame, path: str) -> bool:
-    """True when any file ``df`` reads lies at or under ``path``."""
-    target = _norm(path)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == target or src.startswith(target + "/"):
+def _same_or_inside(inner, outer) -> bool:
+    """Whether one qualified path equals another or lies below it."""
+    while inner is not None:
+        if inner.equals(outer):
             return True
+        inner = inner.getParent()
     return False
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """Folders and files that the plan of ``df`` was told to read, also where its rows are cached."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
+
+
+def reads_from(df: DataFrame, path: str) -> bool:
+    """True when a folder that ``df`` reads equals ``path``, holds it or lies in it."""
+    spark = df.sparkSession
+    _, target = _located(spark, path)
+    sources = [_located(spark, root)[1] for root in input_roots(df)]
+    return any(_same_or_inside(s, target) or _same_or_inside(target, s) for s in sources)
+
+
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
     """Overwriting a folder that the plan still reads would delete its own input."""
     if reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: it is also an input of the data being written")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    store, found = _located(spark, path)
+    store.delete(found, True)
+
+
 def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace the layer at ``path`` with ``df``, refusing a path that is also an input."""
+    """Replace the layer at ``path`` with ``df``, refusing a path that is also an input.
+
+    The new layer is written beside the old one and takes its place when it is
+    complete; a write that fails leaves the old layer as it was. The replaced
+    layer stays beside it as ``_<name>.old-<id>``, hidden from Spark's
+    readers, until its owner removes it.
+    """
     refuse_self_overwrite(df, path)
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    store, target = _located(spark, path)
+    run = uuid.uuid4().hex[:12]
+    beside = f"{target.getParent()}/_{target.getName()}"
+    staged = f"{beside}.new-{run}"
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    try:
+        rows.write.partitionBy(*(partition_by or [])).parquet(staged)
+    except Exception:
+        remove_own(spark, staged)
+        raise
+    if store.exists(target):
+        _renamed(store, target, _located(spark, f"{beside}.old-{run}")[1])
+    _renamed(store, _located(spark, staged)[1], target)
+    spark.catalog.refreshByPath(path)
+
+
+def _renamed(store, old, new) -> None:
+    if not store.rename(old, new):
+        raise OSError(f"could not rename {old} to {new}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,11 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """A fresh folder for this run under the session's checkpoint folder.
+    """Path of a fresh folder for this run under the session's checkpoint folder.
 
     Clusters name a shared folder in ``spark.checkpoint.dir``; every run gets
     its own subfolder there, so nothing is removed or overwritten by later
-    runs. Only a local-mode session without that setting gets a temporary
+    runs; the first write creates it. Only a local-mode session without that setting gets a temporary
     folder, set as its checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,7 +43,4 @@ def work_dir(spark: SparkSession) -> str:
 
             base = tempfile.mkdtemp(prefix="strata-")
             context.setCheckpointDir(base)
-    path = f"{base.rstrip('/')}/strata-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/strata-{uuid.uuid4().hex[:12]}"

@@ -17,3 +17,19 @@ def test_every_listed_job_takes_a_session_and_a_folder():
 
     for name, fn in available().items():
         assert list(inspect.signature(fn).parameters)[:2] == ["spark", "root"], name
+
+
+def test_out_on_a_source_table_is_refused(spark, tmp_path):
+    import shutil
+
+    import pytest
+
+    from tests.conftest import folder
+
+    tables = tmp_path / "tables"
+    shutil.copytree(folder("sf0.001"), tables)
+    table = f"{tables}/survey_responses.parquet"
+    before = spark.read.parquet(table).count()
+    with pytest.raises(ValueError):
+        main(["exclude_keys", str(tables), "--out", table])
+    assert spark.read.parquet(table).count() == before

@@ -59,7 +59,7 @@ def test_csv_malformed_lines(spark, tables):
 def test_cells_of_awkward_lines(spark):
     from pyspark.sql import functions as F
 
-    from strata.sources.csv_lines import cell_count, split_cells
+    from strata.sources.csv_lines import fits_layout, split_cells
 
     samples = [
         'a,"b, c",d',
@@ -72,10 +72,10 @@ def test_cells_of_awkward_lines(spark):
         'a,"' + "long text " * 3000 + '",b',
     ]
     df = spark.createDataFrame([(s,) for s in samples], "line string")
-    got = df.select(cell_count(F.col("line")).alias("n"), split_cells(F.col("line"), ["a", "b", "c", "d"]).alias("r")).collect()
+    got = df.select(fits_layout(F.col("line"), list("abcd")).alias("fits"), split_cells(F.col("line"), list("abcd")).alias("r")).collect()
     for s, row in zip(samples, got):
         want = ref.cells(s)
-        assert row["n"] == len(want), s[:40]
+        assert row["fits"] == (len(want) == 4), s[:40]
         padded = (want + ["", "", "", ""])[:4]
         assert [row["r"][k] for k in "abcd"] == [v if v != "" else None for v in padded], s[:40]
 
@@ -100,16 +100,17 @@ def _render(kind: str, text: str) -> str:
 def test_generated_lines_split_into_their_cells(spark, cells):
     from pyspark.sql import functions as F
 
-    from strata.sources.csv_lines import cell_count, split_cells
+    from strata.sources.csv_lines import fits_layout, split_cells
 
     line = ",".join(_render(k, t) for k, t in cells)
     names = [f"c{i}" for i in range(16)]
     row = (
         spark.createDataFrame([(line,)], "line string")
-        .select(cell_count(F.col("line")).alias("n"), split_cells(F.col("line"), names).alias("r"))
+        .select(fits_layout(F.col("line"), names).alias("fits"), split_cells(F.col("line"), names).alias("r"))
         .first()
     )
-    assert row["n"] == len(cells)
+    if line.strip(" "):  # blank lines yield no row
+        assert row["fits"] == (len(cells) == 16)
     want = [t for _, t in cells][:16]
     want += [""] * (16 - len(want))
     assert [row["r"][n] for n in names] == [v if v != "" else None for v in want]
@@ -124,3 +125,43 @@ def test_other_delimiters_through_options(spark):
     df = spark.createDataFrame([('a;"b;c";d',)], "line string")
     row = df.select(split_cells(F.col("line"), ["x", "y", "z"], {"sep": ";"}).alias("r")).first()["r"]
     assert (row["x"], row["y"], row["z"]) == ("a", "b;c", "d")
+
+
+def test_lines_the_parser_cannot_fit_are_reported(spark):
+    """Made-up lines: an unclosed quote swallows cells although the commas are right."""
+    full = ",".join(["0", "5001", "20"] + ["x"] * 13)
+    unclosed = ",".join(["0", "5001", "20"] + ["x"] * 5 + ['"x'] + ["x"] * 7)
+    after_quote = ",".join(["0", "5001", "20", '"x"y'] + ["x"] * 12)
+    number = full.replace("5001", "5001\r")
+    rows = [("f", i + 2, line) for i, line in enumerate([full.replace(",x,x,x,x,x,x,x,", ",x,x,x,x,x,1,x,", 1), unclosed, after_quote, number, "\r", "  "])]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    from strata.plans import layers as L
+
+    found = {r["line_no"]: r["reason"] for r in L.csv_malformed_lines(lines).collect()}
+    assert found[3] == "cells"
+    assert found[5] == "Id"
+    assert found[6] == "cells"
+    assert 7 not in found
+    stored = L.csv_scan_raw(lines)
+    assert stored.count() == 5
+
+
+def test_csv_files_reach_gold_like_their_lines(spark, tmp_path):
+    """Files written from the stored lines give the same bronze as the lines, and all layers."""
+    from strata.plans import layers as L
+
+    root = folder("sf0.001")
+    lines = [r for r in pq.read_table(f"{root}/survey_csv_lines.parquet").to_pylist()]
+    by_file: dict = {}
+    for r in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, texts in by_file.items():
+        path = tmp_path / "csv files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(texts) + "\n", encoding="utf-8")
+    source, deliveries = str(tmp_path / "csv files"), jobs.deliveries(spark, root)
+    bronze = L.bronze_from_files(spark, source, deliveries)
+    assert_same_rows(bronze.collect(), L.bronze_from_csv(jobs.lines(spark, root), deliveries).collect())
+    runs = L.refresh_from_files(spark, source, str(tmp_path / "layers"), deliveries)
+    assert set(runs) == {"bronze", "silver", "gold"}
+    assert spark.read.parquet(runs["gold"].path).count() > 0

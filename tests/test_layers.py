@@ -182,3 +182,44 @@ def test_ingest_reports_rows_per_file_from_the_stored_layer(spark):
     direct = L.rows_per_file(lines, deliveries).collect()
     assert_same_rows(from_layer, direct)
     assert spark.read.parquet(run.reports["malformed_lines"]).count() == jobs.csv_malformed_lines(spark, ROOT).count()
+
+
+@pytest.mark.parametrize("name", ["plain", "with space"])
+@pytest.mark.parametrize("form", ["absolute", "relative", "dotted", "cached", "parent"])
+def test_own_input_is_refused_however_it_is_written(spark, name, form):
+    base = fresh()
+    path = os.path.join(base, name)
+    spark.range(5).write.parquet(path)
+    rows = spark.read.parquet(path).where("id > 1")
+    target = {"relative": os.path.relpath(path), "dotted": f"{base}/other/../{name}", "parent": base}.get(form, path)
+    if form == "cached":
+        rows = rows.persist()
+        rows.count()
+    with pytest.raises(ValueError):
+        parquet_overwrite(rows, target)
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_failed_write_keeps_the_old_layer(spark):
+    path = os.path.join(fresh(), "layer")
+    parquet_overwrite(spark.range(5), path)
+    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id").cast("string")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        parquet_overwrite(broken, path)
+    assert spark.read.parquet(path).count() == 5
+    assert os.listdir(os.path.dirname(path)) == ["layer"]
+    parquet_overwrite(spark.range(7), path)
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_second_merge_leaves_the_files_untouched(spark):
+    history = os.path.join(fresh(), "history")
+    from strata.plans import deliveries as D
+
+    rows = D.dedupe_responses(jobs.responses(spark, ROOT)).select(*L.BRONZE_COLUMNS)
+    rows.write.partitionBy("school_id", "term").parquet(history)
+    source = L.bronze_from_csv(jobs.lines(spark, ROOT), jobs.deliveries(spark, ROOT), keep_line_no=True)
+    L.merge_into_history(history, source)
+    files = {os.path.join(d, f) for d, _, names in os.walk(history) for f in names if f.endswith(".parquet")}
+    L.merge_into_history(history, source)
+    assert files == {os.path.join(d, f) for d, _, names in os.walk(history) for f in names if f.endswith(".parquet")}
