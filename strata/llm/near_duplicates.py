@@ -6,7 +6,7 @@ positions (sometimes two, so that a pair at the sought similarity meets once
 per level on average), and members go to the child of their token there.
 Unlike sets part within a few levels. Nodes of bounded size are compared
 exhaustively on the full sets; independent trees are repeated until a pair at
-the threshold is missed with a probability under one in a thousand.
+the threshold is missed with a probability under one in a hundred.
 
 Large groups of near copies stay together down the tree. A first pass compares
 them in random blocks, which joins most of each group; later trees then skip
@@ -15,6 +15,7 @@ nodes that lie within one component, and split the others further.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,15 +26,18 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.storage import stored
 from strata.llm.words import WordHashes, shingle_hashes
+from strata.operators.joins import bounded_broadcast
 
 #: Minwise tokens per document, from which nodes choose.
 POSITIONS = 64
 #: Trees whose large nodes are compared in random blocks, and all trees.
-FIRST_TREES, TREES = 2, 6
-#: Levels before nodes are counted, and levels added to nodes that are too large.
+FIRST_TREES, TREES = 2, 8
+#: Levels before nodes are counted at least, and levels added to nodes that are too large.
 LEVELS = 3
-#: Members compared exhaustively in one task call.
-NODE_SIZE = 512
+#: Times as many documents for which trees get one more level, so that unlike sets meet no more often in a larger corpus.
+PER_LEVEL = 8
+#: Members compared exhaustively in one task call, and times as many that are compared in pairs of blocks.
+NODE_SIZE, PAIRED = 512, 4
 #: Times that too large nodes are split further before they are compared in pairs of blocks.
 SPLITS = 2
 
@@ -111,11 +115,11 @@ def random_blocks(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.xxhash64("node", F.pmod(F.xxhash64("member", "node"), blocks)).alias("block"), "member", "component")
 
 
-def block_pairs(nodes: DataFrame) -> DataFrame:
-    """Deal members to blocks so that any two members of a node meet in one."""
-    blocks = F.ceil(F.col("size") / (NODE_SIZE // 2)).cast("int")
-    dealt = nodes.withColumn("own", F.pmod(F.xxhash64("member", "node"), blocks).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).where("own != other")
+def all_pairs(nodes: DataFrame) -> DataFrame:
+    """Deal members to blocks so that any two members of a node meet in one; small nodes are one block."""
+    halves = F.when(F.col("size") <= NODE_SIZE, 1).otherwise(F.ceil(F.col("size") / (NODE_SIZE // 2))).cast("int")
+    dealt = nodes.withColumn("own", F.pmod(F.xxhash64("member", "node"), halves).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), halves - 1))).where((F.col("own") != F.col("other")) | (F.col("size") <= NODE_SIZE))
     return dealt.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "member", "component")
 
 
@@ -166,16 +170,17 @@ def near_duplicate_groups(docs: DataFrame, folder: str, *, width: int = 5, perce
         usable.groupBy("fingerprint").agg(F.min("doc_id").alias("member"), F.first("signature").alias("signature")), f"{folder}/classes"
     )
 
+    levels = max(LEVELS, round(math.log(max(1, classes.count()), PER_LEVEL)) - 2)
     trees = F.explode(F.array(*[F.lit(t) for t in range(TREES)]))
     start = classes.select(trees.alias("tree"), "member", "signature").select(F.xxhash64(F.lit("tree"), "tree").alias("node"), "tree", "member", "signature")
     parts = [
-        descend(start.where(F.col("tree").isin(part)).drop("tree"), LEVELS, percent).select("node", "member", F.lit(k).alias("part"))
+        descend(start.where(F.col("tree").isin(part)).drop("tree"), levels, percent).select("node", "member", F.lit(k).alias("part"))
         for k, part in enumerate((list(range(FIRST_TREES)), list(range(FIRST_TREES, TREES))))
     ]
     nodes = parts[0].unionByName(parts[1]).withColumn("component", F.col("member"))
     nodes = stored(crowded(nodes), f"{folder}/nodes")
     members = nodes.select("member").distinct()
-    texts = docs.withColumnRenamed("doc_id", "member").join(members, "member", "left_semi")
+    texts = docs.withColumnRenamed("doc_id", "member").join(bounded_broadcast(members), "member", "left_semi")
     sets = stored(shingle_sets(texts, width).dropDuplicates(["member"]), f"{folder}/sets")
 
     first = stored(confirmed_links(random_blocks(nodes.where("part = 0")), sets, percent), f"{folder}/links_first")
@@ -186,16 +191,16 @@ def near_duplicate_groups(docs: DataFrame, folder: str, *, width: int = 5, perce
         return crowded(known.select("node", "member", F.coalesce("component", "member").alias("component")))
 
     current = stored(apart(nodes.where((F.col("part") == 1) | (F.col("size") > NODE_SIZE))), f"{folder}/apart0")
-    blocks = random_blocks(current.where(F.col("size") <= NODE_SIZE))
+    blocks = all_pairs(current.where(F.col("size") <= PAIRED * NODE_SIZE))
     for turn in range(1, SPLITS + 1):
-        large = current.where(F.col("size") > NODE_SIZE)
+        large = current.where(F.col("size") > PAIRED * NODE_SIZE)
         if large.isEmpty():
             break
         deeper = descend(large.select("node", "member").join(classes.select("member", "signature"), "member"), LEVELS, percent)
         current = stored(apart(deeper), f"{folder}/apart{turn}")
-        blocks = blocks.unionByName(random_blocks(current.where(F.col("size") <= NODE_SIZE)))
+        blocks = blocks.unionByName(all_pairs(current.where(F.col("size") <= PAIRED * NODE_SIZE)))
     else:
-        blocks = blocks.unionByName(block_pairs(current.where(F.col("size") > NODE_SIZE)))
+        blocks = blocks.unionByName(all_pairs(current.where(F.col("size") > PAIRED * NODE_SIZE)))
     second = stored(confirmed_links(blocks, sets, percent), f"{folder}/links_second")
     groups = connected_components(first.unionByName(second), f"{folder}/groups")
 
