@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from strata.llm.words import slices
+
 #: Characters in an n-gram; runs of other characters than letters count as one space.
 GRAM = 3
 #: Labelled documents that a filter is learned from, at most about so many.
@@ -96,7 +98,7 @@ def learn_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) ->
         labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(rows)) < training_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             by_language: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 by_language.setdefault(lang, []).append(grams(text))
@@ -128,7 +130,7 @@ def identify_languages(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [learned.predict(text.as_py()) for text in batch["text"]]
             languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.RecordBatch.from_pydict({n: batch[n] for n in kept} | {"lang_pred": languages, "score": scores})

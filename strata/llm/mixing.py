@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.words import ASCII_LOWER, WORD, WordHashes
+from strata.llm.words import ASCII_LOWER, WORD, WordHashes, slices
 
 #: Buckets that words are hashed to, and labelled documents that the classifier is fitted on, at most about so many.
 BUCKETS, TRAINING_DOCS = 1 << 16, 10_000
@@ -63,7 +63,7 @@ def learn_domains(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Do
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             found = [word_buckets(t.as_py(), hashes)[0].tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["domain"]], ["words", "domain"])
 
@@ -92,7 +92,7 @@ def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             found = [word_buckets(t.as_py(), hashes) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([n for _, n in found], pa.int64()), pa.array([model.posteriors(b) for b, _ in found], pa.list_(pa.float64()))],

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.storage import stored
-from strata.llm.words import WordHashes, shingle_hashes
+from strata.llm.words import WordHashes, shingle_hashes, slices
 from strata.operators.joins import bounded_broadcast
 
 #: Minwise tokens per document, from which nodes choose.
@@ -59,7 +59,7 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
 
         hashes = WordHashes()
         factors = np.random.default_rng(7).integers(0, 2**64, POSITIONS, np.uint64) | np.uint64(1)
-        for batch in batches:
+        for batch in slices(batches):
             sets = (shingle_hashes(text.as_py(), width, hashes) for text in batch["text"])
             rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), minwise_tokens(s, factors)) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -80,7 +80,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_hashes(text.as_py(), width, hashes).tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["member"], pa.array(sets, pa.binary())], ["member", "shingles"])
 

@@ -9,16 +9,18 @@ distinct pre-token that a task remembers.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Pre-tokens of byte-level tokenizers with their standard split.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters on whose classes all Unicode versions agree; a text with others is left to the tokenizer.
-SETTLED = regex.compile(r"[\t\n\r\x20-\x7e\u00a1-\u024f\u0391-\u03a1\u03a3-\u03ce\u0410-\u044f\u2010-\u2027\u2030-\u205e\u20ac]*+")
+SETTLED = re.compile(r"[\t\n\r\x20-\x7e\u00a1-\u024f\u0391-\u03a1\u03a3-\u03ce\u0410-\u044f\u2010-\u2027\u2030-\u205e\u20ac]*+")
 #: Merged pre-tokens that a task remembers, and the length up to which it does.
 REMEMBERED, LENGTH = 150_000, 40
 
@@ -46,7 +48,8 @@ class TokenCounter(dict):
 
     def __init__(self, tokenizer_json: str, whole: list[str]):
         super().__init__(dict.fromkeys(whole, 1))
-        self.tokenizer, self.whole = load(tokenizer_json), len(whole)
+        self.tokenizer = load(tokenizer_json)
+        self.merge, self.as_bytes = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.merged: dict[str, int] = {}
         special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
@@ -54,7 +57,7 @@ class TokenCounter(dict):
     def __missing__(self, piece: str) -> int:
         count = self.merged.get(piece)
         if count is None:
-            count = len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            count = len(self.merge(self.as_bytes(piece)[0][0]))
             if len(piece) <= LENGTH:
                 if len(self.merged) >= REMEMBERED:
                     self.merged.clear()

@@ -7,6 +7,9 @@ stripes and row groups that lack a document.
 
 from __future__ import annotations
 
+import functools
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -15,41 +18,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from strata.llm.words import WORD
+from strata.llm.token_counts import load
 from strata.operators.joins import bounded_broadcast
 
 #: Rows per entry of the ORC row index, and bytes of a stripe.
 INDEX_ROWS, STRIPE_BYTES = 1_000, 64 << 20
-#: Encoded words that a task remembers, and the length up to which it does.
-REMEMBERED, WORD_LENGTH = 150_000, 40
+#: Encoded words and pieces that a worker remembers, and the length up to which it does.
+WORDS, PIECES, LENGTH = 300_000, 100_000, 40
+#: Characters that are their own normal form, have one lower case and never changed class; a text with others is left to the tokenizer.
+SETTLED = re.compile("[\t\n\r\x20-\x7e\u00a1-\u012f\u0131-\u017f\u0410-\u044f\u2010-\u2027\u2030-\u205e\u20ac]*+")
+#: Letters and numbers among them.
+LETTERS, NUMBERS = "a-zA-Z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f\u0410-\u044f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+#: How the tokenizer splits a word.
+PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
 
 
 class WordIds(dict):
-    """Ids of a word as little-endian 32-bit integers, remembered for short words.
-
-    For tokenizers that drop white space before they merge: a text's ids are
-    then those of its words, one after another.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    """Ids of a word between white space, put together from its pieces."""
 
+    def __init__(self, pieces: PieceIds):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
-        if len(word) <= WORD_LENGTH:
-            if len(self) >= REMEMBERED:
+        ids = b"".join(map(self.pieces.__getitem__, PIECE.findall(word.lower())))
+        if len(word) <= LENGTH:
+            if len(self) >= WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+
+class PieceIds(dict):
+    """Ids of a piece of text as little-endian 32-bit integers, remembered for short pieces.
+
+    For tokenizers that lower-case, drop white space and merge within pieces
+    only: a text's ids are then those of its pieces, one after another.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self.tokenizer, self.words = load(tokenizer_json), WordIds(self)
+        self.merge, self.as_bytes = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.merge(piece if piece.isascii() else self.as_bytes(piece)[0][0])
+        ids = struct.pack(f"<{len(tokens)}i", *[t.id for t in tokens])
+        if len(piece) <= LENGTH:
+            if len(self) >= PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORD.findall(text)))
+        if "<|" not in text and SETTLED.fullmatch(text):
+            return b"".join(map(self.words.__getitem__, text.split()))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def piece_ids(tokenizer_json: str) -> PieceIds:
+    """One table per Python worker, which later tasks go on with."""
+    return PieceIds(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -61,11 +93,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, start = WordIds(tokenizer_json), np.array([end_id], "<i4").tobytes(), 0
+        pieces, end, start = piece_ids(tokenizer_json), np.array([end_id], "<i4").tobytes(), 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                packed = [words.encode(text.as_py() or "") + end for text in part["text"]]
+                packed = [pieces.encode(text.as_py() or "") + end for text in part["text"]]
                 sizes = np.array([len(p) // 4 for p in packed])
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))

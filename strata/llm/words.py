@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 #: A word is a run of characters other than ASCII white space.
@@ -12,10 +14,17 @@ WORD = re.compile("[^\x20\x09-\x0d]+")
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, so that what a task derives from them stays small."""
+    for batch in batches:
+        for start in range(0, max(1, len(batch)), rows):
+            yield batch.slice(start, rows)
+
+
 class WordHashes(dict):
     """64-bit hash of each word, remembered; emptied when ``limit`` words are held."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
