@@ -97,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                packed = [pieces.encode(text.as_py() or "") + end for text in part["text"]]
+                packed = [pieces.encode(text or "") + end for text in part["text"].to_pylist()]
                 sizes = np.array([len(p) // 4 for p in packed])
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
