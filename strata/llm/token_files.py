@@ -18,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from strata.llm.token_counts import load
 from strata.operators.joins import bounded_broadcast
 
 #: Rows per entry of the ORC row index, and bytes of a stripe.
 INDEX_ROWS, STRIPE_BYTES = 1_000, 64 << 20
-#: Encoded words and pieces that a worker remembers, and the length up to which it does.
+#: Encoded words and pieces that a worker remembers (the first it meets, so the frequent ones), and the length up to which it does.
 WORDS, PIECES, LENGTH = 300_000, 100_000, 40
+#: Bytes that stand for themselves in the vocabulary, and the characters of all bytes: the others follow from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {b: b for b in PRINTABLE} | {b: 256 + n for n, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
 #: Characters that are their own normal form, have one lower case and never changed class; a text with others is left to the tokenizer.
 SETTLED = re.compile("[\t\n\r\x20-\x7e\u00a1-\u012f\u0131-\u017f\u0410-\u044f\u2010-\u2027\u2030-\u205e\u20ac]*+")
 #: Letters and numbers among them.
@@ -44,9 +46,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = b"".join(map(self.pieces.__getitem__, PIECE.findall(word.lower())))
-        if len(word) <= LENGTH:
-            if len(self) >= WORDS:
-                self.clear()
+        if len(word) <= LENGTH and len(self) < WORDS:
             self[word] = ids
         return ids
 
@@ -61,14 +61,12 @@ class PieceIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer, self.words = load(tokenizer_json), WordIds(self)
-        self.merge, self.as_bytes = self.tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        tokens = self.merge(piece if piece.isascii() else self.as_bytes(piece)[0][0])
+        tokens = self.merge(piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTES))
         ids = struct.pack(f"<{len(tokens)}i", *[t.id for t in tokens])
-        if len(piece) <= LENGTH:
-            if len(self) >= PIECES:
-                self.clear()
+        if len(piece) <= LENGTH and len(self) < PIECES:
             self[piece] = ids
         return ids
 
