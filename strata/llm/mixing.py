@@ -21,6 +21,8 @@ from strata.llm.words import ASCII_LOWER, WORD, WordHashes, slices
 
 #: Buckets that words are hashed to, and labelled documents that the classifier is fitted on, at most about so many.
 BUCKETS, TRAINING_DOCS = 1 << 16, 10_000
+#: Decimals of a posterior, so that documents alike in all domains can be summed before the rates are fitted.
+DECIMALS = 3
 #: Gradient steps of the rates at most, and the distance from every target share at which they stop.
 STEPS, CLOSE = 60, 1e-4
 
@@ -46,7 +48,7 @@ class DomainModel:
             return self.bias
         scores = self.weights[buckets].sum(axis=0) + self.bias
         odds = np.exp(scores - scores.max())
-        return odds / odds.sum()
+        return np.round(odds / odds.sum(), DECIMALS)
 
 
 def learn_domains(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> DomainModel:
@@ -124,15 +126,16 @@ def domain_totals(scored: DataFrame, width: int, steps: list[np.ndarray]) -> np.
         for batch in batches:
             shares = _matrix(batch["posteriors"], width)
             total += (rates_after(shares, steps) * batch["n_tokens"].to_numpy()) @ shares
-        yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(total)], ["k", "tokens"])
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["tokens"])
 
-    sums = scored.select("n_tokens", "posteriors").mapInArrow(add, "k int, tokens double").groupBy("k").agg(F.sum("tokens").alias("tokens"))
-    return np.array([r.tokens for r in sums.orderBy("k").collect()] or [0.0] * width)
+    parts = scored.select("n_tokens", "posteriors").mapInArrow(add, "tokens array<double>")
+    return np.array(parts.agg(*[F.coalesce(F.sum(F.get("tokens", F.lit(k))), F.lit(0.0)) for k in range(width)]).first())
 
 
 def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float], budget: float = 1.0) -> list[np.ndarray]:
     """Gradient steps towards ``targets`` (weights by domain) of ``budget`` times the corpus' tokens.
 
+    ``scored`` has ``n_tokens`` and ``posteriors``, of documents or summed over those with equal posteriors.
     A step is one aggregation of as many numbers as there are domains. Each
     domain's error is measured against its present size, which keeps steps of
     full length stable. A domain without tokens stays below its target; if no
@@ -164,7 +167,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     """
     model = learn_domains(labelled)
     scored = stored(score_domains(docs, model), f"{folder}/scored")
-    steps = fit_rates(scored, model.domains, targets, budget)
+    alike = stored(scored.groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")), f"{folder}/alike")
+    steps = fit_rates(alike, model.domains, targets, budget)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

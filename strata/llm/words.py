@@ -22,16 +22,16 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, remembered; emptied when ``limit`` words are held."""
+    """64-bit hash of each word, remembered for the first ``limit`` words, so for the frequent ones."""
 
     def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        if len(self) < self.limit:
+            self[word] = value
         return value
 
 
