@@ -85,6 +85,15 @@ def logistic_probability(names: Sequence[str], coefficients, intercept: float):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_score(names, coefficients, intercept)))
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """The distinct rows and how often each occurs, as ``weight``.
+
+    A fit weighted by it has the same objective as one over all rows, and
+    passes over far fewer of them.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def fit_on(train: DataFrame, estimator):
     """Fit with the training features kept in memory (spilling to disk) for the iterations."""
     train = train.persist(StorageLevel.MEMORY_AND_DISK)

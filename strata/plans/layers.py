@@ -79,12 +79,13 @@ def bronze_from_csv(lines: DataFrame, deliveries: DataFrame, keep_line_no: bool
     The deliveries (one row per file) are broadcast when a count proves them
     small; otherwise both sides shuffle on the file name.
     """
-    out = _with_delivery(csv_lines.typed_rows(lines, S.SURVEY_FIELDS, keep=("line_no",)), deliveries)
+    out = with_delivery(csv_lines.typed_rows(lines, S.SURVEY_FIELDS, keep=("line_no",)), deliveries)
     cols = [*BRONZE_COLUMNS, "line_no"] if keep_line_no else BRONZE_COLUMNS
     return out.select(*cols)
 
 
-def _with_delivery(typed: DataFrame, deliveries: DataFrame) -> DataFrame:
+def with_delivery(typed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Typed rows with the delivery details of their ``file_name``, which becomes ``source_file``."""
     details = bounded_broadcast(deliveries.select("file_name", "delivery_id", "school_id", "term"))
     return typed.join(details, "file_name", "left").withColumnRenamed("file_name", "source_file")
 
@@ -97,7 +98,7 @@ def bronze_from_files(spark: SparkSession, path: str, deliveries: DataFrame | No
     """
     if deliveries is None:
         deliveries = spark.createDataFrame([], "file_name string, delivery_id bigint, school_id bigint, term string")
-    return _with_delivery(csv_lines.typed_files(spark, path, S.SURVEY_FIELDS), deliveries).select(*BRONZE_COLUMNS)
+    return with_delivery(csv_lines.typed_files(spark, path, S.SURVEY_FIELDS), deliveries).select(*BRONZE_COLUMNS)
 
 
 def rows_per_file(lines: DataFrame, deliveries: DataFrame, bronze: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.models import (
     FeatureSpec,
+    counted,
     feature_frame,
     feature_names,
     fit_on,
@@ -58,8 +59,9 @@ def high_performer_classifier(silver: DataFrame) -> DataFrame:
     train, test = _split(silver)
     means = numeric_means(train, ANSWER_FEATURES.numeric)
     label = S.is_high_performer(GRADE).cast("double")
-    train_f = with_features(train.withColumn("label", label), ANSWER_FEATURES, means, ["label"])
-    model = fit_on(train_f, LogisticRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))
+    answers = counted(train.select(label.alias("label"), *ANSWER_FEATURES.numeric, *ANSWER_FEATURES.categorical))
+    train_f = with_features(answers, ANSWER_FEATURES, means, ["label", "weight"])
+    model = fit_on(train_f, LogisticRegression(maxIter=100, regParam=1e-4, labelCol="label", weightCol="weight"))
     test_f = feature_frame(test, ANSWER_FEATURES, means, [*SCORED_KEYS, GRADE])
     prob = logistic_probability(feature_names(test_f), model.coefficients.toArray(), model.intercept)
     return test_f.select(
@@ -94,8 +96,8 @@ def student_profile_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> Da
     rows = silver.dropna(subset=PROFILE_COLUMNS)
     z, _ = standardized(rows, PROFILE_COLUMNS)
     zcols = [f"{c}_z" for c in PROFILE_COLUMNS]
-    vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(z.select(*zcols))
-    model = fit_on(vec, KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="features"))
+    vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(counted(z.select(*zcols)))
+    model = fit_on(vec, KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, weightCol="weight"))
     centres = model.clusterCenters()
     # Nearest centre by squared distance, first (smallest) cluster number on ties.
     dist = [

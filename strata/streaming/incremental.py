@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from strata.functions.numbers import rate_percent
 from strata.plans import layers as L
 from strata.plans import survey as S
+from strata.sources import csv_lines
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -39,7 +40,6 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 def ingest_csv_stream(
     spark: SparkSession,
     landing: str,
-    deliveries: DataFrame,
     bronze_path: str,
     checkpoint: str,
     files_per_trigger: int = 1,
@@ -47,18 +47,28 @@ def ingest_csv_stream(
 ) -> StreamingQuery:
     """Append the rows of newly landed CSV files to the bronze table.
 
-    Landed files hold one CSV file's lines each (``file_name, line_no,
-    line``) and are parsed by exactly the batch ingest rules. With one file
-    per micro-batch they are taken in landing order. The Parquet file sink
-    commits each batch once, so earlier rows are never rewritten and a
-    restart neither loses nor repeats a file.
+    Landed files hold CSV lines (``file_name, line_no, line``), which are
+    parsed by exactly the batch ingest rules. With one file per micro-batch
+    they are taken in landing order. The Parquet file sink commits each batch
+    once, so earlier rows are never rewritten and a restart neither loses nor
+    repeats a file. Rows are stored with their ``file_name``; read them with
+    ``ingested_rows``, which adds the delivery details known by then.
     """
     lines = landed(spark, landing, LINES_SCHEMA, files_per_trigger)
-    bronze = L.bronze_from_csv(lines, deliveries)
-    writer = bronze.writeStream.format("parquet").option("path", bronze_path).outputMode("append")
+    typed = csv_lines.typed_rows(lines, S.SURVEY_FIELDS)
+    writer = typed.writeStream.format("parquet").option("path", bronze_path).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
 
+def ingested_rows(spark: SparkSession, bronze_path: str, deliveries: DataFrame) -> DataFrame:
+    """The rows that ``ingest_csv_stream`` has stored, with delivery details.
+
+    Details are joined on reading, so a delivery that is recorded after its
+    file was ingested, or after the stream started, still reaches its rows.
+    """
+    return L.with_delivery(spark.read.parquet(bronze_path), deliveries).select(*L.BRONZE_COLUMNS)
+
+
 def clean_stream(
     spark: SparkSession,
     landing: str,
@@ -121,25 +131,34 @@ def delivery_audit_stream(
 ) -> StreamingQuery:
     """Running audit per delivery: rows, loads, distinct lines, first and last load.
 
-    Distinct loads and lines come from two deduplicating branches whose
-    seen-keys live in the state store; all three branches feed one
-    aggregation, so each stored row, each new load and each new line adds
-    exactly one to its count, across restarts.
+    State is kept per delivery and range of 32,768 line numbers: the numbers
+    seen are a bitmap of 4 KB, so repeated loads of a line take no more room.
+    Line names that are not plain numbers are kept as a set. Every micro-batch
+    sums the ranges and rewrites the result, one row per delivery.
     """
     rows = landed(spark, landing, schema, files_per_trigger).select("delivery_id", "loaded_at", "_c0")
-
-    def tagged(df: DataFrame, r: int, l: int, c: int) -> DataFrame:
-        return df.select("delivery_id", "loaded_at", F.lit(r).alias("_r"), F.lit(l).alias("_l"), F.lit(c).alias("_c"))
-
-    every = tagged(rows, 1, 0, 0)
-    loads = tagged(rows.dropDuplicates(["delivery_id", "loaded_at"]), 0, 1, 0)
-    lines = tagged(rows.dropDuplicates(["delivery_id", "_c0"]), 0, 0, 1)
-    audit = every.unionByName(loads).unionByName(lines).groupBy("delivery_id").agg(
-        F.sum("_r").cast("long").alias("rows"),
-        F.sum("_l").cast("long").alias("loads"),
-        F.sum("_c").cast("long").alias("lines"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    number = F.col("_c0").try_cast("bigint")
+    number = F.when(number.cast("string") == F.col("_c0"), number)
+    seen = (
+        rows.select("delivery_id", "loaded_at", "_c0", number.alias("number"))
+        .groupBy("delivery_id", F.bitmap_bucket_number("number").alias("range"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set("loaded_at").alias("loads"),
+            F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("numbers"),
+            F.collect_set(F.when(F.col("number").isNull(), F.col("_c0"))).alias("names"),
+        )
     )
-    writer = audit.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_path))
+
+    def finish(batch: DataFrame) -> DataFrame:
+        loads = F.array_distinct(F.flatten(F.collect_list("loads")))
+        return batch.groupBy("delivery_id").agg(
+            F.sum("rows").alias("rows"),
+            F.size(loads).cast("long").alias("loads"),
+            F.sum(F.bitmap_count("numbers") + F.size("names")).alias("lines"),
+            F.array_min(loads).alias("first_loaded_at"),
+            F.array_max(loads).alias("last_loaded_at"),
+        )
+
+    writer = seen.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_path, finish))
     return _start(writer, checkpoint, trigger)
