@@ -3,8 +3,8 @@
 Numbers, names and units become typed placeholders, so a question that was
 re-parameterised keeps its template. Windows of template words are hash-joined
 with those of the benchmark; a document that holds most of an item's windows
-is then checked for slot consistency: each value of the item must stand for
-one value of the document throughout.
+is then checked for slot consistency: at one place of the document, each value
+of the item must stand for one value throughout.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ UNITS = (
     "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres gallon gallons "
     "dollar dollars cent cents euro euros percent degrees km/h mph kph"
 ).split()
+#: A place before all offsets, to which a document's first occurrences are the nearest.
+BEFORE = -(1 << 40)
 _SPACE = "[\\x20\\x09-\\x0D]"
 _WORD = "[^\\x20\\x09-\\x0D]"
 
@@ -70,13 +72,36 @@ def slots(templates: Column, words: Column, start: Column, width: int) -> Column
     return F.filter(inside, lambda x: x.isNotNull())
 
 
-def slot_windows(rows: DataFrame, key: str, width: int, value: str) -> DataFrame:
-    """``(key, window, value)``: the slots of the first occurrence of each window that has any."""
+def placed_windows(rows: DataFrame, key: str, width: int, value: str) -> DataFrame:
+    """``(key, window, position, value)``: every occurrence of each window, and its slots."""
     templates, words = template_words(F.col("text"))
     split = rows.select(key, templates.alias("templates"), words.alias("words"))
     at = split.select(key, "templates", "words", F.posexplode(window_hashes(F.col("templates"), width)).alias("position", "window"))
-    found = at.select(key, "window", "position", slots(F.col("templates"), F.col("words"), F.col("position"), width).alias(value)).where(F.size(value) > 0)
-    return found.groupBy(key, "window").agg(F.min_by(value, "position").alias(value))
+    return at.select(key, "window", "position", slots(F.col("templates"), F.col("words"), F.col("position"), width).alias(value))
+
+
+def chosen_windows(found: DataFrame, width: int, coverage: float) -> DataFrame:
+    """For each place where a document may hold an item, the occurrence of each item window that belongs to it.
+
+    ``found`` has ``doc_id``, ``item_id``, ``of`` (windows of the item), ``at``
+    (a window's position in the item), ``offset`` (from there to its position
+    in the document) and the slots ``theirs`` and ``ours``. An unbroken copy
+    has one offset. Each added or dropped word shifts the rest and costs
+    ``width - 1`` windows, which bounds the breaks and so gives the least size
+    of a copy's longest part. Around the offset of each such part, the nearest
+    occurrences are chosen. One more place, ``BEFORE``, takes the first
+    occurrences in the document, for copies whose parts lie far apart.
+    """
+    pair = ["doc_id", "item_id", "of"]
+    least = coverage * F.col("of") / (1 + (1 - coverage) * F.col("of") / max(1, width - 1))
+    parts = found.groupBy(*pair, "offset").agg(F.countDistinct("at").alias("n")).where(F.col("n") >= least)
+    cell = F.floor(F.col("offset") / F.col("of"))
+    near = parts.select(*pair, F.col("offset").alias("place"), F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    distance = F.abs(F.col("offset") - F.col("place"))
+    around = found.withColumn("cell", cell).join(near, [*pair, "cell"]).where(distance <= F.col("of")).drop("cell")
+    placed = around.unionByName(found.withColumn("place", F.lit(BEFORE)))
+    nearest = F.min_by(F.struct("theirs", "ours"), F.struct(distance, "offset"))
+    return placed.groupBy(*pair, "place", "at").agg(nearest.alias("slots")).select(*pair, "place", "slots.theirs", "slots.ours")
 
 
 def leaked_items(
@@ -87,9 +112,9 @@ def leaked_items(
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. A pair is returned if the document
     holds at least ``coverage`` of the item's distinct template windows, and at
-    least ``consistency`` of the matched slots agree on one value for each
-    value of the item. Returns ``doc_id``, ``item_id``, ``coverage`` and
-    ``consistency`` (1 where no slot was matched). Texts without words, or
+    one place of the document at least ``consistency`` of the matched slots
+    agree on one value for each value of the item. Returns ``doc_id``, ``item_id``, ``coverage`` and
+    ``consistency`` (of the best place; 1 where no slot was matched). Texts without words, or
     NULL, and rows without an id match nothing. Repeated rows count as one;
     items with equal texts are each returned.
     """
@@ -101,15 +126,21 @@ def leaked_items(
 
     seen = docs.select("doc_id", F.explode(F.array_distinct(window_hashes(template_words(F.col("text"))[0], width))).alias("window"))
     matched = seen.join(bounded_broadcast(wanted), "window").groupBy("doc_id", "item_id", "of").agg(F.countDistinct("window").alias("n"))
-    pairs = stored(
-        matched.where(F.col("n") >= coverage * F.col("of")).select("doc_id", "item_id", (F.col("n") / F.col("of")).alias("coverage")), f"{folder}/pairs"
-    )
+    covered = matched.where(F.col("n") >= coverage * F.col("of"))
+    pairs = stored(covered.select("doc_id", "item_id", "of", (F.col("n") / F.col("of")).alias("coverage")), f"{folder}/pairs")
 
-    slotted = slot_windows(items.join(pairs.select("item_id").distinct(), "item_id", "left_semi"), "item_id", width, "theirs")
+    theirs = placed_windows(items.join(pairs.select("item_id").distinct(), "item_id", "left_semi"), "item_id", width, "theirs")
+    theirs = theirs.groupBy("item_id", "window").agg(F.min("position").alias("at"), F.min_by("theirs", "position").alias("theirs"))
     suspects = docs.join(bounded_broadcast(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
-    ours = slot_windows(suspects, "doc_id", width, "ours").join(bounded_broadcast(slotted), "window")
-    values = ours.join(pairs, ["doc_id", "item_id"], "left_semi").select("doc_id", "item_id", F.explode(F.arrays_zip("theirs", "ours")).alias("slot"))
-    agreed = values.groupBy("doc_id", "item_id", "slot").count().groupBy("doc_id", "item_id", "slot.theirs").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    checked = agreed.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistency"))
-    result = pairs.join(checked, ["doc_id", "item_id"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-    return result.where(F.col("consistency") >= consistency)
+    ours = placed_windows(suspects, "doc_id", width, "ours").join(bounded_broadcast(theirs), "window").join(pairs, ["doc_id", "item_id"])
+    offset = (F.col("position") - F.col("at")).cast("long").alias("offset")
+    found = stored(ours.select("doc_id", "item_id", "of", "at", offset, "theirs", "ours"), f"{folder}/places")
+
+    place = ["doc_id", "item_id", "place"]
+    chosen = stored(chosen_windows(found, width, coverage), f"{folder}/chosen")
+    held = chosen.groupBy(*place, "of").count().where(F.col("count") >= coverage * F.col("of")).select(*place)
+    values = chosen.select(*place, F.explode(F.arrays_zip("theirs", "ours")).alias("slot"))
+    agreed = values.groupBy(*place, "slot").count().groupBy(*place, "slot.theirs").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    checked = held.join(agreed.groupBy(*place).agg((F.sum("most") / F.sum("all")).alias("consistency")), place, "left")
+    best = checked.groupBy("doc_id", "item_id").agg(F.max(F.coalesce("consistency", F.lit(1.0))).alias("consistency"))
+    return pairs.drop("of").join(best, ["doc_id", "item_id"]).where(F.col("consistency") >= consistency)

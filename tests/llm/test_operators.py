@@ -254,6 +254,21 @@ def test_leaks_with_other_values(spark):
     assert decontamination.leaked_items(docs(spark, rows), items.limit(0), work_dir(spark)).count() == 0
 
 
+def leaks(spark, texts, items):
+    """Pairs of the positions of texts and items."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return sorted((r.doc_id, r.item_id) for r in decontamination.leaked_items(docs(spark, list(enumerate(texts))), benchmark, work_dir(spark)).collect())
+
+
+def test_leaks_after_similar_text(spark):
+    item = "A baker sold 12 cakes on Monday and 30 cakes on Friday. How many cakes did he sell in total?"
+    similar = "A baker sold 7 cakes on Sunday but none later. The shop sold 9 cakes on Tuesday and 4 pies. "
+    edited = item.replace("he sell", "he then sell")
+    long = item + " He gave 5 of them to Maria and 8 to Ahmed, and the rest went to a school near the river where 40 children ate them."
+    texts = [similar + item, similar, similar * 30 + item + similar, similar + long.replace("the rest", "all the rest"), similar + edited]
+    assert leaks(spark, texts, [item, long]) == [(0, 0), (2, 0), (3, 0), (3, 1), (4, 0)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
