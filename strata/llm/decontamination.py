@@ -25,6 +25,17 @@ UNITS = (
     "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres gallon gallons "
     "dollar dollars cent cents euro euros percent degrees km/h mph kph"
 ).split()
+#: Words that are no names although a sentence may begin with them. Words that are also first names are left out.
+COMMON = (
+    "The An This That These Those There Here It Its He She They We You His Her Their Our Your My One Some Any All Both Each Every Many Most Much "
+    "More Few No None Not Another Other Such Same What When Where Which Who Whom Whose Why How Is Are Was Were Be Been Do Does Did Has Have Had Can "
+    "Could Would Should Must Might Shall If Then Than Else And Or But So Because Since Although Though While Until Unless Whether As At By For From In "
+    "Into Of Off On Onto Out Over Under Up Down To With Without Within After Before During Between Among Through Across Against Along Around About "
+    "Above Below Behind Near Now Later Today Yesterday Tomorrow Once Twice First Second Third Last Next Finally Also Only Just Even Still Yet "
+    "However Therefore Thus Hence Instead Together Again Two Three Four Five Six Seven Eight Nine Ten Half Suppose Assume Given Let Find Calculate "
+    "Compute Determine Evaluate Solve Simplify Write Name List Explain Describe Choose Select Consider Show Prove Estimate Round Convert Complete "
+    "Question Answer Problem Example Note Please Yes"
+).split()
 #: A place before all offsets, to which a document's first occurrences are the nearest.
 BEFORE = -(1 << 40)
 _SPACE = "[\\x20\\x09-\\x0D]"
@@ -34,13 +45,18 @@ _WORD = "[^\\x20\\x09-\\x0D]"
 def template_words(text: Column) -> tuple[Column, Column]:
     """Template words of the whole text, and the words that they stand for, position by position.
 
-    Tokens without a letter or digit are left out. A capitalised word is a name
-    unless it begins the text, a line or a sentence.
+    Tokens without a letter or digit are left out, and letters that follow a
+    number at once are a word of their own. A capitalised word is a name unless
+    it is a common one. The rest of the text has no say in that, so a copy has
+    the same template wherever it lies.
     """
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]+(?!{_WORD})", "")
+    plain = F.regexp_replace(plain, f"(?<!{_WORD})([^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*\\p{{N}}[^\\p{{L}}\\x20\\x09-\\x0D]*+)(?=\\p{{L}})", "$1 ")
     number = F.regexp_replace(plain, f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*\\p{{N}}[^\\p{{L}}\\x20\\x09-\\x0D]*(?!{_WORD})", NUMBER)
     unit = F.regexp_replace(number, f"(?<={NUMBER}\\x20)(?i:{'|'.join(UNITS)})(?![\\p{{L}}\\p{{N}}/])", UNIT)
-    name = F.regexp_replace(unit, f"(?<=[^.!?:\\x20\\x09-\\x0D][\\x20\\x09])\\p{{Lu}}\\p{{Ll}}+(?!{_WORD}*[\\p{{L}}\\p{{N}}])", NAME)
+    common = f"(?:{'|'.join(COMMON)})(?!\\p{{L}})"
+    opening = f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*+"
+    name = F.regexp_replace(unit, f"{opening}(?=\\p{{Lu}}\\p{{Ll}})(?!{common})\\p{{Lu}}\\p{{Ll}}+(?!{_WORD}*[\\p{{L}}\\p{{N}}])", NAME)
     bare = F.regexp_replace(F.lower(name), f"[^\\p{{L}}\\p{{N}}{NUMBER}{NAME}{UNIT}\\x20\\x09-\\x0D]+", "")
     return _words(bare), _words(plain)
 

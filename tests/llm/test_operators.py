@@ -269,6 +269,13 @@ def test_leaks_after_similar_text(spark):
     assert leaks(spark, texts, [item, long]) == [(0, 0), (2, 0), (3, 0), (3, 1), (4, 0)]
 
 
+def test_leaks_with_names_that_begin_sentences_and_attached_units(spark):
+    apples = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    flour = "A sack holds 5kg of flour and a bowl takes 300g of it. How many bowls does the sack fill?"
+    texts = [apples.replace("Tom", "Ann").replace("5", "7").replace("3", "2"), flour.replace("5kg", "8kg").replace("300g", "250 g"), "So it goes. " + apples]
+    assert leaks(spark, texts, [apples, flour]) == [(0, 0), (1, 1), (2, 0)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
