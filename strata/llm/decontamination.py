@@ -120,6 +120,20 @@ def chosen_windows(found: DataFrame, width: int, coverage: float) -> DataFrame:
     return placed.groupBy(*pair, "place", "at").agg(nearest.alias("slots")).select(*pair, "place", "slots.theirs", "slots.ours")
 
 
+def short_leaks(docs: DataFrame, items: DataFrame, width: int) -> DataFrame | None:
+    """Pairs of a document and an item of fewer than ``width`` words that it holds word for word, if there are such items."""
+    outer = "^[\\p{Ps}\\p{Pi}\"'*_]+|[^\\p{L}\\p{N}\\p{Sc}%]+$"
+    exact = F.transform(template_words(F.col("text"))[1], lambda w: F.lower(F.regexp_replace(w, outer, "")))
+    short = items.select("item_id", exact.alias("words")).where((F.size("words") > 0) & (F.size("words") < width))
+    lengths = [r.n for r in short.select(F.size("words").alias("n")).distinct().collect()]
+    if not lengths:
+        return None
+    wanted = short.select("item_id", F.explode(window_hashes(F.col("words"), width)).alias("window")).distinct()
+    windows = F.array_distinct(F.concat(*[window_hashes(F.col("words"), n) for n in lengths]))
+    seen = docs.select("doc_id", exact.alias("words")).select("doc_id", F.explode(windows).alias("window"))
+    return seen.join(bounded_broadcast(wanted), "window").select("doc_id", "item_id").distinct()
+
+
 def leaked_items(
     docs: DataFrame, benchmark: DataFrame, folder: str, *, width: int = 5, coverage: float = 0.8, consistency: float = 0.8
 ) -> DataFrame:
@@ -129,10 +143,13 @@ def leaked_items(
     ``text``; other columns are ignored. A pair is returned if the document
     holds at least ``coverage`` of the item's distinct template windows, and at
     one place of the document at least ``consistency`` of the matched slots
-    agree on one value for each value of the item. Returns ``doc_id``, ``item_id``, ``coverage`` and
-    ``consistency`` (of the best place; 1 where no slot was matched). Texts without words, or
-    NULL, and rows without an id match nothing. Repeated rows count as one;
-    items with equal texts are each returned.
+    agree on one value for each value of the item. An item of fewer than
+    ``width`` words has too short a template to tell: it is found word for word
+    in any document, and with other values only in one of as many words.
+    Returns ``doc_id``, ``item_id``, ``coverage`` and ``consistency`` (of the
+    best place; 1 where no slot was matched). Texts without words, or NULL, and
+    rows without an id match nothing. Repeated rows count as one; items with
+    equal texts are each returned.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null")
@@ -159,4 +176,8 @@ def leaked_items(
     agreed = values.groupBy(*place, "slot").count().groupBy(*place, "slot.theirs").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
     checked = held.join(agreed.groupBy(*place).agg((F.sum("most") / F.sum("all")).alias("consistency")), place, "left")
     best = checked.groupBy("doc_id", "item_id").agg(F.max(F.coalesce("consistency", F.lit(1.0))).alias("consistency"))
-    return pairs.drop("of").join(best, ["doc_id", "item_id"]).where(F.col("consistency") >= consistency)
+    leaks = pairs.drop("of").join(best, ["doc_id", "item_id"]).where(F.col("consistency") >= consistency)
+    short = short_leaks(docs, items, width)
+    if short is None:
+        return leaks
+    return leaks.unionByName(short.withColumns({"coverage": F.lit(1.0), "consistency": F.lit(1.0)})).dropDuplicates(["doc_id", "item_id"])

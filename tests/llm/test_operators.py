@@ -276,6 +276,11 @@ def test_leaks_with_names_that_begin_sentences_and_attached_units(spark):
     assert leaks(spark, texts, [apples, flour]) == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_leaks_of_items_shorter_than_a_window(spark):
+    texts = ["We were asked: \"What is 7 + 5?\" and had to answer at once.", "We were asked: what is 8 + 5? Nobody knew it.", "Who wrote Hamlet", "They know who wrote it."]
+    assert leaks(spark, texts, ["What is 7 + 5?", "Who wrote Hamlet?", "Who wrote Faust?"]) == [(0, 0), (2, 1), (2, 2)]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
