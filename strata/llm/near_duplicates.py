@@ -5,8 +5,9 @@ sends each member down by minwise tokens: a node picks one of the signature's
 positions (sometimes two, so that a pair at the sought similarity meets once
 per level on average), and members go to the child of their token there.
 Unlike sets part within a few levels. Nodes of bounded size are compared
-exhaustively on the full sets; independent trees are repeated until a pair at
-the threshold is missed with a probability under one in a hundred.
+exhaustively on the full sets. Deeper trees part more pairs, so the number of
+independent trees follows from the depth: a pair at the threshold is missed
+with a calculated probability under one in a hundred at every corpus size.
 
 Large groups of near copies stay together down the tree. A first pass compares
 them in random blocks, which joins most of each group; later trees then skip
@@ -30,8 +31,10 @@ from strata.operators.joins import bounded_broadcast
 
 #: Minwise tokens per document, from which nodes choose.
 POSITIONS = 64
-#: Trees whose large nodes are compared in random blocks, and all trees.
-FIRST_TREES, TREES = 2, 8
+#: Trees whose large nodes are compared in random blocks, and all trees at least and at most; the most are enough from 50% on.
+FIRST_TREES, TREES, MOST_TREES = 2, 8, 128
+#: Highest probability that a pair at the threshold is missed.
+MISSED = 0.01
 #: Levels before nodes are counted at least, and levels added to nodes that are too large.
 LEVELS = 3
 #: Times as many documents for which trees get one more level, so that unlike sets meet no more often in a larger corpus.
@@ -103,6 +106,36 @@ def descend(nodes: DataFrame, levels: int, percent: int) -> DataFrame:
     return nodes
 
 
+def missed(percent: int, levels: int, trees: int, repeats: int | None = None) -> float:
+    """Probability that two sets with ``percent`` in common never meet at the end of a tree.
+
+    With ``repeats``, every node they meet in is split ``SPLITS`` times, each
+    time so often anew; without, no node is. All trees draw from one signature,
+    so the number of positions on which the two agree is fixed first.
+    """
+    two = min(1, (100 - percent) / percent) * (1 - 1 / POSITIONS)
+    agree = np.arange(POSITIONS + 1)
+    ways = np.array([math.comb(POSITIONS, k) for k in agree], float)
+    weight = ways * (percent / 100) ** agree * (1 - percent / 100) ** (POSITIONS - agree)
+
+    def down(apart: np.ndarray, steps: int) -> np.ndarray:
+        for _ in range(steps):
+            one = 1 - agree / POSITIONS * (1 - apart)
+            apart = (1 - two) * one + two * one**2
+        return apart
+
+    apart = np.zeros(POSITIONS + 1)
+    for _ in range(SPLITS if repeats else 0):
+        apart = down(apart, LEVELS) ** repeats
+    return float(weight @ down(apart, levels) ** trees)
+
+
+def repetitions(percent: int, levels: int) -> tuple[int, int]:
+    """Trees of so many levels, and repeats of each split, that keep the probability of a miss under ``MISSED``."""
+    trees = next((n for n in range(TREES, MOST_TREES) if missed(percent, levels, n) < MISSED / 2), MOST_TREES)
+    return trees, next((n for n in range(1, TREES) if missed(percent, levels, trees, n) < MISSED), TREES)
+
+
 def crowded(nodes: DataFrame) -> DataFrame:
     """The rows ``(node, member, component)`` of nodes that hold two components or more, with the node's size."""
     crowd = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
@@ -171,11 +204,11 @@ def near_duplicate_groups(docs: DataFrame, folder: str, *, width: int = 5, perce
     )
 
     levels = max(LEVELS, round(math.log(max(1, classes.count()), PER_LEVEL)) - 2)
-    trees = F.explode(F.array(*[F.lit(t) for t in range(TREES)]))
-    start = classes.select(trees.alias("tree"), "member", "signature").select(F.xxhash64(F.lit("tree"), "tree").alias("node"), "tree", "member", "signature")
+    trees, repeats = repetitions(percent, levels)
+    start = classes.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "member", "signature").select(F.xxhash64(F.lit("tree"), "tree").alias("node"), "tree", "member", "signature")
     parts = [
         descend(start.where(F.col("tree").isin(part)).drop("tree"), levels, percent).select("node", "member", F.lit(k).alias("part"))
-        for k, part in enumerate((list(range(FIRST_TREES)), list(range(FIRST_TREES, TREES))))
+        for k, part in enumerate((list(range(FIRST_TREES)), list(range(FIRST_TREES, trees))))
     ]
     nodes = parts[0].unionByName(parts[1]).withColumn("component", F.col("member"))
     nodes = stored(crowded(nodes), f"{folder}/nodes")
@@ -196,7 +229,9 @@ def near_duplicate_groups(docs: DataFrame, folder: str, *, width: int = 5, perce
         large = current.where(F.col("size") > PAIRED * NODE_SIZE)
         if large.isEmpty():
             break
-        deeper = descend(large.select("node", "member").join(classes.select("member", "signature"), "member"), LEVELS, percent)
+        again = F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("again")
+        anew = large.select("node", "member", again).select(F.xxhash64("node", "again").alias("node"), "member")
+        deeper = descend(anew.join(classes.select("member", "signature"), "member"), LEVELS, percent)
         current = stored(apart(deeper), f"{folder}/apart{turn}")
         blocks = blocks.unionByName(all_pairs(current.where(F.col("size") <= PAIRED * NODE_SIZE)))
     else:

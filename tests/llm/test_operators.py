@@ -83,6 +83,21 @@ def test_near_duplicates_in_a_group_larger_than_a_node(spark, monkeypatch, size,
     assert all(truth[r.doc_id] == truth[r.component_id] for r in found)
 
 
+def test_near_duplicates_at_the_threshold_in_deep_trees(spark, monkeypatch):
+    """Trees as deep as for a billion documents find 99 of 100 pairs that share exactly 80%."""
+    monkeypatch.setattr(near_duplicates, "LEVELS", 8)
+    rows = [(2 * g + k, " ".join([f"w{g}_{n}" for n in range(80)] + [f"own{g}_{k}_{n}" for n in range(10)])) for g in range(600) for k in (0, 1)]
+    found = near_duplicates.near_duplicate_groups(docs(spark, rows), work_dir(spark), width=1, percent=80)
+    assert found.where("not kept").count() >= 594
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_near_duplicate_trees_suffice_at_every_depth(percent):
+    for levels in range(3, 11):
+        trees, repeats = near_duplicates.repetitions(percent, levels)
+        assert near_duplicates.missed(percent, levels, trees) < 0.01 and near_duplicates.missed(percent, levels, trees, repeats) < 0.01
+
+
 def test_near_duplicates_odd_rows(spark):
     found = near_duplicates.near_duplicate_groups(docs(spark, ODD), work_dir(spark))
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in found.collect())
