@@ -21,7 +21,7 @@ from strata.llm.words import slices
 
 #: Characters in an n-gram; runs of other characters than letters count as one space.
 GRAM = 3
-#: Labelled documents that a filter is learned from, at most about so many.
+#: Labelled documents of each language that a filter is learned from, at most about so many.
 TRAINING_DOCS = 20_000
 #: An n-gram belongs to a language that uses it at least so often, and not much less than another language does.
 LEAST_SHARE, LEAST_OF_MOST = 2e-5, 0.4
@@ -86,16 +86,18 @@ class LanguageFilter:
 def learn_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageFilter:
     """Learn a filter from ``(text, lang)`` rows.
 
-    Above ``training_docs`` rows, texts are chosen by their hash, so that about
-    so many are read in full. Rows without a text or a language are left out.
+    Of a language with more than ``training_docs`` rows, about so many are drawn
+    and read in full; of all others every row is, so none is left unlearned.
+    Rows without a text or a language are left out.
     Up to 64 languages fit in the bitmask; from no rows comes a filter that
     determines none. Only the n-grams that pass
     ``LEAST_SHARE`` reach the driver, at most ``1 / LEAST_SHARE`` a language.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
-    rows = labelled.select("lang").count()
-    if rows > training_docs:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(rows)) < training_docs)
+    large = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") > training_docs).collect()}
+    if large:
+        chance = F.create_map(*[F.lit(x) for lang, n in large.items() for x in (lang, training_docs / n)])
+        labelled = labelled.where(F.rand(7) < F.coalesce(chance[F.col("lang")], F.lit(1.0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -189,6 +189,12 @@ def test_languages_of_odd_rows(spark):
     assert language_id.learn_languages(labelled.limit(0)).predict("the dog") == ("und", 0.0)
 
 
+def test_a_rare_language_is_learned_among_many_documents(spark):
+    rows = [(f"the cat and the dog {k}", "en") for k in range(3000)] + [("η γάτα και ο σκύλος", "el")]
+    learned = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"), training_docs=20)
+    assert learned.predict("ο σκύλος")[0] == "el" and learned.predict("the dog")[0] == "en"
+
+
 STRANGE = ["", "a  b\n\n c's  ", "x<|endoftext|>y", "日本語 text　\u0085 ١٢٣", "é ́a ΟΔΟΣ ſ İ", "\x00\x1c \xa0 tab\t\t", "word" * 200, "1234 $$$ don't I'LL"]
 
 
