@@ -22,6 +22,7 @@ from strata.llm import (
     warc_bundles,
 )
 from strata.llm.storage import stored
+from strata.operators.joins import bounded_broadcast
 from strata.sources.tables import read_table, work_dir
 
 #: Share of the mixture's tokens by domain of the labelled documents.
@@ -115,7 +116,7 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document, against references learned from those labelled good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    good = docs.join(labels.where("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+    good = docs.join(bounded_broadcast(labels.where("quality = 1 and toxic = 0").select("doc_id")), "doc_id", "left_semi")
     return quality.judge_quality(docs, quality.learn_references(good))
 
 

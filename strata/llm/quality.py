@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 #: Character classes of the first histogram: removing what a pattern matches tells how many characters are in its class.
@@ -24,8 +25,6 @@ COMMON_WORDS = 12
 LEAST_CHARS, LEAST_WORDS = 100, 60
 #: Divergences (0 to 1) up to which a text is kept.
 MOST_CLASS_DIVERGENCE, MOST_WORD_DIVERGENCE = 0.03, 0.09
-#: Labelled texts that references are learned from, at most about so many.
-TRAINING_DOCS = 10_000
 #: Words in a window whose repeats count.
 WINDOW = 8
 
@@ -110,26 +109,28 @@ class References:
     words: list[list[float]]
 
 
-def learn_references(good: DataFrame, training_docs: int = TRAINING_DOCS) -> References:
-    """Learn the references from good texts (``text``, ``lang``).
+def learn_references(good: DataFrame) -> References:
+    """Learn the references from good texts (``text``, ``lang``), summed over all of them.
 
-    Above ``training_docs`` rows, texts are chosen by their hash, so that about
-    so many are read in full. Rows without a text or language are left out; from
-    no rows come no references, and the base rules alone then judge.
+    Rows without a text or language are left out; from no rows come no
+    references, and the base rules alone then judge.
     """
     good = good.select("text", "lang").dropna()
-    rows = good.count()
-    if rows > training_docs:
-        good = good.where(F.pmod(F.xxhash64("text"), F.lit(rows)) < training_docs)
-    good = good.persist()
-    counts = good.select("lang", F.explode(F.transform(words_of(F.col("text")), F.lower)).alias("word")).groupBy("lang", "word").count()
-    top = counts.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False), 1, COMMON_WORDS).alias("top"))
-    common = sorted({w["word"] for r in top.collect() for w in r.top})
-    sizes = good.select("lang", class_histogram(F.col("text")).alias("classes"), word_histogram(words_of(F.col("text")), common).alias("words"))
-    sums = [F.array(*[F.sum(F.get(c, F.lit(k))) for k in range(n)]).alias(c) for c, n in (("classes", len(CLASSES) + 1), ("words", len(common) + 1))]
-    found = sizes.groupBy("lang").agg(*sums).orderBy("lang").collect()
-    good.unpersist()
-    return References(common, *[[[n / max(1, sum(r[c])) for n in r[c]] for r in found] for c in ("classes", "words")])
+    words = good.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.groupBy("lang", F.lower("word").alias("word")).count().persist()
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), F.desc("word")))
+    top = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+    common = sorted({r.word for r in top.select("word").collect()})
+    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("count").alias("n")).collect()}
+    hits = {(r.lang, r.word): r["count"] for r in counts.where(F.col("word").isin(common)).collect()}
+    counts.unpersist()
+
+    sizes = good.select("lang", class_histogram(F.col("text")).alias("classes"))
+    sums = F.array(*[F.sum(F.get("classes", F.lit(k))) for k in range(len(CLASSES) + 1)])
+    classes = {r.lang: r.classes for r in sizes.groupBy("lang").agg(sums.alias("classes")).orderBy("lang").collect()}
+    found = {lang: [hits.get((lang, w), 0) for w in common] for lang in classes}
+    histograms = [list(classes.values()), [[*n, totals.get(lang, 0) - sum(n)] for lang, n in found.items()]]
+    return References(common, *[[[n / max(1, sum(row)) for n in row] for row in rows] for rows in histograms])
 
 
 def judge_quality(docs: DataFrame, references: References) -> DataFrame:

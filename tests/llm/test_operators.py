@@ -242,6 +242,14 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judge_quality(docs(spark, rows), quality.learn_references(spark.createDataFrame([], "text string, lang string"))).count() == 6
 
 
+def test_quality_references_of_a_rare_language(spark):
+    rows = spark.range(30_000).selectExpr("concat('the stone and the river ', id) text", "'en' lang")
+    rare = spark.createDataFrame([("η πέτρα και η γάτα", "el")], "text string, lang string")
+    found = quality.learn_references(rows.unionByName(rare))
+    assert len(found.classes) == len(found.words) == 2 and "η" in found.common
+    assert found.words[0][found.common.index("η")] == pytest.approx(2 / 5) and found.words[1][found.common.index("the")] == pytest.approx(2 / 6)
+
+
 def test_chats_round_trip(spark):
     """Made-up turns whose texts imitate the template's marks."""
     chats = [
