@@ -57,7 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     stay as they are.
     """
     labelled = jobs.labelled_domains(docs, read_table(spark, folder, "labels"))
-    rates = mixing.mixing_rates(docs, labelled, jobs.DOMAIN_WEIGHTS, work_dir(spark))
+    tokenizer = jobs.tokenizer_file("word_bpe_49k.json")
+    rates = mixing.mixing_rates(docs, labelled, jobs.DOMAIN_WEIGHTS, work_dir(spark), tokenizer_json=tokenizer)
     copies = rates.where("doc_id is not null").groupBy("doc_id").agg(F.first("copies").alias("_copies"))
     drawn = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))))
     return drawn.select(docs.columns)

@@ -63,11 +63,11 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
 
 
-def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+def mixture_rates(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Rate and copies of every document in a mixture of mostly clean prose without toxic text."""
     docs = read_table(spark, folder, "documents")
     labelled = labelled_domains(docs, read_table(spark, folder, "labels"))
-    return mixing.mixing_rates(docs, labelled, DOMAIN_WEIGHTS, work_dir(spark))
+    return mixing.mixing_rates(docs, labelled, DOMAIN_WEIGHTS, work_dir(spark), tokenizer_json=tokenizer_file("word_bpe_49k.json", tokenizers))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

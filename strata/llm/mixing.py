@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
+from strata.llm.token_files import piece_ids
 from strata.llm.words import ASCII_LOWER, WORD, WordHashes, slices
 
 #: Buckets that words are hashed to, and labelled documents that the classifier is fitted on, at most about so many.
@@ -27,12 +28,12 @@ DECIMALS = 3
 STEPS, CLOSE = 60, 1e-4
 
 
-def word_buckets(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, int]:
-    """Buckets of the distinct words (letters and digits, lower case) and the number of words of the whole text."""
+def word_buckets(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, list[str]]:
+    """Buckets of the distinct words (letters and digits, lower case) and all words of the whole text."""
     words = WORD.findall((text or "").translate(ASCII_LOWER))
     kinds = {w.strip(".,;:!?\"'()[]") for w in set(words)}
     codes = np.fromiter(map(hashes.__getitem__, kinds), np.uint64, len(kinds))
-    return np.unique(codes & np.uint64(BUCKETS - 1)).astype(np.int32), len(words)
+    return np.unique(codes & np.uint64(BUCKETS - 1)).astype(np.int32), words
 
 
 @dataclass
@@ -89,15 +90,20 @@ def learn_domains(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Do
     return DomainModel(domains.tolist(), weights.astype(np.float32), bias)
 
 
-def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (words of the whole text) and ``posteriors`` of every document."""
+def score_domains(docs: DataFrame, model: DomainModel, tokenizer_json: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens`` (of the whole text; its words without a tokenizer) and ``posteriors`` of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, pieces = WordHashes(), piece_ids(tokenizer_json) if tokenizer_json else None
+
+        def measure(text: str | None) -> tuple[int, np.ndarray]:
+            buckets, words = word_buckets(text, hashes)
+            return pieces.count(text or "", words) if pieces is not None else len(words), model.posteriors(buckets)
+
         for batch in slices(batches):
-            found = [word_buckets(t.as_py(), hashes) for t in batch["text"]]
+            found = [measure(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for _, n in found], pa.int64()), pa.array([model.posteriors(b) for b, _ in found], pa.list_(pa.float64()))],
+                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([p for _, p in found], pa.list_(pa.float64()))],
                 ["doc_id", "n_tokens", "posteriors"],
             )
 
@@ -155,18 +161,21 @@ def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float
     return steps
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], folder: str, *, budget: float = 1.0) -> DataFrame:
+def mixing_rates(
+    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], folder: str, *, budget: float = 1.0, tokenizer_json: str | None = None
+) -> DataFrame:
     """The rate at which each document enters the mixture, and its number of copies.
 
     ``docs`` has ``doc_id`` and ``text``, ``labelled`` has ``text`` and
-    ``domain``; ``targets`` gives each domain's weight. Returns ``doc_id``,
+    ``domain``; ``targets`` gives each domain's weight, a share of the tokens
+    that the tokenizer makes, or of the words without one. Returns ``doc_id``,
     ``n_tokens``, ``domain`` (the most likely one), ``posteriors`` by domain,
     ``rate`` and ``copies``: the rate's whole part, and one more with the
     probability of the rest, drawn from a hash of the id. Texts without words, or NULL, are
     scored by the domains' frequencies. Repeated rows get the same rate.
     """
     model = learn_domains(labelled)
-    scored = stored(score_domains(docs, model), f"{folder}/scored")
+    scored = stored(score_domains(docs, model, tokenizer_json), f"{folder}/scored")
     alike = stored(scored.groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")), f"{folder}/alike")
     steps = fit_rates(alike, model.domains, targets, budget)
 

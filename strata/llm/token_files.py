@@ -75,6 +75,12 @@ class PieceIds(dict):
             return b"".join(map(self.words.__getitem__, text.split()))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
+    def count(self, text: str, words: list[str]) -> int:
+        """Ids of the whole text, whose words between ASCII white space are ``words``, in any case of A-Z."""
+        if "<|" not in text and SETTLED.fullmatch(text):
+            return sum(map(len, map(self.words.__getitem__, words))) // 4
+        return len(self.encode(text)) // 4
+
 
 @functools.lru_cache(maxsize=1)
 def piece_ids(tokenizer_json: str) -> PieceIds:

@@ -141,6 +141,15 @@ def test_mixture_meets_its_targets(spark):
     assert all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in found)
 
 
+def test_mixture_counts_the_tokens_of_the_tokenizer(spark):
+    tokenizer = jobs.tokenizer_file("word_bpe_49k.json")
+    texts = [*STRANGE, "天地玄黄宇宙洪荒" * 20, "Plain WORDS, and don't\n count 123 #*$ çà"]
+    none = spark.createDataFrame([], "text string, domain string")
+    found = mixing.mixing_rates(docs(spark, [*enumerate(texts), (50, None)]), none, {}, work_dir(spark), tokenizer_json=tokenizer).collect()
+    plain = token_counts.load(tokenizer)
+    assert {r.doc_id: r.n_tokens for r in found} == {k: len(plain.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)} | {50: 0}
+
+
 def test_mixture_of_odd_rows_and_without_labels(spark):
     none = spark.createDataFrame([], "text string, domain string")
     found = mixing.mixing_rates(docs(spark, ODD), none, {"a": 1}, work_dir(spark)).collect()
