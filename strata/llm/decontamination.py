@@ -51,12 +51,13 @@ def template_words(text: Column) -> tuple[Column, Column]:
     the same template wherever it lies.
     """
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]+(?!{_WORD})", "")
-    plain = F.regexp_replace(plain, f"(?<!{_WORD})([^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*\\p{{N}}[^\\p{{L}}\\x20\\x09-\\x0D]*+)(?=\\p{{L}})", "$1 ")
+    attached = f"(\\p{{N}}[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*+)(?=\\p{{L}})(?<!\\p{{L}}{_WORD}{{1,16}})"
+    plain = F.regexp_replace(plain, attached, "$1 ")
     number = F.regexp_replace(plain, f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*\\p{{N}}[^\\p{{L}}\\x20\\x09-\\x0D]*(?!{_WORD})", NUMBER)
     unit = F.regexp_replace(number, f"(?<={NUMBER}\\x20)(?i:{'|'.join(UNITS)})(?![\\p{{L}}\\p{{N}}/])", UNIT)
     common = f"(?:{'|'.join(COMMON)})(?!\\p{{L}})"
-    opening = f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*+"
-    name = F.regexp_replace(unit, f"{opening}(?=\\p{{Lu}}\\p{{Ll}})(?!{common})\\p{{Lu}}\\p{{Ll}}+(?!{_WORD}*[\\p{{L}}\\p{{N}}])", NAME)
+    begins = f"(?=\\p{{Lu}}\\p{{Ll}})(?<![^\\x20\\x09-\\x0D\"'(\\[\u201c\u2018])"
+    name = F.regexp_replace(unit, f"{begins}(?!{common})\\p{{Lu}}\\p{{Ll}}+(?!{_WORD}*[\\p{{L}}\\p{{N}}])", NAME)
     bare = F.regexp_replace(F.lower(name), f"[^\\p{{L}}\\p{{N}}{NUMBER}{NAME}{UNIT}\\x20\\x09-\\x0D]+", "")
     return _words(bare), _words(plain)
 
