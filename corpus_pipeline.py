@@ -53,12 +53,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that domains reach their share of the tokens.
 
-    Clean prose is short of its share, so none of it goes; rows without an id
-    stay as they are.
+    None of the clean prose goes: where it exceeds its share, it keeps the one
+    it has. Rows without an id stay as they are.
     """
     labelled = jobs.labelled_domains(docs, read_table(spark, folder, "labels"))
     tokenizer = jobs.tokenizer_file("word_bpe_49k.json")
-    rates = mixing.mixing_rates(docs, labelled, jobs.DOMAIN_WEIGHTS, work_dir(spark), tokenizer_json=tokenizer)
+    rates = mixing.mixing_rates(docs, labelled, jobs.DOMAIN_WEIGHTS, work_dir(spark), tokenizer_json=tokenizer, whole="prose")
     copies = rates.where("doc_id is not null").groupBy("doc_id").agg(F.first("copies").alias("_copies"))
     drawn = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))))
     return drawn.select(docs.columns)

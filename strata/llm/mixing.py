@@ -138,14 +138,15 @@ def domain_totals(scored: DataFrame, width: int, steps: list[np.ndarray]) -> np.
     return np.array(parts.agg(*[F.coalesce(F.sum(F.get("tokens", F.lit(k))), F.lit(0.0)) for k in range(width)]).first())
 
 
-def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float], budget: float = 1.0) -> list[np.ndarray]:
+def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float], budget: float = 1.0, whole: str | None = None) -> list[np.ndarray]:
     """Gradient steps towards ``targets`` (weights by domain) of ``budget`` times the corpus' tokens.
 
     ``scored`` has ``n_tokens`` and ``posteriors``, of documents or summed over those with equal posteriors.
     A step is one aggregation of as many numbers as there are domains. Each
     domain's error is measured against its present size, which keeps steps of
     full length stable. A domain without tokens stays below its target; if no
-    known domain has a weight, there are no steps and all rates stay 1.
+    known domain has a weight, there are no steps and all rates stay 1. The domain
+    ``whole`` is aimed at its present share at least; the others share the rest.
     """
     if any(weight < 0 for weight in targets.values()):
         raise ValueError("a domain's weight can't be negative")
@@ -153,7 +154,14 @@ def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float
     if not aim.sum():
         return []
     size = domain_totals(scored, len(domains), [])
-    wanted, steps = aim / aim.sum() * budget * size.sum(), []
+    aim = aim / aim.sum()
+    if whole in domains:
+        k = domains.index(whole)
+        share = size[k] / max(1, size.sum())
+        if aim[k] < share:
+            aim *= (1 - share) / (1 - aim[k])
+            aim[k] = share
+    wanted, steps = aim * budget * size.sum(), []
     now = size
     while len(steps) < STEPS and np.abs(now - wanted).max() > CLOSE * size.sum():
         steps.append((now - wanted) / np.maximum(size, 1))
@@ -162,7 +170,14 @@ def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float
 
 
 def mixing_rates(
-    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], folder: str, *, budget: float = 1.0, tokenizer_json: str | None = None
+    docs: DataFrame,
+    labelled: DataFrame,
+    targets: Mapping[str, float],
+    folder: str,
+    *,
+    budget: float = 1.0,
+    tokenizer_json: str | None = None,
+    whole: str | None = None,
 ) -> DataFrame:
     """The rate at which each document enters the mixture, and its number of copies.
 
@@ -172,12 +187,13 @@ def mixing_rates(
     ``n_tokens``, ``domain`` (the most likely one), ``posteriors`` by domain,
     ``rate`` and ``copies``: the rate's whole part, and one more with the
     probability of the rest, drawn from a hash of the id. Texts without words, or NULL, are
-    scored by the domains' frequencies. Repeated rows get the same rate.
+    scored by the domains' frequencies. Repeated rows get the same rate. No
+    document that is most likely of the domain ``whole`` has a rate below 1.
     """
     model = learn_domains(labelled)
     scored = stored(score_domains(docs, model, tokenizer_json), f"{folder}/scored")
     alike = stored(scored.groupBy("posteriors").agg(F.sum("n_tokens").alias("n_tokens")), f"{folder}/alike")
-    steps = fit_rates(alike, model.domains, targets, budget)
+    steps = fit_rates(alike, model.domains, targets, budget, whole)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,10 +203,13 @@ def mixing_rates(
     rated = scored.mapInArrow(rate, "doc_id long, n_tokens long, posteriors array<double>, rate double")
     names = F.array(*[F.lit(d) for d in model.domains]).cast("array<string>")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    rated = rated.withColumn("domain", F.get(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1))
+    if whole is not None:
+        rated = rated.withColumn("rate", F.when(F.col("domain") == whole, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate")))
     return rated.select(
         "doc_id",
         "n_tokens",
-        F.get(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1).alias("domain"),
+        "domain",
         F.map_from_arrays(names, "posteriors").alias("posteriors"),
         "rate",
         (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).alias("copies"),

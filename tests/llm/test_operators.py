@@ -319,6 +319,17 @@ def test_leaks_of_items_shorter_than_a_window(spark):
     assert leaks(spark, texts, ["What is 7 + 5?", "Who wrote Hamlet?", "Who wrote Faust?"]) == [(0, 0), (2, 1), (2, 2)]
 
 
+def test_mixture_keeps_every_clean_document_of_a_clean_corpus(spark):
+    import corpus_pipeline
+
+    root = folder("sf0.001")
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    clean = documents.join(labels.where("quality = 1 and toxic = 0"), "doc_id", "left_semi")
+    junk = documents.join(labels.where("quality = 0 and toxic = 0"), "doc_id", "left_semi").orderBy("doc_id").limit(3)
+    mixed = corpus_pipeline.mix_to_weights(spark, clean.unionByName(junk).select(documents.columns), root)
+    assert clean.count() > 50 and clean.join(mixed, "doc_id", "left_anti").count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
