@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
+    centroids,
     chat_format,
     decontamination,
+    fill_middle,
     language_id,
+    language_model,
     mixing,
     near_duplicates,
     quality,
@@ -123,3 +126,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_formats(conversations: DataFrame, out: str) -> DataFrame:
     """Conversations formatted for training, stored under ``out`` and read back as digests."""
     return chat_format.conversation_digests(stored(chat_format.format_turns(conversations), f"{out}/turns"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, from vectors drawn by a hash of their ids."""
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"), drawn, work_dir(spark), clusters=8, rounds=10, width=64, scale=1024)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them; the rest stay held out."""
+    docs = read_table(spark, folder, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores = language_model.score_texts(docs, ~held, work_dir(spark))
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training and restored from the result, as digests."""
+    found = fill_middle.restore_texts(fill_middle.fill_middle(read_table(spark, folder, "documents"), seed=7))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
