@@ -31,12 +31,6 @@ def decimal_or_null(c: str | Column) -> Column:
     return F.when(is_decimal_text(src), F.trim(src).try_cast("double"))
 
 
-def integer_or_null(c: str | Column, type_name: str = "bigint") -> Column:
-    """Text to an integer type when it is a plain signed integer in range."""
-    src = _col(c)
-    return F.when(is_plain_integer(src), src.try_cast(type_name))
-
-
 def parse_percent(c: str | Column, zero_token: str = "None") -> Column:
     """Percentage text to a fraction.
 

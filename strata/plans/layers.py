@@ -22,8 +22,8 @@ from strata.operators.joins import bounded_broadcast
 from strata.plans import analyses as A
 from strata.plans import deliveries as D
 from strata.plans import survey as S
-from strata.sources import csv_lines
-from strata.sources.layers import layer_manifest, parquet_overwrite, remove_own, replace_partitions
+from strata.sources import csv_files, csv_lines
+from strata.sources.layers import layer_manifest, overlap, parquet_overwrite, remove_own, replace_partitions
 
 BRONZE_COLUMNS = [*S.SURVEY_COLUMNS, *S.DELIVERY_COLUMNS]
 
@@ -98,7 +98,7 @@ def bronze_from_files(spark: SparkSession, path: str, deliveries: DataFrame | No
     """
     if deliveries is None:
         deliveries = spark.createDataFrame([], "file_name string, delivery_id bigint, school_id bigint, term string")
-    return with_delivery(csv_lines.typed_files(spark, path, S.SURVEY_FIELDS), deliveries).select(*BRONZE_COLUMNS)
+    return with_delivery(csv_files.typed_files(spark, path, S.SURVEY_FIELDS), deliveries).select(*BRONZE_COLUMNS)
 
 
 def rows_per_file(lines: DataFrame, deliveries: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
@@ -150,9 +150,10 @@ def build_silver(bronze: DataFrame, out: str, reports: str | None = None) -> Lay
     """Clean ``bronze`` into the silver layer at ``out``.
 
     The NULL profile of the input and the row counts before and after the id
-    exclusion are observed during the write itself. Blocking before the
-    write: the result must have exactly the silver columns, at least one row,
-    and no missing or excluded id (one aggregation that reads only Id).
+    exclusion are observed during the write itself, so the input is read once.
+    Before the new layer takes the old one's place it must have exactly the
+    silver columns, at least one row, and no missing or excluded id (one
+    aggregation that reads only the stored Id).
     """
     spark = bronze.sparkSession
     obs = Observation("silver_input")
@@ -161,19 +162,9 @@ def build_silver(bronze: DataFrame, out: str, reports: str | None = None) -> Lay
     observed = bronze.observe(obs, *metrics)
     silver = S.clean(observed)
     expected = [c for c in S.SILVER_COLUMNS if c in silver.columns]
-    _block_on(
-        quality.check_columns(silver, expected, "silver", exact=True).unionByName(
-            quality.check_report(
-                S.clean(bronze),
-                [
-                    quality.row_count_check("silver", 1),
-                    quality.not_null_check("Id"),
-                    quality.forbidden_value_check("Id", S.EXCLUDED_IDS),
-                ],
-            )
-        )
-    )
-    parquet_overwrite(silver, out)
+    _block_on(quality.check_columns(silver, expected, "silver", exact=True))
+    checks = [quality.row_count_check("silver", 1), quality.not_null_check("Id"), quality.forbidden_value_check("Id", S.EXCLUDED_IDS)]
+    parquet_overwrite(silver, out, check=lambda stored: _block_on(quality.check_report(stored, checks)))
     values = obs.get
     run = LayerRun(out, metrics={k: int(v) for k, v in values.items()})
     if reports is not None:
@@ -279,6 +270,30 @@ def refresh_from_files(spark: SparkSession, path: str, root: str, deliveries: Da
     return build_layers(bronze_from_files(spark, path, deliveries), root)
 
 
+def files_to_layers(spark: SparkSession, source: str, bronze: str, silver: str, gold: str) -> dict[str, LayerRun]:
+    """Bronze, silver and gold, each in a folder of its own, from the CSV file or folder at ``source``.
+
+    Bronze has the survey columns and ``source_file``; no deliveries are
+    needed. Gold's detail rows are in ``<gold>/detail``, its results beside
+    them. Each layer is built from the stored one before and replaces the old
+    one when complete. A folder that is, holds or lies in the source or
+    another layer is refused before anything is written.
+    """
+    folders = [source, bronze, silver, gold]
+    for k, one in enumerate(folders):
+        for other in folders[:k]:
+            if overlap(spark, one, other):
+                raise ValueError(f"refusing to write to {one}: it overlaps with {other}")
+    names = [*S.SURVEY_COLUMNS, "source_file"]
+    rows = csv_files.typed_files(spark, source, S.SURVEY_FIELDS).withColumnRenamed("file_name", "source_file").select(*names)
+    _block_on(quality.check_columns(rows, names, "bronze", exact=True))
+    parquet_overwrite(rows, bronze, check=lambda stored: _block_on(quality.check_report(stored, [quality.row_count_check("bronze", 1)])))
+    runs = {"bronze": LayerRun(bronze)}
+    runs["silver"] = build_silver(spark.read.parquet(bronze), silver)
+    runs["gold"] = publish_gold(spark.read.parquet(silver), gold)
+    return runs
+
+
 def build_layers(bronze: DataFrame, root: str) -> dict[str, LayerRun]:
     """Store ``bronze`` under ``root``, then build silver and gold from it."""
     spark = bronze.sparkSession

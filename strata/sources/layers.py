@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ def _located(spark: SparkSession, path: str) -> tuple:
     return store, store.makeQualified(found)
 
 
+def real_path(spark: SparkSession, path: str):
+    """The path as Hadoop sees it, with links followed where it is on the driver's own disk."""
+    found = _located(spark, path)[1]
+    if found.toUri().getScheme() != "file":
+        return found
+    return _located(spark, spark._jvm.java.io.File(found.toUri().getPath()).getCanonicalPath())[1]
+
+
 def _same_or_inside(inner, outer) -> bool:
     """Whether one qualified path equals another or lies below it."""
     while inner is not None:
@@ -39,10 +47,13 @@ def input_roots(df: DataFrame) -> list[str]:
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """True when a folder that ``df`` reads equals ``path``, holds it or lies in it."""
-    spark = df.sparkSession
-    _, target = _located(spark, path)
-    sources = [_located(spark, root)[1] for root in input_roots(df)]
-    return any(_same_or_inside(s, target) or _same_or_inside(target, s) for s in sources)
+    return any(overlap(df.sparkSession, root, path) for root in input_roots(df))
+
+
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same folder or one lies in the other, however they are written."""
+    a, b = real_path(spark, one), real_path(spark, other)
+    return _same_or_inside(a, b) or _same_or_inside(b, a)
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
@@ -57,30 +68,39 @@ def remove_own(spark: SparkSession, path: str) -> None:
     store.delete(found, True)
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+def parquet_overwrite(
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, check: Callable[[DataFrame], None] | None = None
+) -> str | None:
     """Replace the layer at ``path`` with ``df``, refusing a path that is also an input.
 
     The new layer is written beside the old one and takes its place when it is
-    complete; a write that fails leaves the old layer as it was. The replaced
+    complete and ``check``, which gets it as stored, raises nothing. Whatever
+    fails, the old layer stays or is put back. The replaced
     layer stays beside it as ``_<name>.old-<id>``, hidden from Spark's
-    readers, until its owner removes it.
+    readers, until its owner removes it; its path is returned.
     """
     refuse_self_overwrite(df, path)
     spark = df.sparkSession
     store, target = _located(spark, path)
     run = uuid.uuid4().hex[:12]
     beside = f"{target.getParent()}/_{target.getName()}"
-    staged = f"{beside}.new-{run}"
+    staged, replaced = f"{beside}.new-{run}", None
     rows = df.hint("rebalance", *partition_by) if partition_by else df
     try:
         rows.write.partitionBy(*(partition_by or [])).parquet(staged)
+        if check is not None:
+            check(spark.read.schema(df.schema).parquet(staged))
+        if store.exists(target):
+            _renamed(store, target, _located(spark, f"{beside}.old-{run}")[1])
+            replaced = f"{beside}.old-{run}"
+        _renamed(store, _located(spark, staged)[1], target)
     except Exception:
+        if replaced is not None:
+            _renamed(store, _located(spark, replaced)[1], target)
         remove_own(spark, staged)
         raise
-    if store.exists(target):
-        _renamed(store, target, _located(spark, f"{beside}.old-{run}")[1])
-    _renamed(store, _located(spark, staged)[1], target)
     spark.catalog.refreshByPath(path)
+    return replaced
 
 
 def _renamed(store, old, new) -> None:

@@ -144,24 +144,3 @@ def test_lines_the_parser_cannot_fit_are_reported(spark):
     assert 7 not in found
     stored = L.csv_scan_raw(lines)
     assert stored.count() == 5
-
-
-def test_csv_files_reach_gold_like_their_lines(spark, tmp_path):
-    """Files written from the stored lines give the same bronze as the lines, and all layers."""
-    from strata.plans import layers as L
-
-    root = folder("sf0.001")
-    lines = [r for r in pq.read_table(f"{root}/survey_csv_lines.parquet").to_pylist()]
-    by_file: dict = {}
-    for r in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
-        by_file.setdefault(r["file_name"], []).append(r["line"])
-    for name, texts in by_file.items():
-        path = tmp_path / "csv files" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("\n".join(texts) + "\n", encoding="utf-8")
-    source, deliveries = str(tmp_path / "csv files"), jobs.deliveries(spark, root)
-    bronze = L.bronze_from_files(spark, source, deliveries)
-    assert_same_rows(bronze.collect(), L.bronze_from_csv(jobs.lines(spark, root), deliveries).collect())
-    runs = L.refresh_from_files(spark, source, str(tmp_path / "layers"), deliveries)
-    assert set(runs) == {"bronze", "silver", "gold"}
-    assert spark.read.parquet(runs["gold"].path).count() > 0

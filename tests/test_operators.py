@@ -53,12 +53,10 @@ def test_correlation_guards(spark):
 def test_project_work_and_sports(spark):
     df = spark.createDataFrame([("No", 1), ("No", 2), ("No", 6), ("Yes", 4), ("Yes", None)], "Project_work string, Grade_Numeric bigint")
     assert [tuple(r) for r in A.grade_by_project_work(df).collect()] == [("No", 3.0), ("Yes", 4.0)]
-    sports = spark.createDataFrame(
-        [("Yes", 6), ("Yes", 5), ("No", 6), ("No", 5), ("No", 4), ("No", None), (None, 5)],
-        "Sports_activity string, Grade_Numeric bigint",
-    )
+    answers = {"Yes": [8, 7, 4, 0, None], "No": [3, 1], " yes": [5], None: [None]}
+    sports = spark.createDataFrame([(a, g) for a, grades in answers.items() for g in grades], "Sports_activity string, Grade_Numeric bigint")
     got = A.sports_high_performance(sports).collect()
-    assert_same_rows(got, [("Yes", 2, 2, 100.0), ("No", 4, 2, 50.0), (None, 1, 1, 100.0)])
+    assert_same_rows(got, [("Yes", 5, 2, 40.0), ("No", 2, 0, 0.0), (" yes", 1, 1, 100.0), (None, 1, 0, 0.0)])
 
 
 def test_rate_rounds_half_up(spark):
