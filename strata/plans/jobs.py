@@ -17,7 +17,7 @@ from strata.operators import quality
 from strata.plans import analyses as A
 from strata.plans import deliveries as D
 from strata.plans import layers as L
-from strata.plans import models
+from strata.plans import models, students
 from strata.plans import survey as S
 from strata.sources.tables import read_table, work_dir
 
@@ -240,6 +240,33 @@ def hours_imputation(spark, root):
     return models.hours_imputation(silver_rows(spark, root))
 
 
+def hours_imputation_accuracy(spark, root):
+    """Imputed against known study hours of held-out (odd-id) students; the errors' means are stored beside."""
+    silver = silver_rows(spark, root)
+    models.hours_imputation_report(silver).write.parquet(f"{work_dir(spark)}/reports/hours_imputation")
+    return models.hours_imputation_accuracy(silver)
+
+
+def hours_imputation_report(spark, root):
+    """Mean absolute error of imputed study hours beside that of the mean hours."""
+    return models.hours_imputation_report(silver_rows(spark, root))
+
+
+def next_term_grade_forecast(spark, root):
+    """Each student's grade in the newest term, forecast from their earlier terms."""
+    return students.next_term_grade_forecast(silver_rows(spark, root))
+
+
+def adjusted_grade_effects(spark, root):
+    """How much each factor goes with a higher or lower grade, all others held equal."""
+    return students.adjusted_grade_effects(D.silver_current(responses(spark, root), deliveries(spark, root)))
+
+
+def grade_change_by_habit_change(spark, root):
+    """Change of grade between terms, by the answer then and now of every factor."""
+    return students.grade_change_by_habit_change(D.silver_current(responses(spark, root), deliveries(spark, root)))
+
+
 # --------------------------------------------------------- stored rows and deliveries
 
 

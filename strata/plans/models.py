@@ -7,11 +7,14 @@ with an odd Id are scored, so every score is on students the model never saw.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.models import (
@@ -133,22 +136,62 @@ IMPUTE_FEATURES = FeatureSpec(
 )
 
 
-def hours_imputation(silver: DataFrame, valid_hours: tuple[float, float] = (0, 60)) -> DataFrame:
-    """Silver rows with missing study hours filled from a model of the other answers.
+@dataclass
+class HoursModel:
+    """Study hours as a linear function of a student's other answers."""
+
+    means: Mapping[str, float]
+    coefficients: Sequence[float]
+    intercept: float
+
+    def imputed(self, rows: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, Column]:
+        """``rows`` with the features beside the columns ``keep``, and the expression of their hours, never below 0."""
+        scored = feature_frame(rows, IMPUTE_FEATURES, self.means, keep)
+        return scored, F.greatest(linear_score(feature_names(scored), self.coefficients, self.intercept), F.lit(0.0))
 
-    A linear model of hours on grade, attendance, the yes/no answers, age and
-    scholarship is fitted on the rows that report hours within ``valid_hours``
-    (both ends included; sentinels and impossible values would bend the fit); its prediction, kept at 0 or above,
-    fills the missing hours. ``hours_imputed`` marks the filled rows.
+
+def learn_hours(rows: DataFrame, valid_hours: tuple[float, float] = (0, 60)) -> HoursModel:
+    """Fit study hours on grade, attendance, the yes/no answers, age and scholarship.
+
+    Only rows that report hours within ``valid_hours`` count (both ends
+    included); sentinels and impossible values would bend the fit. Without any,
+    the hours are 0.
     """
-    known = silver.where(F.col(HOURS).between(*valid_hours))
+    known = rows.where(F.col(HOURS).between(*valid_hours))
     means = numeric_means(known, IMPUTE_FEATURES.numeric)
-    train_f = with_features(known.withColumn("label", F.col(HOURS)), IMPUTE_FEATURES, means, ["label"])
-    model = fit_on(train_f, LinearRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))
-    scored = feature_frame(silver, IMPUTE_FEATURES, means, silver.columns)
-    pred = linear_score(feature_names(scored), model.coefficients.toArray(), model.intercept)
-    fill = F.greatest(pred, F.lit(0.0))
+    if known.isEmpty():
+        return HoursModel(means, [], 0.0)
+    train = with_features(known.withColumn("label", F.col(HOURS)), IMPUTE_FEATURES, means, ["label"])
+    model = fit_on(train, LinearRegression(maxIter=100, regParam=1e-4, featuresCol="features", labelCol="label"))
+    return HoursModel(means, model.coefficients.toArray().tolist(), model.intercept)
+
+
+def hours_imputation(silver: DataFrame, valid_hours: tuple[float, float] = (0, 60)) -> DataFrame:
+    """Silver rows with missing study hours filled by ``learn_hours``; ``hours_imputed`` marks the filled rows."""
+    scored, fill = learn_hours(silver, valid_hours).imputed(silver, silver.columns)
     return scored.select(
         *[F.coalesce(F.col(HOURS), fill).alias(HOURS) if c == HOURS else F.col(c) for c in silver.columns],
         F.col(HOURS).isNull().alias("hours_imputed"),
     )
+
+
+def hours_imputation_accuracy(silver: DataFrame) -> DataFrame:
+    """Imputed against known study hours of students with an odd id, learned from those with an even id alone.
+
+    One row per held-out row with known hours, however odd the value: the
+    imputation never sees them. ``error`` is imputed minus actual.
+    """
+    held_out = silver.where((F.col("Id") % 2 != 0) & F.col(HOURS).isNotNull())
+    scored, fill = learn_hours(silver.where(F.col("Id") % 2 == 0)).imputed(held_out, [*SCORED_KEYS, HOURS])
+    scored = scored.select(*SCORED_KEYS, F.col(HOURS).alias("actual"), fill.alias("imputed"))
+    return scored.withColumn("error", F.col("imputed") - F.col("actual"))
+
+
+def hours_imputation_report(silver: DataFrame) -> DataFrame:
+    """Rows scored by ``hours_imputation_accuracy``, their mean absolute error, and that of the training rows' mean hours."""
+    mean = silver.where((F.col("Id") % 2 == 0)).agg(F.avg(HOURS)).first()[0]
+    return hours_imputation_accuracy(silver).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("actual") - F.lit(mean))).alias("error_of_the_mean"),
+    )
