@@ -8,6 +8,8 @@ trigger to keep it running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from strata.functions.numbers import rate_percent
 from strata.plans import layers as L
 from strata.plans import survey as S
 from strata.sources import csv_lines
+from strata.sources.layers import parquet_overwrite, remove_own
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -31,7 +34,7 @@ def landed(spark: SparkSession, path: str, schema: str | StructType, files_per_t
     )
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def started(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -57,7 +60,7 @@ def ingest_csv_stream(
     lines = landed(spark, landing, LINES_SCHEMA, files_per_trigger)
     typed = csv_lines.typed_rows(lines, S.SURVEY_FIELDS)
     writer = typed.writeStream.format("parquet").option("path", bronze_path).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    return started(writer, checkpoint, trigger)
 
 
 def ingested_rows(spark: SparkSession, bronze_path: str, deliveries: DataFrame) -> DataFrame:
@@ -81,15 +84,29 @@ def clean_stream(
     """Clean newly loaded survey rows by the silver rules and append them to silver."""
     rows = landed(spark, landing, schema, files_per_trigger)
     writer = S.clean(rows).writeStream.format("parquet").option("path", silver_path).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    return started(writer, checkpoint, trigger)
+
+
+def replaced_each_time(path: str) -> Callable[[DataFrame], None]:
+    """A function that replaces the result at ``path`` whole, so that readers always find a complete one.
+
+    Of the results that it replaces it removes those it wrote itself.
+    """
+    written = False
+
+    def replace(result: DataFrame) -> None:
+        nonlocal written
+        replaced = parquet_overwrite(result, path)
+        if written and replaced is not None:
+            remove_own(result.sparkSession, replaced)
+        written = True
 
+    return replace
 
-def _overwrite_each_batch(path: str, finish=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(path)
 
-    return write
+def _each_batch(path: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    replace = replaced_each_time(path)
+    return lambda batch, _: replace(finish(batch))
 
 
 def sports_by_term_stream(
@@ -116,8 +133,8 @@ def sports_by_term_stream(
     def finish(batch: DataFrame) -> DataFrame:
         return batch.withColumn("high_performance_rate", rate_percent("high_performers", "student_count"))
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_path, finish))
-    return _start(writer, checkpoint, trigger)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_each_batch(out_path, finish))
+    return started(writer, checkpoint, trigger)
 
 
 def delivery_audit_stream(
@@ -160,5 +177,5 @@ def delivery_audit_stream(
             F.array_max(loads).alias("last_loaded_at"),
         )
 
-    writer = seen.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_path, finish))
-    return _start(writer, checkpoint, trigger)
+    writer = seen.writeStream.outputMode("complete").foreachBatch(_each_batch(out_path, finish))
+    return started(writer, checkpoint, trigger)
