@@ -8,6 +8,8 @@ target weights.
 
 from __future__ import annotations
 
+import functools
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -17,23 +19,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.token_files import piece_ids
-from strata.llm.words import ASCII_LOWER, WORD, WordHashes, slices
+from strata.llm.token_files import LENGTH, PIECE, SETTLED, WORDS, piece_ids
+from strata.llm.words import WORD, WordHashes, slices
 
-#: Buckets that words are hashed to, and labelled documents that the classifier is fitted on, at most about so many.
+#: Buckets that words are hashed to, and labelled documents that the classifier is fitted on, about so many at most.
 BUCKETS, TRAINING_DOCS = 1 << 16, 10_000
 #: Decimals of a posterior, so that documents alike in all domains can be summed before the rates are fitted.
 DECIMALS = 3
-#: Gradient steps of the rates at most, and the distance from every target share at which they stop.
-STEPS, CLOSE = 60, 1e-4
+#: Gradient steps of the rates at most, the distance from every target share at which they stop, and the least change of a share by which they go on.
+STEPS, CLOSE, CHANGE = 60, 1e-4, 1e-5
 
 
-def word_buckets(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, list[str]]:
-    """Buckets of the distinct words (letters and digits, lower case) and all words of the whole text."""
-    words = WORD.findall((text or "").translate(ASCII_LOWER))
-    kinds = {w.strip(".,;:!?\"'()[]") for w in set(words)}
-    codes = np.fromiter(map(hashes.__getitem__, kinds), np.uint64, len(kinds))
-    return np.unique(codes & np.uint64(BUCKETS - 1)).astype(np.int32), words
+class WordFacts(dict):
+    """Bucket of each word (without punctuation around it) in the lower bits, and its number of tokens above."""
+
+    def __init__(self, tokenizer_json: str | None):
+        super().__init__()
+        self.pieces, self.hashes = piece_ids(tokenizer_json) if tokenizer_json else None, WordHashes(0)
+
+    def __missing__(self, word: str) -> int:
+        tokens = sum(len(self.pieces[p]) for p in PIECE.findall(word.lower())) // 4 if self.pieces is not None else 1
+        facts = tokens * BUCKETS + self.hashes[word.strip(".,;:!?\"'()[]")] % BUCKETS
+        if len(word) <= LENGTH and len(self) < WORDS:
+            self[word] = facts
+        return facts
+
+    def of(self, text: str | None) -> tuple[np.ndarray, int]:
+        """Buckets of the distinct words of the whole text (A-Z in lower case), and its number of tokens; without a tokenizer, of words."""
+        text = text or ""
+        lower = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+        settled = SETTLED.fullmatch(text) is not None
+        words = lower.split() if settled else WORD.findall(lower)
+        facts = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.pieces is None or (settled and "<|" not in text):
+            tokens = int((facts // BUCKETS).sum())
+        else:
+            tokens = len(self.pieces.encode(text)) // 4
+        return np.unique(facts % BUCKETS), tokens
+
+
+@functools.lru_cache(maxsize=1)
+def word_facts(tokenizer_json: str | None) -> WordFacts:
+    """One table per Python worker, which later tasks go on with."""
+    return WordFacts(tokenizer_json)
 
 
 @dataclass
@@ -52,59 +80,67 @@ class DomainModel:
         return np.round(odds / odds.sum(), DECIMALS)
 
 
+def training_rows(labelled: DataFrame, rows: int) -> tuple[DataFrame, dict[str, int]]:
+    """About ``rows`` rows with a text and a domain at most, and how many each domain has.
+
+    Beyond that number each domain gives an equal part, drawn row by row, so a
+    rare domain is learned at every size and no text is drawn for its copies.
+    """
+    labelled = labelled.where("text is not null and domain is not null")
+    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("domain").cast("string").alias("domain"))
+    sizes = {row.domain: row["count"] for row in labelled.groupBy("domain").count().collect()}
+    if sum(sizes.values()) > rows:
+        labelled = labelled.sampleBy("domain", {d: min(1.0, rows / len(sizes) / n) for d, n in sizes.items()}, seed=7)
+    return labelled, sizes
+
+
 def learn_domains(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> DomainModel:
-    """Fit the classifier on ``(text, domain)`` rows.
+    """Fit the classifier on ``(text, domain)`` rows, about ``training_docs`` at most.
 
-    Above ``training_docs`` rows, texts are chosen by their hash, so that about
-    so many reach the driver, as word buckets. Rows without a domain are left
-    out; from no rows comes a model without domains.
+    They reach the driver as word buckets, and weigh as many rows as they stand
+    for. Rows without a text or domain are left out; from no rows comes a model
+    without domains.
     """
-    labelled = labelled.where("domain is not null").select(F.col("text").cast("string").alias("text"), F.col("domain").cast("string").alias("domain"))
-    rows = labelled.count()
-    if rows > training_docs:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(rows)) < training_docs)
+    labelled, sizes = training_rows(labelled, training_docs)
+    domains = sorted(sizes)
+    if not domains:
+        return DomainModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        facts = word_facts(None)
         for batch in slices(batches):
-            found = [word_buckets(t.as_py(), hashes)[0].tobytes() for t in batch["text"]]
+            found = [facts.of(t.as_py())[0].astype(np.int32).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["domain"]], ["words", "domain"])
 
     sample = labelled.mapInArrow(measure, "words binary, domain string").toArrow()
-    names = np.array(sample["domain"].to_pylist(), str)
-    domains, truth = np.unique(names, return_inverse=True)
-    if not len(domains):
-        return DomainModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    truth = np.searchsorted(domains, np.array(sample["domain"].to_pylist(), str))
     sets = [np.frombuffer(w, np.int32) for w in sample["words"].to_pylist()]
-    owner, words = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    owner, words = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([np.empty(0, np.int32), *sets])
+    size, drawn = np.array([sizes[d] for d in domains], float), np.bincount(truth, minlength=len(domains))
+    share = (size / np.maximum(drawn, 1))[truth][:, None] / size.sum()
     wanted = np.eye(len(domains))[truth]
-    weights, bias = np.zeros((BUCKETS, len(domains))), np.log(wanted.mean(axis=0))
+    weights, bias = np.zeros((BUCKETS, len(domains))), np.log(size / size.sum())
     seen, pace = np.full((BUCKETS, len(domains)), 1e-8), 0.3
     for _ in range(40):
         scores = np.stack([np.bincount(owner, weights[words, k], len(sets)) for k in range(len(domains))], axis=1) + bias
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - wanted) / len(sets)
+        error = (odds / odds.sum(axis=1, keepdims=True) - wanted) * share
         slope = np.stack([np.bincount(words, error[owner, k], BUCKETS) for k in range(len(domains))], axis=1) + 1e-4 * weights
         seen += slope**2
         weights -= pace * slope / np.sqrt(seen)
-    return DomainModel(domains.tolist(), weights.astype(np.float32), bias)
+    return DomainModel(domains, weights.astype(np.float32), bias)
 
 
 def score_domains(docs: DataFrame, model: DomainModel, tokenizer_json: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens`` (of the whole text; its words without a tokenizer) and ``posteriors`` of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, pieces = WordHashes(), piece_ids(tokenizer_json) if tokenizer_json else None
-
-        def measure(text: str | None) -> tuple[int, np.ndarray]:
-            buckets, words = word_buckets(text, hashes)
-            return pieces.count(text or "", words) if pieces is not None else len(words), model.posteriors(buckets)
-
+        facts = word_facts(tokenizer_json)
         for batch in slices(batches):
-            found = [measure(t.as_py()) for t in batch["text"]]
+            buckets, tokens = zip(*[facts.of(t.as_py()) for t in batch["text"]]) if len(batch) else ((), ())
+            posteriors = [model.posteriors(b) for b in buckets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([p for _, p in found], pa.list_(pa.float64()))],
-                ["doc_id", "n_tokens", "posteriors"],
+                [batch["doc_id"], pa.array(tokens, pa.int64()), pa.array(posteriors, pa.list_(pa.float64()))], ["doc_id", "n_tokens", "posteriors"]
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
@@ -145,7 +181,8 @@ def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float
     A step is one aggregation of as many numbers as there are domains. Each
     domain's error is measured against its present size, which keeps steps of
     full length stable. A domain without tokens stays below its target; if no
-    known domain has a weight, there are no steps and all rates stay 1. The domain
+    known domain has a weight, there are no steps and all rates stay 1. Targets
+    that no rates meet end where steps no longer change the shares; those reached are logged. The domain
     ``whole`` is aimed at its present share at least; the others share the rest.
     """
     if any(weight < 0 for weight in targets.values()):
@@ -163,9 +200,12 @@ def fit_rates(scored: DataFrame, domains: list[str], targets: Mapping[str, float
             aim[k] = share
     wanted, steps = aim * budget * size.sum(), []
     now = size
-    while len(steps) < STEPS and np.abs(now - wanted).max() > CLOSE * size.sum():
+    moved = np.inf
+    while len(steps) < STEPS and np.abs(now - wanted).max() > CLOSE * size.sum() and moved > CHANGE * size.sum():
         steps.append((now - wanted) / np.maximum(size, 1))
-        now = domain_totals(scored, len(domains), steps)
+        before, now = now, domain_totals(scored, len(domains), steps)
+        moved = np.abs(now - before).max()
+    logging.getLogger(__name__).info("shares after %d steps: %s", len(steps), dict(zip(domains, now / max(1, now.sum()))))
     return steps
 
 
@@ -184,7 +224,7 @@ def mixing_rates(
     ``docs`` has ``doc_id`` and ``text``, ``labelled`` has ``text`` and
     ``domain``; ``targets`` gives each domain's weight, a share of the tokens
     that the tokenizer makes, or of the words without one. Returns ``doc_id``,
-    ``n_tokens``, ``domain`` (the most likely one), ``posteriors`` by domain,
+    ``n_tokens``, ``domain`` (the most likely one, of equals the first by name), ``posteriors`` by domain,
     ``rate`` and ``copies``: the rate's whole part, and one more with the
     probability of the rest, drawn from a hash of the id. Texts without words, or NULL, are
     scored by the domains' frequencies. Repeated rows get the same rate. No

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from strata.llm.token_counts import load
 from strata.operators.joins import bounded_broadcast
 
+COLUMNS = "doc_id long, file_start long, n_tokens long, ids array<int>"
+#: Table of the ids before each file, in a folder that readers of the token files pass over.
+STARTS = "_starts"
 #: Rows per entry of the ORC row index, and bytes of a stripe.
 INDEX_ROWS, STRIPE_BYTES = 1_000, 64 << 20
 #: Encoded words and pieces that a worker remembers (the first it meets, so the frequent ones), and the length up to which it does.
@@ -75,12 +78,6 @@ class PieceIds(dict):
             return b"".join(map(self.words.__getitem__, text.split()))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
-    def count(self, text: str, words: list[str]) -> int:
-        """Ids of the whole text, whose words between ASCII white space are ``words``, in any case of A-Z."""
-        if "<|" not in text and SETTLED.fullmatch(text):
-            return sum(map(len, map(self.words.__getitem__, words))) // 4
-        return len(self.encode(text)) // 4
-
 
 @functools.lru_cache(maxsize=1)
 def piece_ids(tokenizer_json: str) -> PieceIds:
@@ -91,7 +88,7 @@ def piece_ids(tokenizer_json: str) -> PieceIds:
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id``, and write the documents in ascending ``doc_id`` order to ``path``.
 
-    The columns are ``doc_id``, ``file_start`` (ids before the document in its
+    ``path`` is new. The columns are ``doc_id``, ``file_start`` (ids before the document in its
     file), ``n_tokens`` and ``ids``. A NULL text is empty and gives the end id
     alone. Rows without an id come first; repeated rows are all written.
     """
@@ -109,23 +106,29 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 start += int(offsets[-1])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, "doc_id long, file_start long, n_tokens long, ids array<int>")
+    encoded = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, COLUMNS)
     (
         encoded.write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.row.index.stride", INDEX_ROWS)
         .option("orc.stripe.size", STRIPE_BYTES)
+        .option("maxRecordsPerFile", 0)
         .orc(path)
     )
+    rows = docs.sparkSession.read.schema(COLUMNS).orc(path).withColumn("file", F.col("_metadata.file_name"))
+    files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.max(F.col("file_start") + F.col("n_tokens")).alias("size"))
+    before = W.orderBy("first").rowsBetween(W.unboundedPreceding, -1)
+    files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")).write.parquet(f"{path}/{STARTS}")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``, as stored under ``path``."""
-    rows = spark.read.schema("doc_id long, file_start long, n_tokens long, ids array<int>").orc(path)
-    rows = rows.withColumn("file", F.col("_metadata.file_name"))
-    files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.max(F.col("file_start") + F.col("n_tokens")).alias("size"))
-    before = W.orderBy("first").rowsBetween(W.unboundedPreceding, -1)
-    bases = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return rows.join(bounded_broadcast(bases), "file").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids")
+    """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``, as stored under ``path``.
+
+    A filter on ``doc_id`` reaches the files, whose indexes leave out the
+    stripes without the document; the files' starts are read from a small table.
+    """
+    rows = spark.read.schema(COLUMNS).orc(path).withColumn("file", F.col("_metadata.file_name"))
+    starts = spark.read.schema("file string, base long").parquet(f"{path}/{STARTS}")
+    return rows.join(bounded_broadcast(starts), "file").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
