@@ -10,6 +10,7 @@ of the item must stand for one value throughout.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
@@ -38,6 +39,8 @@ COMMON = (
 ).split()
 #: A place before all offsets, to which a document's first occurrences are the nearest.
 BEFORE = -(1 << 40)
+#: Letters of scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese and Chinese), each a word of its own.
+UNSPACED = "[\\x{E00}-\\x{EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{3040}-\\x{30FF}\\x{3400}-\\x{9FFF}\\x{F900}-\\x{FAFF}\\x{20000}-\\x{3FFFF}]"
 _SPACE = "[\\x20\\x09-\\x0D]"
 _WORD = "[^\\x20\\x09-\\x0D]"
 
@@ -50,7 +53,10 @@ def template_words(text: Column) -> tuple[Column, Column]:
     it is a common one. The rest of the text has no say in that, so a copy has
     the same template wherever it lies.
     """
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]+(?!{_WORD})", "")
+    text = F.coalesce(text, F.lit(""))
+    spaced = F.regexp_replace(text, f"(?=[\\x{{E00}}-\\x{{3FFFF}}])({UNSPACED})", " $1 ")
+    text = F.when(F.octet_length(text) == F.length(text), text).otherwise(spaced)
+    plain = F.regexp_replace(text, f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]+(?!{_WORD})", "")
     attached = f"(\\p{{N}}[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*+)(?=\\p{{L}})(?<!\\p{{L}}{_WORD}{{1,16}})"
     plain = F.regexp_replace(plain, attached, "$1 ")
     number = F.regexp_replace(plain, f"(?<!{_WORD})[^\\p{{L}}\\p{{N}}\\x20\\x09-\\x0D]*\\p{{N}}[^\\p{{L}}\\x20\\x09-\\x0D]*(?!{_WORD})", NUMBER)
@@ -89,6 +95,26 @@ def slots(templates: Column, words: Column, start: Column, width: int) -> Column
     return F.filter(inside, lambda x: x.isNotNull())
 
 
+def rarest_windows(wanted: DataFrame, coverage: float) -> DataFrame:
+    """Of each item's windows ``(item_id, of, window)`` those that the fewest items have, just so many that a document with enough of all holds one."""
+    items = wanted.groupBy("window").agg(F.count("*").alias("items"))
+    rank = F.row_number().over(W.partitionBy("item_id", "of").orderBy("items", "window"))
+    ranked = wanted.join(items, "window").withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= F.col("of") - F.ceil(coverage * F.col("of")) + 1).select("item_id", "of", "window")
+
+
+def covered_items(seen: DataFrame, wanted: DataFrame, coverage: float, folder: str) -> DataFrame:
+    """Pairs of a document and an item with the share of the item's windows that the document has, if it is ``coverage`` or more.
+
+    Only an item's rarest windows lead to it, so windows that many items share
+    cost no more than others.
+    """
+    hits = stored(seen.join(bounded_broadcast(wanted.select("window").distinct()), "window", "left_semi").distinct(), f"{folder}/hits")
+    found = hits.join(bounded_broadcast(rarest_windows(wanted, coverage)), "window").select("doc_id", "item_id", "of").distinct()
+    matched = found.join(bounded_broadcast(wanted), ["item_id", "of"]).join(hits, ["doc_id", "window"]).groupBy("doc_id", "item_id", "of").count()
+    return matched.where(F.col("count") >= coverage * F.col("of")).select("doc_id", "item_id", "of", (F.col("count") / F.col("of")).alias("coverage"))
+
+
 def placed_windows(rows: DataFrame, key: str, width: int, value: str) -> DataFrame:
     """``(key, window, position, value)``: every occurrence of each window, and its slots."""
     templates, words = template_words(F.col("text"))
@@ -159,14 +185,13 @@ def leaked_items(
     wanted = stored(wanted, f"{folder}/item_windows")
 
     seen = docs.select("doc_id", F.explode(F.array_distinct(window_hashes(template_words(F.col("text"))[0], width))).alias("window"))
-    matched = seen.join(bounded_broadcast(wanted), "window").groupBy("doc_id", "item_id", "of").agg(F.countDistinct("window").alias("n"))
-    covered = matched.where(F.col("n") >= coverage * F.col("of"))
-    pairs = stored(covered.select("doc_id", "item_id", "of", (F.col("n") / F.col("of")).alias("coverage")), f"{folder}/pairs")
+    pairs = stored(covered_items(seen, wanted, coverage, folder), f"{folder}/pairs")
 
     theirs = placed_windows(items.join(pairs.select("item_id").distinct(), "item_id", "left_semi"), "item_id", width, "theirs")
     theirs = theirs.groupBy("item_id", "window").agg(F.min("position").alias("at"), F.min_by("theirs", "position").alias("theirs"))
     suspects = docs.join(bounded_broadcast(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
-    ours = placed_windows(suspects, "doc_id", width, "ours").join(bounded_broadcast(theirs), "window").join(pairs, ["doc_id", "item_id"])
+    expected = pairs.drop("coverage").join(bounded_broadcast(theirs), "item_id")
+    ours = placed_windows(suspects, "doc_id", width, "ours").join(expected, ["doc_id", "window"])
     offset = (F.col("position") - F.col("at")).cast("long").alias("offset")
     found = stored(ours.select("doc_id", "item_id", "of", "at", offset, "theirs", "ours"), f"{folder}/places")
 
