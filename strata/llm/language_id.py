@@ -51,7 +51,7 @@ def grams(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """``slots`` holds a bit per language; ``false_hits`` is each language's false-positive rate."""
+    """``slots`` holds a bit per language, in as many 64-bit words as they need; ``false_hits`` is each language's false-positive rate."""
 
     languages: list[str]
     slots: np.ndarray
@@ -62,23 +62,27 @@ class LanguageFilter:
         return (hashes & np.uint64(size - 1)).astype(np.int64), (hashes >> np.uint64(40) & np.uint64(size - 1)).astype(np.int64)
 
     @classmethod
-    def build(cls, languages: list[str], hashes: np.ndarray, masks: np.ndarray) -> LanguageFilter:
+    def build(cls, languages: list[str], hashes: np.ndarray, owners: np.ndarray) -> LanguageFilter:
+        """From the n-grams' hashes and, for each, the number of a language that has it."""
         size = 1 << max(10, int(16 * len(hashes)).bit_length())
-        slots = np.zeros(size, np.uint64)
+        slots = np.zeros((size, max(1, -(-len(languages) // 64))), np.uint64)
+        bits = np.left_shift(np.uint64(1), owners.astype(np.uint64) % np.uint64(64))
         for at in cls.places(hashes, size):
-            np.bitwise_or.at(slots, at, masks)
-        filled = np.array([np.mean(slots >> np.uint64(k) & np.uint64(1)) for k in range(len(languages))])
+            np.bitwise_or.at(slots, (at, owners // 64), bits)
+        filled = np.array([np.mean(slots[:, k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(languages))])
         return cls(languages, slots, filled**2)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and the share of the text's n-grams that it accounts for."""
+        """The language and the share of the text's n-grams that it accounts for; of equals the first by name."""
         found = grams(text or "")
         if not len(found) or not self.languages:
             return UNDETERMINED, 0.0
         one, two = self.places(found, len(self.slots))
-        masks, counts = np.unique(self.slots[one] & self.slots[two], return_counts=True)
-        bits = masks[:, None] >> np.arange(len(self.languages), dtype=np.uint64) & np.uint64(1)
-        shares = (counts @ bits.astype(np.int64) / len(found) - self.false_hits) / (1 - self.false_hits)
+        held = []
+        for word in self.slots.T:
+            masks, counts = np.unique(word[one] & word[two], return_counts=True)
+            held.append(counts @ (masks[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).astype(np.int64))
+        shares = (np.concatenate(held)[: len(self.languages)] / len(found) - self.false_hits) / (1 - self.false_hits)
         best = int(np.argmax(shares))
         return self.languages[best], float(min(1.0, max(0.0, shares[best])))
 
@@ -89,8 +93,7 @@ def learn_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) ->
     Of a language with more than ``training_docs`` rows, about so many are drawn
     and read in full; of all others every row is, so none is left unlearned.
     Rows without a text or a language are left out.
-    Up to 64 languages fit in the bitmask; from no rows comes a filter that
-    determines none. Only the n-grams that pass
+    From no rows comes a filter that determines none. Only the n-grams that pass
     ``LEAST_SHARE`` reach the driver, at most ``1 / LEAST_SHARE`` a language.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
@@ -111,17 +114,14 @@ def learn_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) ->
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n")).persist()
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    if len(languages) > 64:
-        raise ValueError(f"at most 64 languages can be learned, not {len(languages)}")
     if not languages:
-        return LanguageFilter.build([], np.empty(0, np.uint64), np.empty(0, np.uint64))
+        return LanguageFilter.build([], np.empty(0, np.uint64), np.empty(0, np.int64))
     total = F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(totals[lang]))])
     shares = counts.select("gram", "lang", (F.col("n") / total[F.col("lang")]).alias("share")).where(F.col("share") >= LEAST_SHARE)
     table = shares.toPandas()
     counts.unpersist()
     table = table[table.share >= LEAST_OF_MOST * table.groupby("gram").share.transform("max")]
-    bits = np.left_shift(np.uint64(1), np.searchsorted(languages, table.lang.to_numpy(str)).astype(np.uint64))
-    return LanguageFilter.build(languages, table.gram.to_numpy(np.int64).view(np.uint64), bits)
+    return LanguageFilter.build(languages, table.gram.to_numpy(np.int64).view(np.uint64), np.searchsorted(languages, table.lang.to_numpy(str)))
 
 
 def identify_languages(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
