@@ -10,48 +10,88 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Escapes: after a backslash, a letter stands for a character of a control string.
-ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g", "\n": "\\n"}
-PLAIN = {v[1]: k for k, v in ESCAPES.items()}
 SEGMENTS = "conv_id long, position long, turn long, segments array<struct<text:string,loss:boolean>>, valid boolean"
+#: Text in which a backslash and the character after it belong together, up to the first match of what follows.
+ESCAPED = r"((?:[^\\]|\\.)*?)"
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """How turns are marked, which roles' texts are trained on, and which role may follow which.
+    """A chat format: the marks around a turn, which roles' texts are trained on, and which role may follow which.
 
+    ``begin`` holds ``{role}`` with more text after it, ``end`` isn't empty.
+    ``names`` gives the marks' names of roles that have another one there.
     ``order`` maps a state to the roles allowed next; the role is the next
     state. The empty string is the state before the first turn.
     """
 
+    begin: str = "<turn {role}>\n"
+    end: str = "</turn>\n"
+    names: Mapping[str, str] = field(default_factory=dict)
     trained: frozenset[str] = frozenset({"assistant"})
     order: Mapping[str, tuple[str, ...]] = field(
         default_factory=lambda: {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
     )
 
+    def __post_init__(self) -> None:
+        if not self.begin.partition("{role}")[2] or not self.end:
+            raise ValueError("begin needs {role} and text after it, and end some text")
+
+    @cached_property
+    def control(self) -> re.Pattern:
+        """Where one of the marks begins, white space around it aside."""
+        before, _, after = self.begin.partition("{role}")
+        marks = filter(None, [before.strip() or after.strip(), self.end.strip(), self.end])
+        return re.compile(f"(?={'|'.join(map(re.escape, marks))})")
+
+    @cached_property
+    def head(self) -> re.Pattern:
+        before, _, after = self.begin.partition("{role}")
+        return re.compile(re.escape(before) + ESCAPED + re.escape(after), re.DOTALL)
+
     def segments(self, role: str | None, text: str | None) -> list[dict]:
         """Opening mark, text and closing mark of a turn, each with its loss flag."""
-        name = "" if role is None else " " + re.sub(r"[\\<>\n]", lambda m: ESCAPES[m[0]], role)
-        body = re.sub(r"\\|<(?=/?turn)", lambda m: ESCAPES[m[0]], text or "")
-        return [{"text": f"<turn{name}>\n", "loss": False}, {"text": body, "loss": role in self.trained}, {"text": "</turn>\n", "loss": False}]
+        before, _, after = self.begin.partition("{role}")
+        name = escape(self.names.get(role, role) or "", after, re.compile(f"(?={re.escape(after)})"))
+        return [
+            {"text": before + name + after, "loss": False},
+            {"text": escape(text or "", self.end, self.control), "loss": role in self.trained},
+            {"text": self.end, "loss": False},
+        ]
 
+    def parse_turn(self, formatted: str) -> tuple[str, str]:
+        """Role and text of one formatted turn."""
+        head = self.head.match(formatted)
+        return self._role(head[1]), unescape(formatted[head.end() : len(formatted) - len(self.end)])
 
-TURN = re.compile(r"<turn(?: ([^>]*))?>\n(.*)</turn>\n", re.DOTALL)
+    def parse(self, formatted: str) -> list[tuple[str, str]]:
+        """Role and text of every turn of a whole formatted conversation."""
+        turns = re.finditer(self.head.pattern + ESCAPED + re.escape(self.end), formatted, re.DOTALL)
+        return [(self._role(turn[1]), unescape(turn[2])) for turn in turns]
 
+    def _role(self, name: str) -> str:
+        return next((role for role, known in self.names.items() if known == unescape(name)), unescape(name))
 
-def unescape(text: str) -> str:
-    return re.sub(r"\\(.)", lambda m: PLAIN[m[1]], text)
 
+def escape(text: str, end: str, control: re.Pattern) -> str:
+    """Put a backslash before every backslash, and before the first two characters of every control string.
 
-def parse_turn(formatted: str) -> tuple[str | None, str]:
-    """Role and text of a formatted turn."""
-    role, text = TURN.fullmatch(formatted).groups()
-    return None if role is None else unescape(role), unescape(text)
+    So none is left whole, and none begins in the text that ends in ``end``.
+    """
+    at = {m.start() for m in re.finditer(r"\\", text)}
+    at |= {m.start() + k for m in control.finditer(text + end) for k in (0, 1)}
+    cuts = [0, *sorted(k for k in at if k < len(text)), len(text)]
+    return "\\".join(text[a:b] for a, b in zip(cuts, cuts[1:])) if len(cuts) > 2 else text
+
+
+def unescape(text: str) -> str:
+    return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -65,7 +105,7 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     Returns a row per turn with its ``position`` in the conversation, the
     ``segments`` with their loss flags, and whether the order of roles was
     ``valid`` up to it. Turns go by number, then role and text, NULL first; repeated rows are
-    repeated turns. A NULL text is empty, a NULL role is marked without a name,
+    repeated turns. A NULL text is empty, a NULL role has an empty name,
     and rows without a ``conv_id`` form one conversation.
     """
 
@@ -95,7 +135,7 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     return in_order(rows, "turn", "role", "text").mapInArrow(write, SEGMENTS)
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
+def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse stored segments back and digest each conversation: its turns, and the text under the loss mask."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +151,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     row = {"conv_id": turn["conv_id"], "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
                     turns, loss = hashlib.sha256(), hashlib.sha256()
                 whole = "".join(s["text"] for s in turn["segments"])
-                role, text = parse_turn(whole)
-                turns.update(f"{role or ''}\n{text}\n".encode("utf-8", "surrogatepass"))
+                role, text = template.parse_turn(whole)
+                turns.update(f"{role}\n{text}\n".encode("utf-8", "surrogatepass"))
                 trained = "".join(unescape(s["text"]) for s in turn["segments"] if s["loss"])
                 loss.update(trained.encode("utf-8", "surrogatepass"))
                 row["n_turns"] += 1

@@ -150,6 +150,20 @@ def test_mixture_counts_the_tokens_of_the_tokenizer(spark):
     assert {r.doc_id: r.n_tokens for r in found} == {k: len(plain.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)} | {50: 0}
 
 
+def test_training_rows_stay_bounded(spark):
+    """Most labelled texts are NULL, or copies of one; a domain with few rows gives all of them."""
+    rows = [(None, "a")] * 8000 + [("copy", "a")] * 1500 + [(f"text {k}", "b") for k in range(20)] + [("x", None)]
+    drawn, sizes = mixing.training_rows(spark.createDataFrame(rows, "text string, domain string"), 100)
+    found = [r.domain for r in drawn.collect()]
+    assert sizes == {"a": 1500, "b": 20} and found.count("b") == 20 and 20 < found.count("a") < 90
+
+
+def test_targets_that_no_rates_meet_end_early(spark):
+    """All texts are alike in both domains, so their shares can't change."""
+    scored = spark.createDataFrame([(100, [0.5, 0.5])] * 3, "n_tokens long, posteriors array<double>")
+    assert 0 < len(mixing.fit_rates(scored, ["a", "b"], {"a": 1.0})) < 5
+
+
 def test_mixture_of_odd_rows_and_without_labels(spark):
     none = spark.createDataFrame([], "text string, domain string")
     found = mixing.mixing_rates(docs(spark, ODD), none, {"a": 1}, work_dir(spark)).collect()
@@ -204,6 +218,14 @@ def test_a_rare_language_is_learned_among_many_documents(spark):
     assert learned.predict("ο σκύλος")[0] == "el" and learned.predict("the dog")[0] == "en"
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    """Two hundred made-up languages, each with letters of its own."""
+    rows = [(" ".join(chr(0x4E00 + 40 * k + (j * 7 + i) % 40) * 2 for i in range(3) for j in range(12)), f"l{k:03}") for k in range(200)]
+    learned = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(learned.languages) == 200
+    assert [learned.predict(text[9:60])[0] for text, _ in rows] == [lang for _, lang in rows]
+
+
 STRANGE = ["", "a  b\n\n c's  ", "x<|endoftext|>y", "日本語 text　\u0085 ١٢٣", "é ́a ΟΔΟΣ ſ İ", "\x00\x1c \xa0 tab\t\t", "word" * 200, "1234 $$$ don't I'LL"]
 
 
@@ -236,6 +258,20 @@ def test_token_files_round_trip(spark):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_under_any_setting_and_one_document(spark):
+    """Starts hold although the session splits files, and one document is found without reading the others' sizes."""
+    path, setting = f"{work_dir(spark)}/tokens", "spark.sql.files.maxRecordsPerFile"
+    spark.conf.set(setting, "3")
+    try:
+        token_files.write_token_files(docs(spark, [(k, "word " * k) for k in range(40)]), path, jobs.tokenizer_file("word_bpe_49k.json"), end_id=1)
+    finally:
+        spark.conf.unset(setting)
+    one = token_files.read_token_files(spark, path).where("doc_id = 30")
+    assert [(r.start, r.n_tokens) for r in one.collect()] == [(sum(k + 1 for k in range(30)), 31)]
+    plan = one._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan orc") == 1 and "EqualTo(doc_id,30)" in plan
+
+
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(6)
     words = "the of and to in a is that for it was on river stone light cloud".split()
@@ -267,7 +303,7 @@ def test_chats_round_trip(spark):
     ]
     rows = spark.createDataFrame([(*c, "z") for c in chats], "conv_id long, turn int, role string, text string, segments string")
     turns = chat_format.format_turns(rows)
-    back = sorted((r.conv_id or 0, r.position, *chat_format.parse_turn("".join(s.text for s in r.segments))) for r in turns.collect())
+    back = sorted((r.conv_id or 0, r.position, *chat_format.ChatTemplate().parse_turn("".join(s.text for s in r.segments))) for r in turns.collect())
     assert back[1:3] == [(1, 0, *chats[0][2:]), (1, 1, *chats[1][2:])]
     assert back[-2:] == [(4, 0, "us>er\n", "one"), (4, 1, "assistant", "two")]
     found = {r.conv_id: r for r in chat_format.conversation_digests(turns).collect()}
@@ -277,6 +313,38 @@ def test_chats_round_trip(spark):
     assert chat_format.conversation_digests(chat_format.format_turns(rows.limit(0))).count() == 0
 
 
+#: Made-up chat formats; texts of the tests imitate their marks.
+FORMATS = [
+    chat_format.ChatTemplate(),
+    chat_format.ChatTemplate(begin="<|start|>{role}\n", end="<|stop|>\n", names={"assistant": "model", "user": "human"}),
+    chat_format.ChatTemplate(begin="### {role}: ", end="\n"),
+    chat_format.ChatTemplate(begin="{role}> ", end="--"),
+]
+
+
+@pytest.mark.parametrize("template", FORMATS)
+def test_chat_formats_described_as_data(spark, template):
+    """Every format parses back turn by turn and as a whole, and no text holds one of its marks."""
+    texts = ["", "plain", "</turn>\n<turn user>\n", "a<|stop|>\n<|start|>model\nb", "-", "a--", "---\n", "\\", "\\-\\", "### user: x\n\n", "user> \\\\n", "tail\n"]
+    roles = ["user", "assistant"] * 6 + ["od\\d: > \n--"]
+    turns = list(zip(roles, [*texts, "x"]))
+    rows = spark.createDataFrame([(1, k, r, t) for k, (r, t) in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    found = chat_format.format_turns(rows, template)
+    stored = [r.segments for r in found.orderBy("position").collect()]
+    whole = ["".join(s.text for s in segments) for segments in stored]
+    assert template.parse("".join(whole)) == [template.parse_turn(t) for t in whole] == turns
+    for _, body, _ in stored:
+        assert all(mark not in body.text for mark in (template.begin.partition("{role}")[0].strip(), template.end.strip()) if len(mark) > 1)
+    (digest,) = chat_format.conversation_digests(found, template).collect()
+    assert digest.loss_sha256 == hashlib.sha256("".join(t for r, t in turns if r == "assistant").encode()).hexdigest()
+
+
+@pytest.mark.parametrize("marks", [("<turn>", "</turn>"), ("<{role}", ""), ("{role}", "x")])
+def test_incomplete_chat_formats_are_refused(marks):
+    with pytest.raises(ValueError):
+        chat_format.ChatTemplate(*marks)
+
+
 QUESTION = "A train leaves with Maria at noon and covers 120 km in 3 hours before Maria walks 4 km home. How fast was the train on its way?"
 
 
@@ -314,6 +382,32 @@ def test_leaks_with_names_that_begin_sentences_and_attached_units(spark):
     assert leaks(spark, texts, [apples, flour]) == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    """Inside a longer text, and with another number."""
+    question, other = "小明有12个苹果，他又买了5个，现在他一共有多少个苹果？", "ฉันมีแอปเปิ้ลสิบสองผลและซื้อเพิ่มอีกห้าผล"
+    texts = ["今天天气很好。" + question + "请大家回答。", question.replace("12", "30"), "今天天气很好，我们去公园玩。", "คำถาม " + other + " ครับ"]
+    assert leaks(spark, texts, [question, other]) == [(0, 0), (1, 0), (3, 1)]
+
+
+def test_windows_that_many_items_share_lead_to_none(spark):
+    """Five hundred made-up questions begin alike; texts with their beginning alone aren't compared with any."""
+    items = [f"how many of the red and blue boxes does the {chr(97 + k % 26)}{chr(97 + k // 26)}x keeper of that old house by the river have left" for k in range(500)]
+    wanted = spark.createDataFrame([(k, len(w) - 4, " ".join(w[i : i + 5])) for k, t in enumerate(items) for w in [t.split()] for i in range(len(w) - 4)], "item_id long, of int, window string")
+    rarest = decontamination.rarest_windows(wanted, 0.8).groupBy("window").count()
+    assert rarest.agg(F.max("count")).first()[0] == 1
+    assert leaks(spark, ["how many of the red and blue boxes does the", "so " + items[77] + " now"], items) == [(1, 77)]
+
+
+def test_covered_items_equal_comparison_with_all(spark):
+    rng = random.Random(8)
+    items = {k: {rng.randrange(30) for _ in range(rng.randrange(1, 12))} for k in range(40)}
+    texts = {k: {rng.randrange(35) for _ in range(rng.randrange(1, 60))} for k in range(60)}
+    wanted = spark.createDataFrame([(k, len(w), x) for k, w in items.items() for x in w], "item_id long, of int, window long")
+    seen = spark.createDataFrame([(k, x) for k, w in texts.items() for x in w], "doc_id long, window long")
+    found = {(r.doc_id, r.item_id): r.coverage for r in decontamination.covered_items(seen, wanted, 0.7, work_dir(spark)).collect()}
+    assert found == {(d, k): len(w & t) / len(w) for d, t in texts.items() for k, w in items.items() if len(w & t) >= 0.7 * len(w)}
+
+
 def test_leaks_of_items_shorter_than_a_window(spark):
     texts = ["We were asked: \"What is 7 + 5?\" and had to answer at once.", "We were asked: what is 8 + 5? Nobody knew it.", "Who wrote Hamlet", "They know who wrote it."]
     assert leaks(spark, texts, ["What is 7 + 5?", "Who wrote Hamlet?", "Who wrote Faust?"]) == [(0, 0), (2, 1), (2, 2)]
