@@ -61,9 +61,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, domain)`` of the documents that the labels table covers: toxic, junk or prose."""
+    """Documents to learn the domains toxic, junk and prose from: drawn from the labels, then looked up."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "prose")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
+    drawn = mixing.training_rows(labels.select("doc_id", domain.alias("domain")))
+    return docs.select("doc_id", "text").join(bounded_broadcast(drawn), "doc_id").select("text", "domain", "weight")
 
 
 def mixture_rates(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

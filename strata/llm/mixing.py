@@ -22,8 +22,9 @@ from strata.llm.storage import stored
 from strata.llm.token_files import LENGTH, PIECE, SETTLED, WORDS, piece_ids
 from strata.llm.words import WORD, WordHashes, slices
 
-#: Buckets that words are hashed to, and labelled documents that the classifier is fitted on, about so many at most.
-BUCKETS, TRAINING_DOCS = 1 << 16, 10_000
+#: Bits of the bucket that a word is hashed to, and labelled documents that the classifier is fitted on, about so many at most.
+BITS, TRAINING_DOCS = 16, 10_000
+BUCKETS = 1 << BITS
 #: Decimals of a posterior, so that documents alike in all domains can be summed before the rates are fitted.
 DECIMALS = 3
 #: Gradient steps of the rates at most, the distance from every target share at which they stop, and the least change of a share by which they go on.
@@ -38,8 +39,8 @@ class WordFacts(dict):
         self.pieces, self.hashes = piece_ids(tokenizer_json) if tokenizer_json else None, WordHashes(0)
 
     def __missing__(self, word: str) -> int:
-        tokens = sum(len(self.pieces[p]) for p in PIECE.findall(word.lower())) // 4 if self.pieces is not None else 1
-        facts = tokens * BUCKETS + self.hashes[word.strip(".,;:!?\"'()[]")] % BUCKETS
+        tokens = sum(map(len, map(self.pieces.__getitem__, PIECE.findall(word.lower())))) // 4 if self.pieces is not None else 1
+        facts = tokens << BITS | self.hashes[word.strip(".,;:!?\"'()[]")] & (BUCKETS - 1)
         if len(word) <= LENGTH and len(self) < WORDS:
             self[word] = facts
         return facts
@@ -52,10 +53,10 @@ class WordFacts(dict):
         words = lower.split() if settled else WORD.findall(lower)
         facts = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.pieces is None or (settled and "<|" not in text):
-            tokens = int((facts // BUCKETS).sum())
+            tokens = int((facts >> BITS).sum())
         else:
             tokens = len(self.pieces.encode(text)) // 4
-        return np.unique(facts % BUCKETS), tokens
+        return np.unique(facts & (BUCKETS - 1)), tokens
 
 
 @functools.lru_cache(maxsize=1)
@@ -80,46 +81,48 @@ class DomainModel:
         return np.round(odds / odds.sum(), DECIMALS)
 
 
-def training_rows(labelled: DataFrame, rows: int) -> tuple[DataFrame, dict[str, int]]:
-    """About ``rows`` rows with a text and a domain at most, and how many each domain has.
+def training_rows(labelled: DataFrame, rows: int = TRAINING_DOCS) -> DataFrame:
+    """About ``rows`` rows with a ``domain`` at most, and ``weight``, the number of rows that each stands for.
 
     Beyond that number each domain gives an equal part, drawn row by row, so a
     rare domain is learned at every size and no text is drawn for its copies.
+    Drawn from a table of labels, they are few enough to look their texts up.
     """
-    labelled = labelled.where("text is not null and domain is not null")
-    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("domain").cast("string").alias("domain"))
+    labelled = labelled.where("domain is not null").withColumn("domain", F.col("domain").cast("string"))
     sizes = {row.domain: row["count"] for row in labelled.groupBy("domain").count().collect()}
-    if sum(sizes.values()) > rows:
-        labelled = labelled.sampleBy("domain", {d: min(1.0, rows / len(sizes) / n) for d, n in sizes.items()}, seed=7)
-    return labelled, sizes
+    if sum(sizes.values()) <= rows:
+        return labelled.withColumn("weight", F.lit(1.0))
+    shares = {d: min(1.0, rows / len(sizes) / n) for d, n in sizes.items()}
+    weight = F.create_map(*[F.lit(x) for d, share in shares.items() for x in (d, 1 / share)])
+    return labelled.sampleBy("domain", shares, seed=7).withColumn("weight", weight[F.col("domain")])
 
 
-def learn_domains(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> DomainModel:
-    """Fit the classifier on ``(text, domain)`` rows, about ``training_docs`` at most.
+def learn_domains(labelled: DataFrame) -> DomainModel:
+    """Fit the classifier on ``(text, domain)`` rows, which reach the driver as word buckets.
 
-    They reach the driver as word buckets, and weigh as many rows as they stand
-    for. Rows without a text or domain are left out; from no rows comes a model
-    without domains.
+    They count by ``weight``; rows without it are drawn by ``training_rows``
+    first. Rows without a text or domain are left out; from no rows comes a
+    model without domains.
     """
-    labelled, sizes = training_rows(labelled, training_docs)
-    domains = sorted(sizes)
-    if not domains:
-        return DomainModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    labelled = labelled.where("text is not null and domain is not null").withColumn("text", F.col("text").cast("string"))
+    if "weight" not in labelled.columns:
+        labelled = training_rows(labelled)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts = word_facts(None)
         for batch in slices(batches):
             found = [facts.of(t.as_py())[0].astype(np.int32).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["domain"]], ["words", "domain"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["domain"], batch["weight"]], ["words", "domain", "weight"])
 
-    sample = labelled.mapInArrow(measure, "words binary, domain string").toArrow()
-    truth = np.searchsorted(domains, np.array(sample["domain"].to_pylist(), str))
+    sample = labelled.select("text", "domain", "weight").mapInArrow(measure, "words binary, domain string, weight double").toArrow()
+    domains, truth = np.unique(np.array(sample["domain"].to_pylist(), str), return_inverse=True)
+    if not len(domains):
+        return DomainModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     sets = [np.frombuffer(w, np.int32) for w in sample["words"].to_pylist()]
-    owner, words = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([np.empty(0, np.int32), *sets])
-    size, drawn = np.array([sizes[d] for d in domains], float), np.bincount(truth, minlength=len(domains))
-    share = (size / np.maximum(drawn, 1))[truth][:, None] / size.sum()
+    owner, words = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    share = sample["weight"].to_numpy()[:, None] / sample["weight"].to_numpy().sum()
     wanted = np.eye(len(domains))[truth]
-    weights, bias = np.zeros((BUCKETS, len(domains))), np.log(size / size.sum())
+    weights, bias = np.zeros((BUCKETS, len(domains))), np.log((wanted * share).sum(axis=0))
     seen, pace = np.full((BUCKETS, len(domains)), 1e-8), 0.3
     for _ in range(40):
         scores = np.stack([np.bincount(owner, weights[words, k], len(sets)) for k in range(len(domains))], axis=1) + bias
@@ -128,7 +131,7 @@ def learn_domains(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Do
         slope = np.stack([np.bincount(words, error[owner, k], BUCKETS) for k in range(len(domains))], axis=1) + 1e-4 * weights
         seen += slope**2
         weights -= pace * slope / np.sqrt(seen)
-    return DomainModel(domains, weights.astype(np.float32), bias)
+    return DomainModel(domains.tolist(), weights.astype(np.float32), bias)
 
 
 def score_domains(docs: DataFrame, model: DomainModel, tokenizer_json: str | None = None) -> DataFrame:
@@ -222,7 +225,7 @@ def mixing_rates(
     """The rate at which each document enters the mixture, and its number of copies.
 
     ``docs`` has ``doc_id`` and ``text``, ``labelled`` has ``text`` and
-    ``domain``; ``targets`` gives each domain's weight, a share of the tokens
+    ``domain`` (and ``weight``, if they were drawn before); ``targets`` gives each domain's weight, a share of the tokens
     that the tokenizer makes, or of the words without one. Returns ``doc_id``,
     ``n_tokens``, ``domain`` (the most likely one, of equals the first by name), ``posteriors`` by domain,
     ``rate`` and ``copies``: the rate's whole part, and one more with the

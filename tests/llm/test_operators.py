@@ -153,9 +153,12 @@ def test_mixture_counts_the_tokens_of_the_tokenizer(spark):
 def test_training_rows_stay_bounded(spark):
     """Most labelled texts are NULL, or copies of one; a domain with few rows gives all of them."""
     rows = [(None, "a")] * 8000 + [("copy", "a")] * 1500 + [(f"text {k}", "b") for k in range(20)] + [("x", None)]
-    drawn, sizes = mixing.training_rows(spark.createDataFrame(rows, "text string, domain string"), 100)
-    found = [r.domain for r in drawn.collect()]
-    assert sizes == {"a": 1500, "b": 20} and found.count("b") == 20 and 20 < found.count("a") < 90
+    labelled = spark.createDataFrame(rows, "text string, domain string")
+    found = mixing.training_rows(labelled.where("text is not null"), 100).collect()
+    weights = {d: [r.weight for r in found if r.domain == d] for d in "ab"}
+    assert len(found) == len(weights["a"]) + 20 and 20 < len(weights["a"]) < 90
+    assert set(weights["b"]) == {1.0} and set(weights["a"]) == {30.0}
+    assert mixing.learn_domains(labelled).domains == ["a", "b"]
 
 
 def test_targets_that_no_rates_meet_end_early(spark):
