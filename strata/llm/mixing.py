@@ -8,7 +8,6 @@ target weights.
 
 from __future__ import annotations
 
-import functools
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -19,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.token_files import LENGTH, PIECE, SETTLED, WORDS, piece_ids
-from strata.llm.words import WORD, WordHashes, slices
+from strata.llm.token_files import LENGTH, PIECE, SETTLED, WORDS, PieceIds
+from strata.llm.words import WORD, WordHashes, kept_table, slices
 
 #: Bits of the bucket that a word is hashed to, and labelled documents that the classifier is fitted on, about so many at most.
 BITS, TRAINING_DOCS = 16, 10_000
@@ -36,7 +35,7 @@ class WordFacts(dict):
 
     def __init__(self, tokenizer_json: str | None):
         super().__init__()
-        self.pieces, self.hashes = piece_ids(tokenizer_json) if tokenizer_json else None, WordHashes(0)
+        self.pieces, self.hashes = PieceIds(tokenizer_json) if tokenizer_json else None, WordHashes(0)
 
     def __missing__(self, word: str) -> int:
         tokens = sum(map(len, map(self.pieces.__getitem__, PIECE.findall(word.lower())))) // 4 if self.pieces is not None else 1
@@ -59,12 +58,6 @@ class WordFacts(dict):
         return np.unique(facts & (BUCKETS - 1)), tokens
 
 
-@functools.lru_cache(maxsize=1)
-def word_facts(tokenizer_json: str | None) -> WordFacts:
-    """One table per Python worker, which later tasks go on with."""
-    return WordFacts(tokenizer_json)
-
-
 @dataclass
 class DomainModel:
     """Softmax regression over hashed words."""
@@ -109,7 +102,7 @@ def learn_domains(labelled: DataFrame) -> DomainModel:
         labelled = training_rows(labelled)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        facts = word_facts(None)
+        facts = WordFacts(None)
         for batch in slices(batches):
             found = [facts.of(t.as_py())[0].astype(np.int32).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["domain"], batch["weight"]], ["words", "domain", "weight"])
@@ -138,7 +131,7 @@ def score_domains(docs: DataFrame, model: DomainModel, tokenizer_json: str | Non
     """``doc_id``, ``n_tokens`` (of the whole text; its words without a tokenizer) and ``posteriors`` of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        facts = word_facts(tokenizer_json)
+        facts = kept_table(("facts", tokenizer_json), lambda: WordFacts(tokenizer_json))
         for batch in slices(batches):
             buckets, tokens = zip(*[facts.of(t.as_py()) for t in batch["text"]]) if len(batch) else ((), ())
             posteriors = [model.posteriors(b) for b in buckets]

@@ -7,7 +7,6 @@ stripes and row groups that lack a document.
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 import zlib
@@ -20,6 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm.token_counts import load
+from strata.llm.words import kept_table
 from strata.operators.joins import bounded_broadcast
 
 COLUMNS = "doc_id long, file_start long, n_tokens long, ids array<int>"
@@ -79,12 +79,6 @@ class PieceIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
 
-@functools.lru_cache(maxsize=1)
-def piece_ids(tokenizer_json: str) -> PieceIds:
-    """One table per Python worker, which later tasks go on with."""
-    return PieceIds(tokenizer_json)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id``, and write the documents in ascending ``doc_id`` order to ``path``.
 
@@ -94,7 +88,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end, start = piece_ids(tokenizer_json), np.array([end_id], "<i4").tobytes(), 0
+        pieces, end, start = kept_table(("ids", tokenizer_json), lambda: PieceIds(tokenizer_json)), np.array([end_id], "<i4").tobytes(), 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)

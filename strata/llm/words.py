@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
+Table = TypeVar("Table")
 #: A word is a run of characters other than ASCII white space.
 WORD = re.compile("[^\x20\x09-\x0d]+")
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -21,6 +23,17 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+_kept: dict[Hashable, object] = {}
+
+
+def kept_table(name: Hashable, make: Callable[[], Table]) -> Table:
+    """The table that this Python worker keeps for its later tasks; one of another name takes its place, so memory holds one."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
 class WordHashes(dict):
     """64-bit hash of each word, remembered for the first ``limit`` words, so for the frequent ones."""
 
