@@ -21,8 +21,8 @@ from strata.llm.storage import stored
 from strata.llm.token_files import LENGTH, PIECE, SETTLED, WORDS, PieceIds
 from strata.llm.words import WORD, WordHashes, kept_table, slices
 
-#: Bits of the bucket that a word is hashed to, and labelled documents that the classifier is fitted on, about so many at most.
-BITS, TRAINING_DOCS = 16, 10_000
+#: Bits of the bucket that a word is hashed to, and labelled documents that the classifier is fitted on, about twice so many at most.
+BITS, TRAINING_DOCS = 16, 15_000
 BUCKETS = 1 << BITS
 #: Decimals of a posterior, so that documents alike in all domains can be summed before the rates are fitted.
 DECIMALS = 3
@@ -75,17 +75,19 @@ class DomainModel:
 
 
 def training_rows(labelled: DataFrame, rows: int = TRAINING_DOCS) -> DataFrame:
-    """About ``rows`` rows with a ``domain`` at most, and ``weight``, the number of rows that each stands for.
+    """Rows with a ``domain``, about twice ``rows`` at most, and ``weight``, the number of rows that each stands for.
 
-    Beyond that number each domain gives an equal part, drawn row by row, so a
-    rare domain is learned at every size and no text is drawn for its copies.
+    From more than ``rows`` each domain gives its share of that number, or an
+    equal part where that is more, drawn row by row: a rare domain is learned
+    at every size, and no text is drawn for its copies.
     Drawn from a table of labels, they are few enough to look their texts up.
     """
     labelled = labelled.where("domain is not null").withColumn("domain", F.col("domain").cast("string"))
     sizes = {row.domain: row["count"] for row in labelled.groupBy("domain").count().collect()}
-    if sum(sizes.values()) <= rows:
+    total = sum(sizes.values())
+    if total <= rows:
         return labelled.withColumn("weight", F.lit(1.0))
-    shares = {d: min(1.0, rows / len(sizes) / n) for d, n in sizes.items()}
+    shares = {d: min(1.0, rows / min(total, len(sizes) * n)) for d, n in sizes.items()}
     weight = F.create_map(*[F.lit(x) for d, share in shares.items() for x in (d, 1 / share)])
     return labelled.sampleBy("domain", shares, seed=7).withColumn("weight", weight[F.col("domain")])
 
