@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from strata.plans import jobs, layers, operator_jobs
 from strata.sources.layers import parquet_overwrite
 
-_HELPERS = {"responses", "lines", "deliveries", "silver_rows"}
+_HELPERS = {"responses", "lines", "deliveries", "silver_rows", "current_answers"}
 
 
 def available() -> dict:

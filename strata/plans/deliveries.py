@@ -274,3 +274,46 @@ def delivery_row_count_check(responses: DataFrame, deliveries: DataFrame, lines:
     ).withColumn(
         "passed", F.coalesce(F.col("declared_rows") == F.col("found_rows"), F.lit(False))
     )
+
+
+def delivery_ledger(responses: DataFrame, deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every delivered row, counted once per file: current, or why it doesn't count.
+
+    A row is unlisted if ``deliveries`` doesn't list its file, repeated if it is
+    a further copy or load of a line, superseded if a newer version of the
+    school and term is listed, excluded if silver drops its student id, and
+    current otherwise; the first that applies counts. Whether a file is listed or superseded holds
+    for all of its rows, so per-file counts of rows, distinct lines and dropped ids suffice.
+    """
+    dropped = F.count_if(~S.keep_student()).alias("dropped")
+    stored = responses.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("received"))
+    typed = history.earliest_copy(responses.select(*LINE_KEY, "loaded_at", "source_file", "Id"), LINE_KEY, "loaded_at")
+    typed = typed.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("kept"), dropped)
+    text = csv_lines.typed_rows(lines, S.SURVEY_FIELDS).groupBy("file_name").agg(F.count(F.lit(1)).alias("kept"), dropped)
+    # A file may hold a header only; it is listed all the same.
+    names = lines.select("file_name").distinct()
+
+    newest = deliveries.groupBy("school_id", "term").agg(F.max("version").alias("newest"))
+    listed = deliveries.join(newest, ["school_id", "term"]).groupBy("file_name").agg(F.min(F.col("version") < F.col("newest")).alias("old"))
+    parts = [
+        listed.select("file_name", "old"),
+        stored,
+        typed,
+        text.withColumn("received", F.col("kept")),
+        names,
+    ]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("received", "kept", "dropped")]
+    files = every.groupBy("file_name").agg(F.max("old").alias("old"), *sums)
+    old, none = F.col("old"), F.lit(0).cast("long")
+    return files.select(
+        "file_name",
+        "received",
+        F.when(old.isNull(), F.col("received")).otherwise(none).alias("unlisted"),
+        F.when(old.isNotNull(), F.col("received") - F.col("kept")).otherwise(none).alias("repeated"),
+        F.when(old, F.col("kept")).otherwise(none).alias("superseded"),
+        F.when(~old, F.col("dropped")).otherwise(none).alias("excluded"),
+        F.when(~old, F.col("kept") - F.col("dropped")).otherwise(none).alias("current"),
+    )

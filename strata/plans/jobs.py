@@ -17,7 +17,7 @@ from strata.operators import quality
 from strata.plans import analyses as A
 from strata.plans import deliveries as D
 from strata.plans import layers as L
-from strata.plans import models, students
+from strata.plans import cube, gold_history, models, students
 from strata.plans import survey as S
 from strata.sources.tables import read_table, work_dir
 
@@ -46,6 +46,12 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
     return S.clean(responses(spark, root))
 
 
+def current_answers(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Current silver rows with the given survey columns and school and term; only these are shuffled to find the copies."""
+    rows = responses(spark, root).select(*D.LINE_KEY, "loaded_at", "school_id", "term", *columns)
+    return D.silver_current(rows, deliveries(spark, root))
+
+
 # --------------------------------------------------------- the five questions
 
 
@@ -267,6 +273,11 @@ def grade_change_by_habit_change(spark, root):
     return students.grade_change_by_habit_change(D.silver_current(responses(spark, root), deliveries(spark, root)))
 
 
+def school_value_added(spark, root):
+    """How far each school's grades lie above or below what its students' earlier grades lead one to expect."""
+    return students.school_value_added(current_answers(spark, root, ["Id", "Grade"]))
+
+
 # --------------------------------------------------------- stored rows and deliveries
 
 
@@ -360,6 +371,11 @@ def delivery_row_count_check(spark, root):
     return D.delivery_row_count_check(responses(spark, root), deliveries(spark, root), lines(spark, root))
 
 
+def delivery_ledger(spark, root):
+    """Every delivered row counted once per file: current, or why it doesn't count."""
+    return D.delivery_ledger(responses(spark, root), deliveries(spark, root), lines(spark, root))
+
+
 # --------------------------------------------------------- CSV exports
 
 
@@ -429,6 +445,24 @@ def layered_refresh(spark, root):
     return spark.read.parquet(runs["silver"].path).select(*cols)
 
 
+def silver_repaired(spark, root):
+    """Silver over typed history plus CSV exports, from repaired answers; every correction is stored."""
+    runs = L.refresh_repaired(responses(spark, root), lines(spark, root), deliveries(spark, root), work_dir(spark))
+    return spark.read.parquet(runs["silver"].path).select(*[c for c in S.SILVER_COLUMNS if c != "loaded_at"])
+
+
+def dashboard_cube(spark, root):
+    """Write the key figures for every choice of school, term and answers, and return them as stored."""
+    out = f"{work_dir(spark)}/gold/dashboard_cube"
+    cube.write_cube(current_answers(spark, root, gold_history.MEASURES), out)
+    return cube.read_cube(spark, out)
+
+
+def gold_results_history(spark, root):
+    """The gold results as known at the end of each month."""
+    return gold_history.gold_results_history(responses(spark, root), lines(spark, root), deliveries(spark, root))
+
+
 def layer_manifest(spark, root):
     """Files of a freshly written silver layer with their sizes and row counts."""
     out = f"{work_dir(spark)}/silver"

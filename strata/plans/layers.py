@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.operators import quality
 from strata.operators.history import last_per_key, upsert
 from strata.operators.joins import bounded_broadcast
+from strata.operators.repair import repaired
 from strata.plans import analyses as A
 from strata.plans import deliveries as D
 from strata.plans import survey as S
@@ -265,6 +266,34 @@ def refresh_layers(responses: DataFrame, lines: DataFrame, deliveries: DataFrame
     return build_layers(bronze_union(responses, lines, deliveries), root)
 
 
+def repaired_bronze(responses: DataFrame, lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of ``bronze_union`` from repaired texts, each with its corrections in ``repairs``.
+
+    CSV cells are repaired before they are typed, so their numbers count too.
+    """
+    typed = repaired(responses.select(*BRONZE_COLUMNS), S.answer_repairs())
+    cells = repaired(csv_lines.raw_rows(lines, S.SURVEY_COLUMNS, out_file="file_name"), S.answer_repairs() | S.number_repairs())
+    text = cells.select("file_name", *[csv_lines.typed_cell(F.col(n), t).alias(n) for n, t in S.SURVEY_FIELDS], "repairs")
+    return typed.unionByName(with_delivery(text, deliveries))
+
+
+def refresh_repaired(responses: DataFrame, lines: DataFrame, deliveries: DataFrame, root: str) -> dict[str, LayerRun]:
+    """Bronze and silver under ``root`` from repaired answers, and every correction made.
+
+    Misspelt answers and numbers then count instead of being lost. The silver
+    run's report ``corrections`` has one row per corrected text: file, row
+    index, column, old and new text. They are taken from the stored bronze
+    rows, so the lines are parsed once.
+    """
+    spark = responses.sparkSession
+    parquet_overwrite(repaired_bronze(responses, lines, deliveries), f"{root}/bronze")
+    bronze = spark.read.parquet(f"{root}/bronze")
+    silver = build_silver(bronze.select(*BRONZE_COLUMNS), f"{root}/silver", f"{root}/reports/silver")
+    silver.reports["corrections"] = f"{root}/reports/corrections"
+    parquet_overwrite(bronze.select("source_file", "_c0", F.inline("repairs")), silver.reports["corrections"])
+    return {"bronze": LayerRun(f"{root}/bronze"), "silver": silver}
+
+
 def refresh_from_files(spark: SparkSession, path: str, root: str, deliveries: DataFrame | None = None) -> dict[str, LayerRun]:
     """Bronze, silver and gold under ``root`` from the CSV file or folder at ``path``."""
     return build_layers(bronze_from_files(spark, path, deliveries), root)

@@ -654,6 +654,93 @@ SCHOOL_TERM_SCORECARD_CURRENT_SQL = SCHOOL_TERM_SCORECARD_SQL.replace(
 )
 
 
+# ------------------------------------------------------------- deliveries, versions and students over time
+
+DELIVERY_LEDGER_SQL = f"""WITH every AS (
+  SELECT source_file AS file_name, Id, row_number() OVER (PARTITION BY delivery_id, _c0 ORDER BY loaded_at) AS copy FROM survey_responses
+  UNION ALL SELECT source_file, Id, 1 FROM ({CSV_SCAN_TYPED_SQL})),
+files AS (SELECT file_name FROM survey_deliveries UNION SELECT file_name FROM survey_csv_lines UNION SELECT file_name FROM every),
+why AS (
+  SELECT e.file_name, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM survey_deliveries d WHERE d.file_name = e.file_name) THEN 'unlisted'
+    WHEN copy > 1 THEN 'repeated'
+    WHEN e.file_name IN (SELECT d.file_name FROM survey_deliveries d JOIN survey_deliveries n
+                         ON n.school_id = d.school_id AND n.term = d.term AND n.version > d.version) THEN 'superseded'
+    WHEN Id IS NULL OR Id IN (5113, 5127) THEN 'excluded' ELSE 'current' END AS reason
+  FROM every e)
+SELECT f.file_name, count(reason) AS received,
+       {", ".join(f"count(*) FILTER (WHERE reason = '{r}') AS {r}" for r in ["unlisted", "repeated", "superseded", "excluded", "current"])}
+FROM files f LEFT JOIN why w ON w.file_name = f.file_name GROUP BY f.file_name"""
+
+SCHOOL_VALUE_ADDED_SQL = f"""WITH single AS (
+  SELECT Id, term, any_value(school_id) AS school_id, any_value(Grade_Numeric) AS grade FROM ({SILVER_CURRENT_SQL})
+  GROUP BY Id, term HAVING count(*) = 1 AND count(Grade_Numeric) = 1),
+pairs AS (
+  SELECT *, lag(grade) OVER (PARTITION BY Id ORDER BY left(term, 4), CASE WHEN term LIKE '%fall' THEN 1 ELSE 0 END) AS earlier FROM single),
+gains AS (
+  SELECT school_id, grade, grade - avg(grade) OVER (PARTITION BY term, earlier) AS gain FROM pairs WHERE earlier IS NOT NULL)
+SELECT school_id, count(*) AS comparisons, avg(grade) AS mean_grade, avg(gain) AS value_added,
+       stddev_samp(gain) / sqrt(count(*)) AS std_error
+FROM gains GROUP BY school_id"""
+
+_CUBE = ["school_id", "term", "Scholarship", "Sports_activity", "Project_work", "Student_Age_Group"]
+
+# Exact numbers of students; the query estimates them.
+DASHBOARD_CUBE_SQL = f"""SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in _CUBE)}) AS split_by, {", ".join(_CUBE)},
+       count(*) AS rows, count(DISTINCT Id) AS students, avg(Weekly_Study_Hours) AS mean_hours, avg(Grade_Numeric) AS mean_grade,
+       {_rate2("count(*) FILTER (WHERE Grade_Numeric >= 5)", "count(*)")} AS high_performance_rate
+FROM (SELECT *, {AGE_BAND} AS Student_Age_Group FROM ({SILVER_CURRENT_SQL})) GROUP BY CUBE ({", ".join(_CUBE)})"""
+
+
+def _repaired(c: str, values: list[str], more: str = "") -> str:
+    text = f"translate(trim({c}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"CASE {text} " + " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in values) + f" {more} ELSE {c} END AS {c}"
+
+
+_REPAIRED_TEXTS = ", ".join(
+    [
+        _repaired("Grade", ["AA", "BA", "BB", "CB", "CC", "DB", "DC", "DD", "Fail"]),
+        _repaired("Attendance", ["Never", "Sometimes", "Always"]),
+        _repaired("Scholarship", ["None"]),
+        *[_repaired(c, ["Yes", "No"], "WHEN 'y' THEN 'Yes' WHEN 'n' THEN 'No'") for c in ["Additional_Work", "Sports_activity", "Listening_in_Class", "Project_work"]],
+    ]
+)
+_REPAIRED_NUMBERS = ", ".join(
+    [
+        *[f"CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+([.]0+)? *') THEN split_part(trim({c}), '.', 1) ELSE {c} END AS {c}" for c in ["Id", "Student_Age"]],
+        "replace(Weekly_Study_Hours, ',', '.') AS Weekly_Study_Hours",
+    ]
+)
+
+SILVER_REPAIRED_SQL = LAYERED_REFRESH_SQL.replace("FROM survey_responses", f"FROM (SELECT * REPLACE ({_REPAIRED_TEXTS}) FROM survey_responses)").replace(
+    f"SELECT {_RAW_CELLS}, file_name AS source_file, line_no FROM ({_DATA_LINES})",
+    f"SELECT * REPLACE ({_REPAIRED_TEXTS}, {_REPAIRED_NUMBERS}) FROM (SELECT {_RAW_CELLS}, file_name AS source_file, line_no FROM ({_DATA_LINES}))",
+)
+
+_KNOWN_ROWS = SILVER_ROWS_SQL.replace("source_file, loaded_at", "month").replace("FROM survey_responses", "FROM known")
+
+GOLD_RESULTS_HISTORY_SQL = f"""WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(delivered_at)), date_trunc('month', max(delivered_at)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM survey_deliveries),
+counting AS (
+  SELECT month, delivery_id FROM months m JOIN survey_deliveries d ON d.delivered_at < m.month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY month, school_id, term ORDER BY version DESC, delivery_id DESC) = 1),
+stored AS (SELECT {_BRONZE_COLS} FROM ({DEDUPE_RESPONSES_SQL}) UNION ALL SELECT {_BRONZE_COLS} FROM ({BRONZE_INGEST_CSV_SQL})),
+known AS (SELECT s.*, c.month FROM stored s JOIN counting c ON c.delivery_id = s.delivery_id),
+silver AS ({_KNOWN_ROWS})
+SELECT month, 'hours_by_scholarship' AS analysis, CAST(Scholarship AS VARCHAR) AS answer, avg(Weekly_Study_Hours) AS value
+FROM silver WHERE Scholarship IN (0.25, 0.5, 0.75, 1.0) GROUP BY month, Scholarship
+UNION ALL SELECT month, 'hours_by_grade', CAST(Grade_Numeric AS VARCHAR), avg(Weekly_Study_Hours)
+FROM silver WHERE Weekly_Study_Hours > 0 AND Grade_Numeric IS NOT NULL GROUP BY month, Grade_Numeric
+UNION ALL SELECT month, 'grade_by_project_work', Project_work, avg(Grade_Numeric) FROM silver GROUP BY month, Project_work
+UNION ALL SELECT month, 'sports_high_performance', Sports_activity, {_rate2("count(*) FILTER (WHERE Grade_Numeric >= 5)", "count(*)")}
+FROM silver GROUP BY month, Sports_activity
+UNION ALL SELECT month, 'grade_by_age_band', {AGE_BAND} AS band,
+       CASE WHEN count(Grade_Numeric) > 0 THEN {_mean2("sum(Grade_Numeric)", "count(Grade_Numeric)")} END FROM silver GROUP BY month, band
+UNION ALL SELECT m.month, 'hours_grade_correlation', NULL, {_corr("Weekly_Study_Hours", "Grade_Numeric")}
+FROM months m LEFT JOIN (SELECT * FROM silver WHERE Weekly_Study_Hours > 0 AND Grade_Numeric IS NOT NULL) s ON s.month = m.month GROUP BY m.month"""
+
+
 # ------------------------------------------------------------- timestamps as UTC wall time
 
 _UTC_SOURCES = {

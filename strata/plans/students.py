@@ -34,25 +34,59 @@ def adjusted_grade_effects(silver: DataFrame) -> DataFrame:
     return silver.sparkSession.createDataFrame(rows, "factor string, effect double, std_error double, rows bigint")
 
 
-def grade_change_by_habit_change(silver: DataFrame) -> DataFrame:
-    """Does a student's grade move when they take up or drop a habit between terms?
+def term_pairs(silver: DataFrame, columns: list[str]) -> DataFrame:
+    """Each student's row of a term as ``now``, beside that of their latest earlier term as ``then``.
 
-    A student's term counts if it has exactly one row, and that a grade. Each
-    is compared with the student's latest earlier one: per factor, answer then
-    and answer now, the number of comparisons and the mean change of grade.
-    Unchanged answers are the yardstick.
+    A student's term counts if it has exactly one row, and that a grade. Both
+    structs hold ``columns`` and the grade.
     """
-    answers = F.struct(GRADE, *S.SILVER_FACTORS)
-    single = silver.groupBy("Id", "term").agg(F.count(F.lit(1)).alias("n"), F.first(answers).alias("now"))
+    single = silver.groupBy("Id", "term").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(GRADE, *columns)).alias("now"))
     single = single.where((F.col("n") == 1) & F.col(f"now.{GRADE}").isNotNull())
     before = F.lag("now").over(Window.partitionBy("Id").orderBy(term_index("term")))
-    pairs = single.select("now", before.alias("then")).where("then is not null")
+    return single.select("term", "now", before.alias("then")).where("then is not null")
+
+
+def grade_change_by_habit_change(silver: DataFrame) -> DataFrame:
+    """Does a student's grade move when they take up or drop a habit between terms?
+
+    Each student's term is compared with the latest earlier one (see
+    ``term_pairs``): per factor, answer then and answer now, the number of
+    comparisons and the mean change of grade. Unchanged answers are the yardstick.
+    """
+    pairs = term_pairs(silver, S.SILVER_FACTORS)
     each = ", ".join(f"'{f}', then.`{f}`, now.`{f}`" for f in S.SILVER_FACTORS)
     change = (F.col(f"now.{GRADE}") - F.col(f"then.{GRADE}")).alias("change")
     long = pairs.select(F.expr(f"stack({len(S.SILVER_FACTORS)}, {each}) AS (factor, previous_answer, answer)"), change)
     return long.groupBy("factor", "previous_answer", "answer").agg(F.count(F.lit(1)).alias("comparisons"), F.avg("change").alias("mean_grade_change"))
 
 
+def school_value_added(silver: DataFrame) -> DataFrame:
+    """How far a school's grades lie above or below what its students' earlier grades lead one to expect.
+
+    A grade is expected to be the mean of all students, at any school, who had
+    the same earlier grade and are graded in the same term; the gain is what
+    lies above it. Students are counted by school, term and both grades first,
+    so everything after that works on at most 81 rows per school and term. The
+    standard error is NULL for a single comparison.
+    """
+    pairs = term_pairs(silver, ["school_id"])
+    seen = [F.col("now.school_id").alias("school_id"), "term", F.col(f"then.{GRADE}").alias("earlier"), F.col(f"now.{GRADE}").alias("grade")]
+    cells = pairs.groupBy(*seen).agg(F.count(F.lit(1)).alias("n"))
+    expected = cells.groupBy("term", "earlier").agg((F.sum(F.col("grade") * F.col("n")) / F.sum("n")).alias("expected"))
+    gains = cells.join(expected, ["term", "earlier"]).withColumn("gain", F.col("grade") - F.col("expected"))
+    # Deviations from the school's own mean, not a difference of large sums, so that equal gains have no spread.
+    school = Window.partitionBy("school_id")
+    gains = gains.withColumn("mean", F.sum(F.col("gain") * F.col("n")).over(school) / F.sum("n").over(school))
+    n = F.sum("n")
+    spread = F.sum(F.col("n") * F.pow(F.col("gain") - F.col("mean"), F.lit(2)))
+    return gains.groupBy("school_id").agg(
+        n.alias("comparisons"),
+        (F.sum(F.col("grade") * F.col("n")) / n).alias("mean_grade"),
+        F.first("mean").alias("value_added"),
+        F.when(n > 1, F.sqrt(spread / F.nullif(n - 1, F.lit(0)) / n)).alias("std_error"),
+    )
+
+
 #: What is known of a student before a term: the grades so far, and the latest earlier answers.
 HISTORY = FeatureSpec(
     numeric=["mean_grade", "last_grade", "hours", "Scholarship"],

@@ -8,12 +8,13 @@ scholarship percentages into fractions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.bands import band
 from strata.functions.codes import code_map
 from strata.functions.numbers import parse_percent
+from strata.operators.repair import closest_value, decimal_point, whole_number
 
 # The 16 survey columns in file order, with their bronze types.
 SURVEY_FIELDS = [
@@ -122,6 +123,19 @@ def age_band(col: str = "Student_Age"):
     return band(col, AGE_BANDS, AGE_DEFAULT)
 
 
+def answer_repairs() -> dict[str, Column]:
+    """Repaired texts of the answers that silver keeps: accepted values in other case or between spaces, Y and N."""
+    fixes = {"Grade": closest_value("Grade", list(GRADE_POINTS)), "Attendance": closest_value("Attendance", list(ATTENDANCE_CODES))}
+    yes_no = {**{v: v for v in YES_NO}, "Y": "Yes", "N": "No"}
+    fixes |= {c: closest_value(c, yes_no) for c in SILVER_FACTORS if c in YES_NO_COLUMNS}
+    return fixes | {"Scholarship": closest_value("Scholarship", [NO_SCHOLARSHIP])}
+
+
+def number_repairs() -> dict[str, Column]:
+    """Repaired texts of the number cells of CSV lines, which typed rows no longer have."""
+    return {"Id": whole_number("Id"), "Student_Age": whole_number("Student_Age"), "Weekly_Study_Hours": decimal_point("Weekly_Study_Hours")}
+
+
 def clean(rows: DataFrame) -> DataFrame:
     """Silver rules over typed survey rows.
 

@@ -50,6 +50,17 @@ def answer_sums(silver: DataFrame, keys: list[str]) -> DataFrame:
     return each.groupBy(*keys, "analysis", "answer").agg(*[s.alias(n) for n, s in sums.items()])
 
 
+def answer_value() -> Column:
+    """A result's value from the sums behind it: its mean, rounded as published, or its correlation."""
+    n = F.nullif(F.col("n"), F.lit(0))
+    mean = F.col("x") / n
+    sxx, syy = F.col("xx") - F.col("x") * F.col("x") / n, F.col("yy") - F.col("y") * F.col("y") / n
+    vary = (sxx > 1e-12 * F.col("xx")) & (syy > 1e-12 * F.col("yy"))
+    correlation = F.when(vary, (F.col("xy") - F.col("x") * F.col("y") / n) / F.sqrt(sxx * syy))
+    rounded = F.col("analysis").isin("sports_high_performance", "grade_by_age_band")
+    return F.when(F.col("analysis") == "hours_grade_correlation", correlation).when(rounded, F.round(mean, 2)).otherwise(mean)
+
+
 def counting_answers(files: DataFrame) -> DataFrame:
     """``(analysis, answer, value)`` of the files that count: each school and term's highest version, ties by the larger delivery.
 
@@ -60,14 +71,7 @@ def counting_answers(files: DataFrame) -> DataFrame:
     newest = files.groupBy("school_id", "term").agg(F.max(F.struct("version", "delivery_id")).alias("top"))
     counting = files.join(bounded_broadcast(newest.select("top.delivery_id")), "delivery_id", "left_semi").where("analysis is not null")
     sums = counting.groupBy("analysis", "answer").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
-    n = F.nullif(F.col("n"), F.lit(0))
-    mean = F.col("x") / n
-    sxx, syy = F.col("xx") - F.col("x") * F.col("x") / n, F.col("yy") - F.col("y") * F.col("y") / n
-    vary = (sxx > 1e-12 * F.col("xx")) & (syy > 1e-12 * F.col("yy"))
-    correlation = F.when(vary, (F.col("xy") - F.col("x") * F.col("y") / n) / F.sqrt(sxx * syy))
-    rounded = F.col("analysis").isin("sports_high_performance", "grade_by_age_band")
-    value = F.when(F.col("analysis") == "hours_grade_correlation", correlation).when(rounded, F.round(mean, 2)).otherwise(mean)
-    found = sums.select("analysis", "answer", value.alias("value"))
+    found = sums.select("analysis", "answer", answer_value().alias("value"))
     missing = sums.agg(F.count_if(F.col("analysis") == "hours_grade_correlation").alias("n")).where("n = 0")
     none = F.lit(None)
     return found.unionByName(missing.select(F.lit("hours_grade_correlation").alias("analysis"), none.cast("string").alias("answer"), none.cast("double").alias("value")))

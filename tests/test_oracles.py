@@ -112,6 +112,10 @@ CASES = {
     "parquet_overwrite": (operator_jobs.parquet_overwrite_twice, R.PARQUET_OVERWRITE_SQL),
     "scholarship_hours_test": (jobs.scholarship_hours_test, R.SCHOLARSHIP_HOURS_TEST_SQL),
     "school_term_scorecard_current": (jobs.school_term_scorecard_current, R.SCHOOL_TERM_SCORECARD_CURRENT_SQL),
+    "delivery_ledger": (jobs.delivery_ledger, R.DELIVERY_LEDGER_SQL),
+    "school_value_added": (jobs.school_value_added, R.SCHOOL_VALUE_ADDED_SQL),
+    "silver_repaired": (jobs.silver_repaired, R.SILVER_REPAIRED_SQL),
+    "gold_results_history": (jobs.gold_results_history, R.GOLD_RESULTS_HISTORY_SQL),
 }
 
 # Results whose row order is part of the contract.
