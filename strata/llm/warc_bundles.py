@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.storage import opened, stored
 from strata.operators.joins import bounded_broadcast
 
 #: Uncompressed bytes from which a frame is closed.
 FRAME_BYTES = 1 << 20
 #: Payloads from this size on are stored once; later copies are revisit records.
 REVISIT_BYTES = 1000
+#: Bytes of records read back from which a batch is handed on, far below the 2 GB that a column of a batch holds.
+BATCH_BYTES = 16 << 20
 #: Skippable frame that holds the seek table, and the mark that ends it (seekable Zstandard format).
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "record_id long, bundle string, frame int, offset long, size long"
@@ -122,9 +124,8 @@ def write_bundles(records: DataFrame, folder: str, date: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
-        from pyarrow import fs
 
-        store, base = fs.FileSystem.from_uri(f"{folder}/bundles")
+        store, base = opened(f"{folder}/bundles")
         store.create_dir(base, recursive=True)
         name, packer, frames = f"{uuid.uuid4().hex}.warc.zst", zstandard.ZstdCompressor(level=3), []
         with store.open_output_stream(f"{base}/{name}", compression=None) as out:
@@ -161,22 +162,25 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
-        from pyarrow import fs
 
-        store, base = fs.FileSystem.from_uri(f"{folder}/bundles")
-        opened, at, frame = None, None, b""
+        store, base = opened(f"{folder}/bundles")
+        bundle, at, frame = None, None, b""
         for batch in batches:
+            rows, size = [], 0
             for start in range(0, len(batch), 500):
-                rows = []
                 for row in batch.slice(start, 500).to_pylist():
-                    if opened != row["bundle"]:
-                        opened, at, file = row["bundle"], None, store.open_input_file(f"{base}/{row['bundle']}")
+                    if bundle != row["bundle"]:
+                        bundle, at, file = row["bundle"], None, store.open_input_file(f"{base}/{row['bundle']}")
                         places = read_seek_table(file)
                     if at != row["frame"]:
-                        at, (position, size) = row["frame"], places[row["frame"]]
-                        frame = zstandard.ZstdDecompressor().decompress(file.read_at(size, position))
+                        at, (position, packed) = row["frame"], places[row["frame"]]
+                        frame = zstandard.ZstdDecompressor().decompress(file.read_at(packed, position))
                     rows.append(parse_record(frame[row["offset"] : row["offset"] + row["size"]]))
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                    size += row["size"]
+                    if size >= BATCH_BYTES or len(rows) == 500:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema(
         [("record_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string())]
