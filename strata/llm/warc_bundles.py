@@ -26,6 +26,8 @@ FRAME_BYTES = 1 << 20
 REVISIT_BYTES = 1000
 #: Bytes of records read back from which a batch is handed on, far below the 2 GB that a column of a batch holds.
 BATCH_BYTES = 16 << 20
+#: Bytes of records that a task reads back.
+TASK_BYTES = 64 << 20
 #: Skippable frame that holds the seek table, and the mark that ends it (seekable Zstandard format).
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "record_id long, bundle string, frame int, offset long, size long"
@@ -158,7 +160,11 @@ def write_bundles(records: DataFrame, folder: str, date: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records that ``index`` lists; each frame is fetched and decompressed once."""
+    """Read the records that ``index`` lists; each frame is fetched and decompressed once.
+
+    The number of tasks follows from the size of the records, since the index
+    itself is too small for Spark to spread it.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -186,5 +192,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         [("record_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string())]
         + [("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary())]
     )
-    placed = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    tasks = 1 + (index.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES
+    placed = index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
     return placed.mapInArrow(read, RECORD)

@@ -30,6 +30,8 @@ def test_records_are_handed_on_by_size(spark, monkeypatch):
     pages = spark.range(12).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id % 7 AS string), 900000) AS html").coalesce(1)
     out = work_dir(spark)
     index = warc_bundles.write_bundles(warc_bundles.planned_records(pages, out), out, "2026-01-01T00:00:00Z")
+    monkeypatch.setattr(warc_bundles, "TASK_BYTES", 3_000_000)
+    assert warc_bundles.read_records(index, out).rdd.getNumPartitions() == 3
     found = {r.record_id: (r.payload_bytes, r.refers_to, r.payload and bytes(r.payload[:1])) for r in warc_bundles.read_records(index, out).collect()}
     assert found == {k: (900000, k + 7, None) if k < 5 else (900000, None, str(k % 7).encode()) for k in range(12)}
 
