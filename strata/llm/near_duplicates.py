@@ -11,7 +11,8 @@ with a calculated probability under one in a hundred at every corpus size.
 
 Large groups of near copies stay together down the tree. A first pass compares
 them in random blocks, which joins most of each group; later trees then skip
-nodes that lie within one component, and split the others further.
+nodes that lie within one component, and split the others further as long as
+that saves comparisons.
 """
 
 from __future__ import annotations
@@ -41,8 +42,12 @@ LEVELS = 3
 PER_LEVEL = 8
 #: Members compared exhaustively in one task call, and times as many that are compared in pairs of blocks.
 NODE_SIZE, PAIRED = 512, 4
-#: Times that too large nodes are split further before they are compared in pairs of blocks.
-SPLITS = 2
+#: Shingles that count as one more member, so that a block of very long texts holds fewer of them.
+LONG = 8192
+#: Times at most that too large nodes are split further, and the share of comparisons that a split may leave to be worth it.
+SPLITS, WORTH = 6, 0.75
+#: Lowest threshold for which ``MOST_TREES`` are enough.
+LOWEST = 50
 
 
 def minwise_tokens(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -91,7 +96,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def descend(nodes: DataFrame, levels: int, percent: int) -> DataFrame:
-    """Send the members ``(node, member, signature)`` down ``levels`` levels."""
+    """Send the members ``(node, member, length, signature)`` down ``levels`` levels."""
 
     def draw(k: int, n: int) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(k)), F.lit(n)).cast("int")
@@ -102,7 +107,7 @@ def descend(nodes: DataFrame, levels: int, percent: int) -> DataFrame:
     one, two = child(draw(1, POSITIONS)), child(draw(2, POSITIONS))
     for _ in range(levels):
         children = F.when(draw(3, percent) < 100 - percent, F.array_distinct(F.array(one, two))).otherwise(F.array(one))
-        nodes = nodes.select(F.explode(children).alias("node"), "member", "signature")
+        nodes = nodes.select(F.explode(children).alias("node"), "member", "length", "signature")
     return nodes
 
 
@@ -137,11 +142,20 @@ def repetitions(percent: int, levels: int) -> tuple[int, int]:
 
 
 def crowded(nodes: DataFrame) -> DataFrame:
-    """The rows ``(node, member, component)`` of nodes that hold two components or more, with the node's size."""
-    crowd = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    """The rows ``(node, member, length, component)`` of nodes that hold two components or more, with the node's size.
+
+    The size counts members, and one more for every ``LONG`` shingles they hold.
+    """
+    size = F.count("*") + F.floor(F.sum("length") / LONG)
+    crowd = nodes.groupBy("node").agg(size.alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     return nodes.join(crowd.where("lo < hi").select("node", "size"), "node")
 
 
+def comparisons(nodes: DataFrame) -> int:
+    """Pairs of members to compare in ``crowded`` nodes, each counted from both ends."""
+    return nodes.agg(F.sum("size")).first()[0] or 0
+
+
 def random_blocks(nodes: DataFrame) -> DataFrame:
     """Deal the members of each node to blocks of about ``NODE_SIZE``."""
     blocks = F.ceil(F.col("size") / NODE_SIZE)
@@ -194,20 +208,26 @@ def near_duplicate_groups(docs: DataFrame, folder: str, *, width: int = 5, perce
     has that id). Texts without words, or NULL, are linked with nothing.
     Rows that share an id count as repeats of one document, so all are kept. Rows without an id are
     kept and have no component. ``folder`` is a fresh shared folder for
-    intermediate tables.
+    intermediate tables. Thresholds under ``LOWEST`` percent are refused.
     """
+    if percent < LOWEST:
+        raise ValueError(f"percent must be {LOWEST} or more, not {percent}: below, too many links would be missed")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(profiles(docs, width), f"{folder}/profiles")
     usable = rows.where("doc_id is not null and n_shingles > 0")
     classes = stored(
-        usable.groupBy("fingerprint").agg(F.min("doc_id").alias("member"), F.first("signature").alias("signature")), f"{folder}/classes"
+        usable.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("member"), F.first("n_shingles").alias("length"), F.first("signature").alias("signature")
+        ),
+        f"{folder}/classes",
     )
 
     levels = max(LEVELS, round(math.log(max(1, classes.count()), PER_LEVEL)) - 2)
     trees, repeats = repetitions(percent, levels)
-    start = classes.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "member", "signature").select(F.xxhash64(F.lit("tree"), "tree").alias("node"), "tree", "member", "signature")
+    planted = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    start = planted.withColumn("node", F.xxhash64(F.lit("tree"), "tree"))
     parts = [
-        descend(start.where(F.col("tree").isin(part)).drop("tree"), levels, percent).select("node", "member", F.lit(k).alias("part"))
+        descend(start.where(F.col("tree").isin(part)), levels, percent).select("node", "member", "length", F.lit(k).alias("part"))
         for k, part in enumerate((list(range(FIRST_TREES)), list(range(FIRST_TREES, trees))))
     ]
     nodes = parts[0].unionByName(parts[1]).withColumn("component", F.col("member"))
@@ -220,22 +240,27 @@ def near_duplicate_groups(docs: DataFrame, folder: str, *, width: int = 5, perce
     groups = connected_components(first, f"{folder}/groups_first")
 
     def apart(found: DataFrame) -> DataFrame:
-        known = found.select("node", "member").join(groups, "member", "left")
-        return crowded(known.select("node", "member", F.coalesce("component", "member").alias("component")))
+        known = found.select("node", "member", "length").join(groups, "member", "left")
+        return crowded(known.select("node", "member", "length", F.coalesce("component", "member").alias("component")))
 
     current = stored(apart(nodes.where((F.col("part") == 1) | (F.col("size") > NODE_SIZE))), f"{folder}/apart0")
-    blocks = all_pairs(current.where(F.col("size") <= PAIRED * NODE_SIZE))
+    small = F.col("size") <= PAIRED * NODE_SIZE
+    blocks = all_pairs(current.where(small))
     for turn in range(1, SPLITS + 1):
-        large = current.where(F.col("size") > PAIRED * NODE_SIZE)
-        if large.isEmpty():
+        large = current.where(~small)
+        before = comparisons(large)
+        if not before:
             break
         again = F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("again")
         anew = large.select("node", "member", again).select(F.xxhash64("node", "again").alias("node"), "member")
-        deeper = descend(anew.join(classes.select("member", "signature"), "member"), LEVELS, percent)
+        deeper = descend(anew.join(classes.drop("fingerprint"), "member"), LEVELS, percent)
         current = stored(apart(deeper), f"{folder}/apart{turn}")
-        blocks = blocks.unionByName(all_pairs(current.where(F.col("size") <= PAIRED * NODE_SIZE)))
+        if comparisons(current) > WORTH * before:
+            blocks = blocks.unionByName(all_pairs(large))
+            break
+        blocks = blocks.unionByName(all_pairs(current.where(small)))
     else:
-        blocks = blocks.unionByName(all_pairs(current.where(F.col("size") > PAIRED * NODE_SIZE)))
+        blocks = blocks.unionByName(all_pairs(current.where(~small)))
     second = stored(confirmed_links(blocks, sets, percent), f"{folder}/links_second")
     groups = connected_components(first.unionByName(second), f"{folder}/groups")
 

@@ -98,6 +98,31 @@ def test_near_duplicate_trees_suffice_at_every_depth(percent):
         assert near_duplicates.missed(percent, levels, trees) < 0.01 and near_duplicates.missed(percent, levels, trees, repeats) < 0.01
 
 
+def test_near_duplicates_among_many_pages_of_one_template(spark, monkeypatch):
+    """Pages alike, but below the threshold, are split apart; the copies among them are found."""
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", 4)
+    template = [f"menu{k}" for k in range(40)]
+    pages = [template + [f"page{g}_{k}" for k in range(60)] for g in range(120)]
+    rows = [(2 * g + k, " ".join(words[: 100 - k])) for g, words in enumerate(pages) for k in range(1 + (g % 10 == 0))]
+    found = near_duplicates.near_duplicate_groups(docs(spark, rows), work_dir(spark), width=1, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_comparison(rows, 1, 85)
+
+
+def test_blocks_of_very_long_texts_hold_fewer_of_them(spark):
+    """Any two members of a node meet in a block, and no block holds much more text than a full one of short texts."""
+    most = near_duplicates.NODE_SIZE * near_duplicates.LONG
+    rows = spark.range(60).selectExpr("7L as node", "id as member", "1000000L as length", "id as component")
+    blocks = near_duplicates.all_pairs(near_duplicates.crowded(rows)).groupBy("block").agg(F.collect_set("member").alias("members")).collect()
+    met = {(a, b) for r in blocks for a in r.members for b in r.members}
+    assert len(met) == 60 * 60
+    assert max(len(r.members) for r in blocks) * 1_000_000 < 3 * most
+
+
+def test_thresholds_that_would_miss_links_are_refused(spark):
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicates.near_duplicate_groups(docs(spark, ODD), work_dir(spark), percent=30)
+
+
 def test_near_duplicates_odd_rows(spark):
     found = near_duplicates.near_duplicate_groups(docs(spark, ODD), work_dir(spark))
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in found.collect())
