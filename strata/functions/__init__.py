@@ -7,6 +7,7 @@ from strata.functions.numbers import (
     one_decimal_label,
     parse_percent,
     pearson,
+    pearson_of_sums,
     rate_percent,
     round_half_up,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "one_decimal_label",
     "parse_percent",
     "pearson",
+    "pearson_of_sums",
     "previous_term",
     "rate_percent",
     "round_half_up",

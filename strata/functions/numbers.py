@@ -77,6 +77,17 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return sxy / F.nullif(F.sqrt(sxx * syy), F.lit(0.0))
 
 
+def pearson_of_sums(n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column) -> Column:
+    """Pearson correlation from the number of pairs and their sums, squares and products, which can be added up beforehand.
+
+    Fewer than two pairs, or a variable that is constant up to rounding, give NULL.
+    """
+    n = F.nullif(n, F.lit(0))
+    sxx, syy = xx - x * x / n, yy - y * y / n
+    vary = (sxx > 1e-12 * xx) & (syy > 1e-12 * yy)
+    return F.when(vary, (xy - x * y / n) / F.sqrt(sxx * syy))
+
+
 def one_decimal_label(c: str | Column) -> Column:
     """The value written with exactly one decimal.
 

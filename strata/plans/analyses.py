@@ -8,10 +8,10 @@ with partial aggregation before a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numbers import pearson, rate_percent
+from strata.functions.numbers import pearson, pearson_of_sums, rate_percent
 from strata.functions.terms import previous_term, term_index
 from strata.operators import cleaning, measures, reporting
 from strata.plans import survey as S
@@ -359,30 +359,47 @@ def _set_id(key: str | None) -> int:
 def summary_pass(silver: DataFrame) -> DataFrame:
     """Every measure behind the published results, in one scan.
 
-    One aggregate over grouping sets: per scholarship value, per grade, per
-    project-work answer, per sports answer, per age band, and the grand
-    total. Spark expands each row once per set and aggregates map-side, so
-    the shuffle carries a few hundred partial rows whatever the input size.
-    The result is small (one row per group) and worth caching when several
-    results are taken from it.
+    The rows are first reduced to counts and sums per combination of all
+    keys; these few rows, not the silver rows, are then added up per
+    scholarship value, grade, project-work answer, sports answer, age band
+    and for the grand total. The result is small (one row per group) and
+    worth caching when several results are taken from it.
     """
-    studying = (F.col(HOURS) > 0) & F.col(GRADE).isNotNull()
-    sets = [[k] for k in SUMMARY_KEYS] + [[]]
-    return (
-        silver.withColumn("Student_Age_Group", S.age_band("Student_Age"))
-        .groupingSets(sets, *SUMMARY_KEYS)
-        .agg(
-            F.grouping_id().alias("_set"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.coalesce(S.is_high_performer(GRADE), F.lit(False))).alias("high"),
-            F.avg(HOURS).alias("avg_hours"),
-            F.avg(F.when(studying, F.col(HOURS))).alias("avg_hours_studying"),
-            F.avg(GRADE).alias("avg_grade"),
-            F.count_if(studying).alias("pairs_studying"),
-            pearson(F.when(studying, F.col(HOURS)), F.when(studying, F.col(GRADE))).alias("corr_studying"),
-            F.count_if(F.col(HOURS).isNotNull() & F.col(GRADE).isNotNull()).alias("pairs_all"),
-            pearson(HOURS, GRADE).alias("corr_all"),
-        )
+    hours, grade = F.col(HOURS).cast("double"), F.col(GRADE).cast("double")
+    pair = hours.isNotNull() & grade.isNotNull()
+    pairs = {"all": pair, "studying": pair & (hours > 0)}
+    sums = {
+        "rows": F.count(F.lit(1)),
+        "high": F.count_if(F.coalesce(S.is_high_performer(GRADE), F.lit(False))),
+        "n_hours": F.count(hours),
+        "hours": F.sum(hours),
+        "n_grade": F.count(grade),
+        "grade": F.sum(grade),
+    }
+    for name, of in pairs.items():
+        sums[f"pairs_{name}"] = F.count_if(of)
+        for part, value in {"x": hours, "y": grade, "xx": hours * hours, "yy": grade * grade, "xy": hours * grade}.items():
+            sums[f"{part}_{name}"] = F.sum(F.when(of, value))
+    combined = silver.withColumn("Student_Age_Group", S.age_band("Student_Age")).groupBy(*SUMMARY_KEYS).agg(*[v.alias(k) for k, v in sums.items()])
+    groups = combined.groupingSets([[k] for k in SUMMARY_KEYS] + [[]], *SUMMARY_KEYS).agg(
+        F.grouping_id().alias("_set"), *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in sums]
+    )
+
+    def correlation(name: str) -> Column:
+        return pearson_of_sums(*[F.col(f"{part}_{name}") for part in ("pairs", "x", "y", "xx", "yy", "xy")])
+
+    return groups.select(
+        *SUMMARY_KEYS,
+        "_set",
+        "rows",
+        "high",
+        F.try_divide("hours", "n_hours").alias("avg_hours"),
+        F.try_divide("x_studying", "pairs_studying").alias("avg_hours_studying"),
+        F.try_divide("grade", "n_grade").alias("avg_grade"),
+        "pairs_studying",
+        correlation("studying").alias("corr_studying"),
+        "pairs_all",
+        correlation("all").alias("corr_all"),
     )
 
 

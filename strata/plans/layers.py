@@ -226,7 +226,7 @@ def publish_gold(silver: DataFrame, out: str) -> LayerRun:
     """Store the silver detail rows and the six analyses under ``out``.
 
     Layout: ``out/detail`` and one folder per result. All six results come
-    from one grouping-sets pass over the silver rows (see
+    from one pass over the silver rows (see
     ``analyses.summary_pass``), cached because it is a few rows per group;
     the checks and the writes reuse it. Every check runs before the first
     write, so a failure leaves the previous gold layer whole.
@@ -346,7 +346,8 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
     rows, one per line (the earliest-loaded copy). Only the last delivery per
     partition can survive, so it alone is written; dynamic partition
     overwrite replaces just the partitions written, and applying the same
-    deliveries again leaves the table unchanged.
+    deliveries again leaves the table unchanged. The deliveries to write, one
+    per partition, are found once and kept until the write ends.
     """
     present = responses.select("delivery_id").distinct()
     order = F.struct("delivered_at", "version", "delivery_id")
@@ -355,9 +356,14 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
         .groupBy("school_id", "term")
         .agg(F.max_by("delivery_id", order).alias("delivery_id"))
         .select("delivery_id")
+        .persist()
     )
-    rows = D.dedupe_responses(responses.join(bounded_broadcast(last), "delivery_id", "left_semi")).select(*BRONZE_COLUMNS)
-    replace_partitions(rows, path, ["school_id", "term"])
+    try:
+        last.count()
+        rows = D.dedupe_responses(responses.join(bounded_broadcast(last), "delivery_id", "left_semi")).select(*BRONZE_COLUMNS)
+        replace_partitions(rows, path, ["school_id", "term"])
+    finally:
+        last.unpersist()
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strata.functions.numbers import pearson_of_sums
 from strata.operators.joins import bounded_broadcast
 from strata.plans import survey as S
 from strata.streaming.incremental import landed, replaced_each_time, started
@@ -54,9 +55,7 @@ def answer_value() -> Column:
     """A result's value from the sums behind it: its mean, rounded as published, or its correlation."""
     n = F.nullif(F.col("n"), F.lit(0))
     mean = F.col("x") / n
-    sxx, syy = F.col("xx") - F.col("x") * F.col("x") / n, F.col("yy") - F.col("y") * F.col("y") / n
-    vary = (sxx > 1e-12 * F.col("xx")) & (syy > 1e-12 * F.col("yy"))
-    correlation = F.when(vary, (F.col("xy") - F.col("x") * F.col("y") / n) / F.sqrt(sxx * syy))
+    correlation = pearson_of_sums(*[F.col(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
     rounded = F.col("analysis").isin("sports_high_performance", "grade_by_age_band")
     return F.when(F.col("analysis") == "hours_grade_correlation", correlation).when(rounded, F.round(mean, 2)).otherwise(mean)
 
