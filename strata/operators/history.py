@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.marks import maybe_repeated
+
 
 def earliest_copy(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the smallest ``order_col``.
 
-    ``min_by`` is an ordinary aggregate, so each task keeps one candidate
+    Rows whose key is stored once stay where they are; only those that may
+    have copies are grouped. ``min_by`` is an ordinary aggregate, so each task keeps one candidate
     per key before the shuffle. A key stored a million times costs a million
     comparisons spread over the map tasks, not a million-row sort in one task.
     Rows that tie on ``order_col`` must be identical for the result to be
@@ -20,7 +23,10 @@ def earliest_copy(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     best = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*[F.col(c) for c in keys], "_best.*").select(*df.columns)
+    split = maybe_repeated(df, keys)
+    alone = ~F.col("_marked") & F.col(order_col).isNotNull()
+    copies = split.where(~alone).groupBy(*keys).agg(best).select(*[F.col(c) for c in keys], "_best.*")
+    return split.where(alone).select(*df.columns).unionByName(copies.select(*df.columns))
 
 
 def latest_version_keys(
