@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.marks import marked, maybe_repeated, row_hash
+
 
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row: for each column, the number of rows where it is NULL (bigint).
@@ -130,14 +132,17 @@ def failed_checks(report: DataFrame) -> list[tuple[str, str, str]]:
 def table_diff(actual: DataFrame, expected: DataFrame, side_col: str = "side") -> DataFrame:
     """Rows of ``actual`` missing from ``expected`` ('extra') and the reverse ('missing').
 
-    Multiplicity counts and NULL equals NULL; row order is ignored. Both
-    tables are read once: rows are tagged +1 (actual) and -1 (expected),
-    summed per distinct row with a map-side partial, and each non-zero
-    surplus is replicated back to its multiplicity.
+    Multiplicity counts and NULL equals NULL; row order is ignored. Rows are
+    tagged +1 (actual) and -1 (expected) and summed, first by two hashes of
+    the row, 96 bits in all. Only rows whose hashes don't cancel out are then summed by all their
+    columns, and each non-zero surplus is replicated back to its multiplicity.
     """
     cols = expected.columns
     tagged = actual.select(*cols, F.lit(1).alias("_w")).unionByName(expected.select(*cols, F.lit(-1).alias("_w")))
-    net = tagged.groupBy(*cols).agg(F.sum("_w").alias("_net")).where(F.col("_net") != 0)
+    hashed = tagged.select(row_hash(cols).alias("hash"), F.hash(*cols).alias("second"), "_w")
+    uneven = hashed.groupBy("hash", "second").agg(F.sum("_w").alias("_net")).where(F.col("_net") != 0)
+    candidates = marked(tagged, cols, uneven).where("_marked")
+    net = candidates.groupBy(*cols).agg(F.sum("_w").alias("_net")).where(F.col("_net") != 0)
     return net.select(
         F.when(F.col("_net") > 0, F.lit("extra")).otherwise(F.lit("missing")).alias(side_col),
         *cols,
