@@ -151,6 +151,9 @@ def table_diff(actual: DataFrame, expected: DataFrame, side_col: str = "side") -
 
 
 def find_duplicates(df: DataFrame, keys: Sequence[str] | None = None, out: str = "copies") -> DataFrame:
-    """Keys (or whole rows) that occur more than once, with their counts."""
+    """Keys (or whole rows) that occur more than once, with their counts.
+
+    Only keys that may occur again are counted, so no task holds all the others.
+    """
     cols = list(keys) if keys is not None else df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(out)).where(F.col(out) > 1)
+    return maybe_repeated(df.select(*cols), cols).where("_marked").groupBy(*cols).agg(F.count(F.lit(1)).alias(out)).where(F.col(out) > 1)
