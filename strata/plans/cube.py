@@ -7,6 +7,8 @@ no other's files.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +21,35 @@ DIMENSIONS = ["school_id", "term", "Scholarship", "Sports_activity", "Project_wo
 SKETCH_SIZE = 12
 
 
-def _split_by() -> Column:
-    """Names of the dimensions that a row is split by, joined by commas."""
-    return F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])
+#: What is kept per combination of answers; combinations can be added up.
+SUMS = ["rows", "hours", "with_hours", "grades", "with_grade", "high"]
+
+
+def _added() -> list[Column]:
+    """The sums and the sketch of the students of several combinations taken together."""
+    return [*[F.sum(c).alias(c) for c in SUMS], F.hll_union_agg("students").alias("students")]
+
+
+def _without(dimensions: list[str]) -> Column:
+    """Every choice of ``dimensions`` as a struct in which those not chosen are NULL; ``chosen`` names the others."""
+    choices = [set(c) for n in range(len(dimensions) + 1) for c in combinations(dimensions, n)]
+    null = {d: F.when(F.lit(False), F.col(d)) for d in dimensions}
+    one = [
+        F.struct(F.lit(",".join(d for d in dimensions if d in c)).alias("chosen"), *[(F.col(d) if d in c else null[d]).alias(d) for d in dimensions])
+        for c in choices
+    ]
+    return F.explode(F.array(*one)).alias("choice")
 
 
 def dashboard_cube(silver: DataFrame) -> DataFrame:
     """Rows, students, mean hours, mean grade and high-performance rate for all 64 subsets of the dimensions.
 
     ``split_by`` names a row's dimensions, '' for the total; the others are
-    NULL, as are missing answers. Detail rows are read once and reduced to
+    NULL, as are missing answers. Detail rows are reduced to
     sums and a sketch of the students per combination; only these are copied
-    for the subsets. Students are estimated, a mean without values is NULL.
+    for the subsets. The combinations of a school are brought together first,
+    so that their copies are added up where they are made. What is split by
+    school is then added up to what isn't. Students are estimated, a mean without values is NULL.
     """
     hours, grade = F.col("Weekly_Study_Hours"), F.col("Grade_Numeric")
     finest = (
@@ -46,15 +65,21 @@ def dashboard_cube(silver: DataFrame) -> DataFrame:
             F.count_if(S.is_high_performer()).alias("high"),
         )
     )
-    rows = F.sum("rows")
-    return finest.cube(*DIMENSIONS).agg(
-        _split_by().alias("split_by"),
-        rows.alias("rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("students")).alias("students"),
-        (F.sum("hours") / F.nullif(F.sum("with_hours"), F.lit(0))).alias("mean_hours"),
-        (F.sum("grades") / F.nullif(F.sum("with_grade"), F.lit(0))).alias("mean_grade"),
-        rate_percent(F.sum("high"), rows).alias("high_performance_rate"),
-    ).where("rows > 0").select("split_by", *DIMENSIONS, "rows", "students", "mean_hours", "mean_grade", "high_performance_rate")
+    school, others = DIMENSIONS[0], DIMENSIONS[1:]
+    each = finest.repartition(school).select(school, _without(others), *SUMS, "students").select(school, "choice.*", *SUMS, "students")
+    by_school = each.groupBy(school, "chosen", *others).agg(*_added())
+    all_schools = by_school.groupBy("chosen", *others).agg(*_added())
+    named = by_school.withColumn("split_by", F.concat_ws(",", F.lit(school), F.nullif("chosen", F.lit(""))))
+    both = named.unionByName(all_schools.withColumnRenamed("chosen", "split_by"), allowMissingColumns=True)
+    return both.select(
+        "split_by",
+        *DIMENSIONS,
+        "rows",
+        F.hll_sketch_estimate("students").alias("students"),
+        (F.col("hours") / F.nullif("with_hours", F.lit(0))).alias("mean_hours"),
+        (F.col("grades") / F.nullif("with_grade", F.lit(0))).alias("mean_grade"),
+        rate_percent(F.col("high"), F.col("rows")).alias("high_performance_rate"),
+    )
 
 
 def write_cube(silver: DataFrame, path: str) -> None:
