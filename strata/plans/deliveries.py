@@ -15,6 +15,7 @@ from strata.functions.numbers import percent_is_readable
 from strata.functions.terms import term_close_date
 from strata.operators import history, quality, reporting
 from strata.operators.joins import bounded_broadcast
+from strata.operators.marks import maybe_repeated
 from strata.plans import survey as S
 from strata.sources import csv_lines
 
@@ -147,10 +148,12 @@ def duplicate_responses(responses: DataFrame) -> DataFrame:
 def duplicate_student_ids(responses: DataFrame) -> DataFrame:
     """Student ids on two or more distinct lines of one delivered file.
 
-    Distinct (delivery, id, line) triples are formed first, so repeated loads
-    of a line collapse before counting.
+    Most ids stand on one line and are left out first. Of the others, distinct
+    (delivery, id, line) triples are formed, so repeated loads of a line
+    collapse before counting.
     """
-    lines = responses.where(F.col("Id").isNotNull()).select("delivery_id", "Id", "_c0").distinct()
+    listed = responses.where(F.col("Id").isNotNull()).select("delivery_id", "Id", "_c0")
+    lines = maybe_repeated(listed, ["delivery_id", "Id"]).where("_marked").select(*listed.columns).distinct()
     return (
         lines.groupBy("delivery_id", "Id").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= 2)
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import history
 from strata.operators.marks import distinct_rows, marked, maybe_repeated, row_hash
-from tests.conftest import assert_same_rows
+from strata.plans import jobs
+from tests.conftest import assert_same_rows, folder
 
 
 def test_repeated_keys_are_marked_and_nearly_all_others_are_not(spark):
@@ -38,3 +40,11 @@ def test_rows_stored_once_are_not_grouped_with_copies(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan and "getbit" in plan
     assert_same_rows(found.collect(), [(1, 4, "b"), (2, 9, "c")])
+
+
+@pytest.mark.parametrize(
+    "name", ["duplicate_student_ids", "duplicate_responses", "school_term_counts", "school_term_scorecard", "school_term_scorecard_current", "silver_current"]
+)
+def test_searches_for_copies_group_hashes_first(spark, name):
+    found = getattr(jobs, name)(spark, folder("sf0.001"))
+    assert "getbit" in found._jdf.queryExecution().optimizedPlan().toString()
