@@ -15,7 +15,7 @@ from strata.functions.numbers import percent_is_readable
 from strata.functions.terms import term_close_date
 from strata.operators import history, quality, reporting
 from strata.operators.joins import bounded_broadcast
-from strata.operators.marks import maybe_repeated
+from strata.operators.marks import distinct_rows, maybe_repeated
 from strata.plans import survey as S
 from strata.sources import csv_lines
 
@@ -160,13 +160,19 @@ def duplicate_student_ids(responses: DataFrame) -> DataFrame:
 
 
 def school_term_counts(responses: DataFrame) -> DataFrame:
-    """Stored rows, distinct lines, deliveries and students per school and term."""
-    return responses.groupBy("school_id", "term").agg(
-        F.count(F.lit(1)).alias("stored_rows"),
-        F.count_distinct("delivery_id", "_c0").alias("lines"),
-        F.count_distinct("delivery_id").alias("deliveries"),
-        F.count_distinct("Id").alias("students"),
-    )
+    """Stored rows, distinct lines, deliveries and students per school and term.
+
+    Lines and students are made distinct one after the other, not in one
+    grouping that would hold every row once for each of them.
+    """
+    group = ["school_id", "term"]
+    one = F.count(F.lit(1))
+    stored = responses.groupBy(*group).agg(one.alias("stored_rows"), F.count_distinct("delivery_id").alias("deliveries"))
+    lines = distinct_rows(responses.select(*group, *LINE_KEY).dropna(subset=LINE_KEY)).groupBy(*group).agg(one.alias("lines"))
+    students = distinct_rows(responses.select(*group, "Id").dropna(subset=["Id"])).groupBy(*group).agg(one.alias("students"))
+    every = stored.unionByName(lines, allowMissingColumns=True).unionByName(students, allowMissingColumns=True)
+    names = ["stored_rows", "lines", "deliveries", "students"]
+    return every.groupBy(*group).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
 
 
 def approx_distinct_students_per_school(responses: DataFrame, rsd: float = 0.02) -> DataFrame:
