@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.numbers import pearson, pearson_of_sums, rate_percent
 from strata.functions.terms import previous_term, term_index
 from strata.operators import cleaning, measures, reporting
+from strata.operators.marks import distinct_rows
 from strata.plans import survey as S
 
 HOURS = "Weekly_Study_Hours"
@@ -183,10 +184,14 @@ def _studying_only(col: str):
 
 def school_term_scorecard(silver: DataFrame) -> DataFrame:
     """One row per school and term: rows, students, mean grade, high-performance
-    rate, mean hours and the hours-grade correlation among students who study."""
-    return silver.groupBy("school_id", "term").agg(
+    rate, mean hours and the hours-grade correlation among students who study.
+
+    Students are counted apart from the figures, so that the sums behind these
+    are kept per school and term and not per student."""
+    group = ["school_id", "term"]
+    students = distinct_rows(silver.select(*group, "Id").dropna(subset=["Id"])).groupBy(*group).agg(F.count(F.lit(1)).alias("students"))
+    figures = silver.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("Id").alias("students"),
         F.avg(GRADE).alias("mean_grade"),
         rate_percent(F.count_if(F.coalesce(S.is_high_performer(GRADE), F.lit(False))), F.count(F.lit(1))).alias(
             "high_performance_rate"
@@ -194,6 +199,10 @@ def school_term_scorecard(silver: DataFrame) -> DataFrame:
         F.avg(HOURS).alias("mean_hours"),
         pearson(_studying_only(HOURS), _studying_only(GRADE)).alias("correlation"),
     )
+    s = students.select(F.col("school_id").alias("_school"), F.col("term").alias("_term"), "students")
+    same = F.col("school_id").eqNullSafe(F.col("_school")) & F.col("term").eqNullSafe(F.col("_term"))
+    names = ["mean_grade", "high_performance_rate", "mean_hours", "correlation"]
+    return figures.join(s, same, "left").select(*group, "rows", F.coalesce("students", F.lit(0)).alias("students"), *names)
 
 
 def correlation_per_school(silver: DataFrame) -> DataFrame:
