@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.marks import maybe_repeated
@@ -20,9 +20,13 @@ def earliest_copy(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     Rows that tie on ``order_col`` must be identical for the result to be
     determined.
     """
+    return _one_per_key(df, keys, order_col, F.min_by)
+
+
+def _one_per_key(df: DataFrame, keys: Sequence[str], order_col: str, choose: Callable[..., Column]) -> DataFrame:
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    best = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col)).alias("_best")
+    best = choose(F.struct(*[F.col(c) for c in rest]), F.col(order_col)).alias("_best")
     split = maybe_repeated(df, keys)
     alone = ~F.col("_marked") & F.col(order_col).isNotNull()
     copies = split.where(~alone).groupBy(*keys).agg(best).select(*[F.col(c) for c in keys], "_best.*")
@@ -53,8 +57,5 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the largest ``order_col``."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*[F.col(c) for c in keys], "_best.*").select(*df.columns)
+    """One row per key: the row with the largest ``order_col``; see ``earliest_copy``."""
+    return _one_per_key(df, keys, order_col, F.max_by)
