@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def next_term_grade_forecast(silver: DataFrame) -> DataFrame:
     latest = F.struct("Scholarship", "Attendance", "Listening_in_Class", "Project_work")
     terms = silver.groupBy("Id", "term").agg(F.avg(GRADE).alias("grade"), F.avg(HOURS).alias("hours"), F.min(latest).alias("answers"))
     terms = terms.withColumn("at", term_index("term"))
-    newest = terms.agg(F.max("at")).first()[0]
+    newest = silver.agg(F.max(term_index("term"))).first()[0]
     by_term = Window.partitionBy("Id").orderBy("at")
     earlier = by_term.rowsBetween(Window.unboundedPreceding, -1)
     history = terms.select(
@@ -123,9 +124,15 @@ def next_term_grade_forecast(silver: DataFrame) -> DataFrame:
     history = history.select("Id", "term", "at", F.col("grade").alias("actual"), "mean_grade", "last_grade", "hours", "answers.*")
     past = history.where((F.col("at") < F.lit(newest)) & F.col("actual").isNotNull())
     now = history.where(F.col("at") == F.lit(newest))
-    means = numeric_means(past, HISTORY.numeric)
+    past = past.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means = numeric_means(past, HISTORY.numeric)
+        model = None
+        if not past.isEmpty():
+            model = fit_on(with_features(past, HISTORY, means, ["actual"]), LinearRegression(regParam=1e-3, labelCol="actual"))
+    finally:
+        past.unpersist()
     scored = feature_frame(now, HISTORY, means, ["Id", "term", "actual"])
-    if past.isEmpty():
+    if model is None:
         return scored.select("Id", "term", "actual", F.lit(0.0).alias("predicted"))
-    model = fit_on(with_features(past, HISTORY, means, ["actual"]), LinearRegression(regParam=1e-3, labelCol="actual"))
     return scored.select("Id", "term", "actual", linear_score(feature_names(scored), model.coefficients.toArray(), model.intercept).alias("predicted"))
