@@ -270,7 +270,7 @@ def adjusted_grade_effects(spark, root):
 
 def grade_change_by_habit_change(spark, root):
     """Change of grade between terms, by the answer then and now of every factor."""
-    return students.grade_change_by_habit_change(D.silver_current(responses(spark, root), deliveries(spark, root)))
+    return students.grade_change_by_habit_change(current_answers(spark, root, ["Id", "Grade", *S.SILVER_FACTORS]))
 
 
 def school_value_added(spark, root):
