@@ -210,7 +210,7 @@ def scholarship_hours_test(spark, root):
 
 def school_term_scorecard_current(spark, root):
     """The school-term scorecard over current versions only (no repeated loads or superseded files)."""
-    return A.school_term_scorecard(D.silver_current(responses(spark, root), deliveries(spark, root)))
+    return A.school_term_scorecard(current_answers(spark, root, ["Id", "Grade", "Weekly_Study_Hours"]))
 
 
 def approx_grade_median_per_school(spark, root):
