@@ -265,7 +265,8 @@ def next_term_grade_forecast(spark, root):
 
 def adjusted_grade_effects(spark, root):
     """How much each factor goes with a higher or lower grade, all others held equal."""
-    return students.adjusted_grade_effects(D.silver_current(responses(spark, root), deliveries(spark, root)))
+    answers = ["Id", "Student_Age", "Scholarship", "Weekly_Study_Hours", "Grade", *S.SILVER_FACTORS]
+    return students.adjusted_grade_effects(current_answers(spark, root, answers))
 
 
 def grade_change_by_habit_change(spark, root):
