@@ -347,8 +347,12 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
     partition can survive, so it alone is written; dynamic partition
     overwrite replaces just the partitions written, and applying the same
     deliveries again leaves the table unchanged. The deliveries to write, one
-    per partition, are found once and kept until the write ends.
+    per partition, are found once and stored in a staging folder that is
+    removed at the end: unlike cached rows, these let Spark use one search for
+    copies for all rows.
     """
+    spark = responses.sparkSession
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
     present = responses.select("delivery_id").distinct()
     order = F.struct("delivered_at", "version", "delivery_id")
     last = (
@@ -356,14 +360,14 @@ def apply_deliveries(responses: DataFrame, deliveries: DataFrame, path: str) ->
         .groupBy("school_id", "term")
         .agg(F.max_by("delivery_id", order).alias("delivery_id"))
         .select("delivery_id")
-        .persist()
     )
     try:
-        last.count()
-        rows = D.dedupe_responses(responses.join(bounded_broadcast(last), "delivery_id", "left_semi")).select(*BRONZE_COLUMNS)
+        last.write.parquet(staging)
+        applied = bounded_broadcast(spark.read.schema(last.schema).parquet(staging))
+        rows = D.dedupe_responses(responses.join(applied, "delivery_id", "left_semi")).select(*BRONZE_COLUMNS)
         replace_partitions(rows, path, ["school_id", "term"])
     finally:
-        last.unpersist()
+        remove_own(spark, staging)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -100,6 +100,26 @@ def test_partition_replace_touches_only_written_partitions(spark):
     assert_same_rows(after.where((F.col("school_id") != one["school_id"]) | (F.col("term") != one["term"])).collect(), untouched)
 
 
+def test_partition_replace_searches_copies_once(spark, monkeypatch):
+    plans = []
+
+    def keep_plan(rows, path, partition_by):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(L, "replace_partitions", keep_plan)
+    root = fresh()
+    path = os.path.join(root, "by_school_term")
+    line = {"_c0": F.expr("string(id div 2)"), "delivery_id": F.col("id") % 2, "school_id": F.lit(1), "term": F.lit("2024-fall")}
+    columns = [line.get(c, F.lit(None).cast(t)).alias(c) for c, t in [*S.SURVEY_FIELDS, *[(c, "string") for c in S.DELIVERY_COLUMNS]]]
+    spark.range(40).select(*columns, F.current_timestamp().alias("loaded_at")).write.parquet(f"{root}/rows")
+    files = spark.range(2).selectExpr("id delivery_id", "1 school_id", "'2024-fall' term", "int(id) version", "current_timestamp() delivered_at")
+    L.apply_deliveries(spark.read.parquet(f"{root}/rows"), files, path)
+    final = plans[0].split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") > 0
+    assert os.listdir(f"{path}_staging") == []
+
+
 def test_merge_twice_changes_nothing(spark):
     history = os.path.join(fresh(), "history")
     from strata.plans import deliveries as D
